@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveil.functions.text import replace_aliases
@@ -266,3 +266,36 @@ def sigma_outbreak_label(spark: SparkSession, base: str, k: float = 2.0) -> Data
     panel = L.sigma_label(panel, "tasa_incidencia", k, "umbral_tasa", "brote_tasa")
     return panel.select("cod_mpio", "ano", "mes", "casos_total", "umbral_casos", "brote_casos",
                         "tasa_incidencia", "umbral_tasa", "brote_tasa")
+
+
+def select_focus_units(spark: SparkSession, base: str, k: int = 10, by: str = "incidence",
+                       years: Sequence[int] | None = None) -> DataFrame:
+    """Rank units by cases per 100,000 person-years (or by absolute cases,
+    ``by='cases'``) over the study years, to choose the focus units.
+
+    Cases are summed to unit-years before population joins, so each year's
+    population counts once.  Units without population have no incidence and
+    are left out of an incidence ranking.  The top k comes from a bounded
+    top-k sort (per-partition heaps merged), never a full global sort.
+    """
+    yrs = list(years) if years is not None else P.STUDY_YEARS
+    yearly = (common.case_panel(spark, base, years=yrs)
+              .groupBy("cod_mpio", "ano").agg(F.sum("casos_total").alias("cases")))
+    pop = common.population(spark, base, yrs).select("cod_mpio", "ano", "poblacion")
+    per_year = yearly.join(pop, ["cod_mpio", "ano"], "left")
+    units = per_year.groupBy("cod_mpio").agg(
+        F.sum("cases").cast("long").alias("cases"),
+        F.sum("poblacion").alias("person_years"),
+        F.count("poblacion").alias("n_pop"))
+    units = units.withColumn("incidence", F.when(
+        (F.col("n_pop") > 0) & (F.col("person_years") > 0),
+        F.col("cases") / F.col("person_years") * F.lit(100000.0)))
+    if by == "cases":
+        order = [F.col("cases").desc(), F.col("cod_mpio").asc()]
+        ranked = units
+    else:
+        order = [F.col("incidence").desc(), F.col("cod_mpio").asc()]
+        ranked = units.filter(F.col("incidence").isNotNull())
+    top = ranked.orderBy(*order).limit(k)
+    w = Window.orderBy(*order)
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "cod_mpio", "cases", "incidence")
