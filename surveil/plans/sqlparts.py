@@ -133,3 +133,40 @@ SELECT cod_dpto, departamento, cod_mpio, municipio, ano, poblacion FROM (
 )
 QUALIFY row_number() OVER (PARTITION BY cod_mpio, ano ORDER BY row_no) = 1
 """
+
+
+# One value per band, pixel and calendar month: repeated readings once,
+# masked values skipped, rain summed and other bands averaged.
+PIXEL_MONTHLY_COMPOSITE = """
+WITH d AS (SELECT DISTINCT band, pixel_id, ts, value FROM pixel_readings
+           WHERE value IS NOT NULL AND NOT isnan(value))
+SELECT band, pixel_id::BIGINT AS pixel_id, year(ts)::INTEGER AS year, month(ts)::INTEGER AS month,
+       CASE WHEN band = 'precipitation' THEN sum(value) ELSE avg(value) END AS value,
+       count(*)::BIGINT AS n_images
+FROM d GROUP BY 1, 2, 3, 4
+"""
+
+
+def _zonal_measure(band: str, factor: float, offset: float, digits: int) -> str:
+    num = f"sum(CASE WHEN c.band = '{band}' THEN z.weight * c.value END)"
+    den = f"nullif(sum(CASE WHEN c.band = '{band}' THEN z.weight END), 0)"
+    return f"round_even(({num} / {den}) * {factor} + ({offset}), {digits})"
+
+
+# Region-month climate for every zone and month 2007-2024, time first then
+# space, rescaled and rounded half-even.
+ZONAL_CLIMATE_MEANS = f"""
+WITH c AS ({PIXEL_MONTHLY_COMPOSITE}),
+z AS (SELECT DISTINCT band, pixel_id, zone, weight FROM zone_pixels),
+m AS (
+  SELECT z.zone AS departamento, c.year AS ano, c.month AS mes,
+         {_zonal_measure('temperature_2m', 0.02, -273.15, 2)} AS temperatura_c,
+         {_zonal_measure('precipitation', 1.0, 0.0, 2)} AS precipitacion_mm,
+         {_zonal_measure('ndvi', 0.0001, 0.0, 4)} AS ndvi,
+         {_zonal_measure('dewpoint_2m', 1.0, -273.15, 2)} AS dewpoint_c
+  FROM c JOIN z USING (band, pixel_id) GROUP BY 1, 2, 3),
+spine AS (SELECT zone AS departamento, y::INTEGER AS ano, k::INTEGER AS mes
+          FROM (SELECT DISTINCT zone FROM zone_pixels), range(2007, 2025) t(y), range(1, 13) s(k))
+SELECT spine.departamento, spine.ano, spine.mes, temperatura_c, precipitacion_mm, ndvi, dewpoint_c
+FROM spine LEFT JOIN m USING (departamento, ano, mes)
+"""

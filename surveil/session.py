@@ -60,7 +60,8 @@ def local_session(app: str = "surveil", cores: int = 8, checkpoint_dir: str | No
                   shuffle_partitions: int | None = None) -> SparkSession:
     """A single-machine session with the settings the jobs expect.
 
-    ``checkpoint_dir`` is only applied when the session does not name one.
+    ``checkpoint_dir`` is only applied when the session does not name one:
+    a session that already exists keeps the folder it was started with.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -75,6 +76,8 @@ def local_session(app: str = "surveil", cores: int = 8, checkpoint_dir: str | No
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     if (checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None)
             and not spark.sparkContext.getCheckpointDir()):

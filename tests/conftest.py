@@ -77,8 +77,12 @@ def rows_of(pdf, cols):
     return out
 
 
-def assert_same(spark_df, duck_pdf, key, cols=None, rel=1e-6):
-    """Compare a Spark result with a DuckDB result on the given key columns."""
+def assert_same(spark_df, duck_pdf, key, cols=None, rel=1e-6, abs_tol=1e-6):
+    """Compare a Spark result with a DuckDB result on the given key columns.
+
+    ``abs_tol`` lets rounded measures differ by one unit in the last digit,
+    where a tie falls on different sides after summing in another order.
+    """
     cols = cols or spark_df.columns
     left = spark_df.select(*cols).toPandas()
     assert len(left) == len(duck_pdf), f"row counts differ: spark {len(left)} vs duckdb {len(duck_pdf)}"
@@ -96,6 +100,6 @@ def assert_same(spark_df, duck_pdf, key, cols=None, rel=1e-6):
                 if a is None or b is None:
                     assert a is None and b is None, f"{k} {c}: {a} vs {b}"
                 else:
-                    assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), f"{k} {c}: {a} vs {b}"
+                    assert math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol), f"{k} {c}: {a} vs {b}"
             else:
                 assert a == b, f"{k} {c}: {a!r} vs {b!r}"
