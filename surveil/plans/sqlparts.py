@@ -170,3 +170,46 @@ spine AS (SELECT zone AS departamento, y::INTEGER AS ano, k::INTEGER AS mes
 SELECT spine.departamento, spine.ano, spine.mes, temperatura_c, precipitacion_mm, ndvi, dewpoint_c
 FROM spine LEFT JOIN m USING (departamento, ano, mes)
 """
+
+
+# Cases as the ingest stream stores them.
+STREAM_CASE_INGEST = f"""
+SELECT notice_id, consecutive, cod_eve, unit_code, case_year, case_month FROM ({CLEAN_CASES})
+"""
+
+# The first-received form of every case id.
+FIRST_RECEIVED_CASES = """
+SELECT consecutive, notice_id, received_at, cod_eve FROM notices WHERE consecutive IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY consecutive ORDER BY received_at, notice_id) = 1
+"""
+
+
+def weekly_counts(late_days: float = 60.0) -> str:
+    """Forms per unit and notification week, forms received more than
+    ``late_days`` after notification left out."""
+    return f"""
+SELECT unit_code, date_trunc('week', notified_at)::TIMESTAMP AS week_start,
+       count(*)::BIGINT AS n, count(*) FILTER (WHERE cod_eve = 220)::BIGINT AS n_severe
+FROM ({CLEAN_CASES})
+WHERE notified_at IS NOT NULL
+  AND (epoch_us(received_at) - epoch_us(notified_at)) / 86400000000.0 <= {late_days}
+GROUP BY 1, 2
+"""
+
+
+# Unit-months whose running count of forms, in arrival order, exceeds the
+# seasonal threshold: when it first did, and the month's final count.
+OUTBREAK_ALERTS = f"""
+WITH t AS (SELECT cod_mpio, ano, mes, umbral_exceso FROM ({excess_label(CASE_PANEL)})
+           WHERE umbral_exceso IS NOT NULL),
+f AS (SELECT unit_code AS cod_mpio, case_year AS ano, case_month AS mes, received_at,
+             row_number() OVER (PARTITION BY unit_code, case_year, case_month
+                                ORDER BY received_at, notice_id) AS k,
+             count(*) OVER (PARTITION BY unit_code, case_year, case_month) AS total
+      FROM ({CLEAN_CASES}) WHERE consecutive IS NOT NULL)
+SELECT t.cod_mpio, t.ano, t.mes, t.umbral_exceso, min(f.received_at) AS alert_at,
+       max(f.total)::BIGINT AS final_count
+FROM t JOIN f USING (cod_mpio, ano, mes)
+WHERE f.k > t.umbral_exceso
+GROUP BY 1, 2, 3, 4
+"""
