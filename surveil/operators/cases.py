@@ -122,3 +122,77 @@ def dedupe_cases(cases: DataFrame, columns: Sequence[str] | None = None,
     first = F.min(F.struct(*order, F.struct(*payload).alias("_row_payload")))
     return (cases.groupBy(key).agg(first.alias("_first"))
             .select("_first._row_payload.*"))
+
+
+# Case-id column names seen in yearly files, and stray columns some files carry.
+CASE_ID_ALIASES = {"consecutive": ["CONSECUTIVE", "CONSECUTIVE2", "CONSECUTIVE_12"]}
+STRAY_COLUMNS = ["Particion", "COD_EVE.1"]
+
+
+def harmonize_schema(df: DataFrame, aliases: dict[str, Sequence[str]] | None = None,
+                     drop: Sequence[str] | None = None) -> DataFrame:
+    """Rename alias columns to their canonical name and drop stray columns.
+
+    An alias is renamed only when the canonical column is absent (the first
+    alias present wins); otherwise it is dropped with the strays.  Only the
+    schema is inspected, so this is a single projection.
+    """
+    aliases = CASE_ID_ALIASES if aliases is None else aliases
+    drop = set(STRAY_COLUMNS if drop is None else drop)
+    cols = df.columns
+    out = []
+    for canonical, names in aliases.items():
+        if canonical in cols:
+            continue
+        for name in names:
+            if name in cols:
+                out.append(F.col(f"`{name}`").alias(canonical))
+                break
+    alias_names = {n for names in aliases.values() for n in names}
+    for c in cols:
+        if c in drop or c in alias_names:
+            continue
+        out.append(F.col(f"`{c}`"))
+    return df.select(*out)
+
+
+def stack_yearly_files(frames: Sequence[DataFrame], source_file: str = "source_file",
+                       aliases: dict[str, Sequence[str]] | None = None,
+                       drop: Sequence[str] | None = None) -> DataFrame:
+    """Stack yearly case files whose columns drift into one schema.
+
+    Each frame is harmonised, then all are unioned by name with absent
+    columns as null.  ``src_year`` and the cohort ``cod_eve`` come from the
+    file name ``..._<year>_<cohort>.<ext>``.  The union is a narrow plan (no
+    shuffle): each file stays its own scan.
+    """
+    if not frames:
+        raise ValueError("no case files to stack")
+    parts = [harmonize_schema(f, aliases, drop) for f in frames]
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p, allowMissingColumns=True)
+    cohort = F.regexp_extract(F.col(source_file), r"\d{4}_(\d{3})", 1).try_cast("int")
+    return stacked.withColumns({"src_year": source_year(source_file), "cod_eve": cohort})
+
+
+def compare_columns(a: DataFrame, b: DataFrame) -> tuple[list[str], list[str], list[str]]:
+    """Columns shared by both frames (in ``a``'s order), only in ``a``, only in ``b``."""
+    sb = set(b.columns)
+    sa = set(a.columns)
+    return ([c for c in a.columns if c in sb], [c for c in a.columns if c not in sb],
+            [c for c in b.columns if c not in sa])
+
+
+def union_common_columns(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Stack two extracts on the columns present in both, matched by name."""
+    shared, _, _ = compare_columns(a, b)
+    return a.select(*shared).unionByName(b.select(*shared))
+
+
+def column_report(a: DataFrame, b: DataFrame, names: tuple[str, str] = ("a", "b")) -> DataFrame:
+    """One row per column of either extract: where it is present."""
+    shared, only_a, only_b = compare_columns(a, b)
+    rows = ([(c, "both") for c in shared] + [(c, f"only {names[0]}") for c in only_a]
+            + [(c, f"only {names[1]}") for c in only_b])
+    return a.sparkSession.createDataFrame(rows, "column string, presence string")

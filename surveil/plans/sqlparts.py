@@ -213,3 +213,22 @@ FROM t JOIN f USING (cod_mpio, ano, mes)
 WHERE f.k > t.umbral_exceso
 GROUP BY 1, 2, 3, 4
 """
+
+
+# Monthly counts over every form with a readable date, no deduplication.
+MONTHLY_COUNTS_ALL_FORMS = f"""
+SELECT unit_code AS cod_mpio, case_year AS ano, case_month AS mes,
+       count(consecutive)::BIGINT AS casos_total,
+       sum(CASE WHEN cod_eve = 220 THEN 1 ELSE 0 END)::BIGINT AS casos_grave
+FROM ({CLEAN_CASES}) GROUP BY ALL
+"""
+
+# Stacked yearly files: every form with its cohort and file order.
+HARMONIZED_CASES = """
+SELECT notice_id, consecutive, cod_eve,
+       regexp_extract(source_file, '(\\d{4})_\\d{3}', 1)::INTEGER AS src_year, src_row, source_file
+FROM notices
+"""
+
+# Two cohort extracts stacked on their shared columns.
+SHARED_COLUMNS_STACK = "SELECT * EXCLUDE (fec_def, fecha_nto, tip_ss) FROM notices"
