@@ -292,3 +292,25 @@ def label_sensitivity_sweep(spark: SparkSession, base: str,
     ruled = FT.temporal_split(ruled, cutoff).join(settings.select("cod_mpio", "n_rounds", "max_depth", "eta"),
                                                   "cod_mpio")
     return PU.sweep_fit(ruled, FEATURES, ["percentile", "floor", "cod_mpio"])
+
+
+def trained_model_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Confusion cells, precision, recall, F1, accuracy and AUC per unit for
+    the persistence baseline and the per-unit logistic and boosting models,
+    on the test months of the prediction table."""
+    from surveil.operators import evaluation as E
+    preds = score_models(spark, base)
+    entries = F.array(
+        F.struct(F.lit("baseline").alias("model"), F.col("pred_baseline").cast("double").alias("score"),
+                 F.col("pred_baseline").alias("pred")),
+        F.struct(F.lit("logistic").alias("model"), F.col("proba_logistic").alias("score"),
+                 F.col("pred_logistic").alias("pred")),
+        F.struct(F.lit("boosting").alias("model"), F.col("proba_boosting").alias("score"),
+                 F.col("pred_boosting").alias("pred")))
+    long = checkpointed(preds.select("cod_mpio", F.col("exceso").alias("y"), F.explode(entries).alias("p"))
+                        .select("cod_mpio", "p.model", "y", "p.score", "p.pred"))
+    metrics = E.with_metrics(E.confusion(long, ["cod_mpio", "model"]))
+    auc = E.roc_auc(long, ["cod_mpio", "model"])
+    return metrics.join(auc, ["cod_mpio", "model"], "left").select(
+        "cod_mpio", "model", *[F.col(c).cast("long") for c in E.CELLS], "precision", "recall", "f1",
+        "accuracy", "auc")
