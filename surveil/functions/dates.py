@@ -18,8 +18,8 @@ _DMY_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
 _ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).cast("int")
+def _num(s: Column, pos: int, length: int) -> Column:
+    return F.substring(s, pos, length).cast("int")
 
 
 def _ts(y, m, d, hh=None, mm=None, ss=None) -> Column:
@@ -35,19 +35,16 @@ def parse_date_text(c: str | Column) -> Column:
 
     Surrounding white space is ignored.  Anything else, or a value that does
     not name a real calendar date and time, gives null.  Returns
-    ``timestamp_ntz``.
+    ``timestamp_ntz``.  Once a layout matches, its fields sit at fixed
+    positions, so they are read with ``substring`` rather than more
+    regular expressions.
     """
     s = trim_all(_col(c))
-    iso = _ts(_part(s, _ISO_DATE, 1), _part(s, _ISO_DATE, 2), _part(s, _ISO_DATE, 3))
-    dmy = _ts(_part(s, _DMY_DATE, 3), _part(s, _DMY_DATE, 2), _part(s, _DMY_DATE, 1))
-    sec = _part(s, _ISO_DATETIME, 6)
-    isodt = F.when(
-        sec < 60,
-        _ts(
-            _part(s, _ISO_DATETIME, 1), _part(s, _ISO_DATETIME, 2), _part(s, _ISO_DATETIME, 3),
-            _part(s, _ISO_DATETIME, 4), _part(s, _ISO_DATETIME, 5), sec,
-        ),
-    )
+    iso = _ts(_num(s, 1, 4), _num(s, 6, 2), _num(s, 9, 2))
+    dmy = _ts(_num(s, 7, 4), _num(s, 4, 2), _num(s, 1, 2))
+    sec = _num(s, 18, 2)
+    isodt = F.when(sec < 60, _ts(_num(s, 1, 4), _num(s, 6, 2), _num(s, 9, 2),
+                                 _num(s, 12, 2), _num(s, 15, 2), sec))
     return (
         F.when(s.rlike(_ISO_DATE), iso)
         .when(s.rlike(_DMY_DATE), dmy)
