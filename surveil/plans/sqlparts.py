@@ -232,3 +232,143 @@ FROM notices
 
 # Two cohort extracts stacked on their shared columns.
 SHARED_COLUMNS_STACK = "SELECT * EXCLUDE (fec_def, fecha_nto, tip_ss) FROM notices"
+
+
+# ---------------------------------------------------------------- descriptive statements
+
+# Count and share of clean cases per reported year.
+FREQUENCY_BY_YEAR = f"""
+SELECT CAST(ano AS VARCHAR) AS value, count(*)::BIGINT AS n,
+       count(*) / sum(count(*)) OVER () AS share
+FROM ({CLEAN_CASES}) WHERE ano IS NOT NULL GROUP BY ano
+"""
+
+# Clean cases per cohort, reported year and reported week.
+EPIDEMIC_CURVE = f"""
+SELECT cod_eve, ano, semana, count(*)::BIGINT AS n
+FROM ({CLEAN_CASES}) WHERE ano IS NOT NULL AND semana IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+# Mean cases per week over the cohort's distinct years.
+SEASONAL_WEEKLY_PROFILE = f"""
+WITH e AS ({EPIDEMIC_CURVE}),
+y AS (SELECT cod_eve, count(DISTINCT ano) AS years FROM e GROUP BY 1)
+SELECT cod_eve, semana, sum(n) / any_value(years) AS mean_cases FROM e JOIN y USING (cod_eve) GROUP BY 1, 2
+"""
+
+# Each week's percentage of its cohort-year.
+WEEKLY_SHARE_OF_YEAR = f"""
+SELECT cod_eve, ano, semana, n * 100.0 / sum(n) OVER (PARTITION BY cod_eve, ano) AS pct FROM ({EPIDEMIC_CURVE})
+"""
+
+# The week with most cases per cohort and year, smaller week on ties.
+PEAK_WEEK_PER_YEAR = f"""
+SELECT cod_eve, ano, semana, n FROM ({EPIDEMIC_CURVE})
+QUALIFY row_number() OVER (PARTITION BY cod_eve, ano ORDER BY n DESC, semana) = 1
+"""
+
+# Cases, deaths, fatality and admission percentages per reported year.
+OUTCOME_RATES_BY_YEAR = f"""
+SELECT CAST(ano AS VARCHAR) AS grp, count(*)::BIGINT AS cases,
+       count(*) FILTER (WHERE con_fin = 2)::BIGINT AS deaths,
+       count(*) FILTER (WHERE con_fin = 2) * 100.0 / count(*) AS fatality_pct,
+       count(*) FILTER (WHERE pac_hos = 1) * 100.0 / count(*) AS admitted_pct
+FROM ({CLEAN_CASES}) WHERE ano IS NOT NULL GROUP BY ano
+"""
+
+# Repeated case ids of the raw forms with their row counts.
+DUPLICATE_CASE_IDS = """
+SELECT consecutive AS key_value, count(*)::BIGINT AS n FROM notices GROUP BY consecutive HAVING count(*) > 1
+"""
+
+CODE_COLUMNS = ["cod_eve", "uni_med", "sexo", "area", "tip_cas", "pac_hos", "con_fin", "tip_ss", "per_etn",
+                "estado_final_de_caso", "semana"]
+
+# Distinct raw values of the coded fields, nulls included.
+DISTINCT_CODE_DOMAINS = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value, count(*)::BIGINT AS n FROM notices GROUP BY 2"
+    for c in CODE_COLUMNS)
+
+# Reported year by sex, zero-filled over every pair of seen values.
+CROSSTAB_YEAR_SEX = f"""
+WITH c AS ({CLEAN_CASES}),
+r AS (SELECT DISTINCT CAST(ano AS VARCHAR) AS v FROM c WHERE ano IS NOT NULL),
+k AS (SELECT DISTINCT sex AS v FROM c WHERE sex IS NOT NULL),
+m AS (SELECT CAST(ano AS VARCHAR) AS r, sex AS k, count(*) AS n FROM c
+      WHERE ano IS NOT NULL AND sex IS NOT NULL GROUP BY 1, 2)
+SELECT r.v AS row_value, k.v AS col_value, coalesce(m.n, 0)::BIGINT AS n
+FROM r CROSS JOIN k LEFT JOIN m ON m.r = r.v AND m.k = k.v
+"""
+
+# Case type percentages within each reported year.
+CASE_TYPE_ROW_PERCENT = f"""
+SELECT ano, CAST(tip_cas AS VARCHAR) AS value, count(*)::BIGINT AS n,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY ano) AS pct
+FROM ({CLEAN_CASES}) WHERE tip_cas IS NOT NULL AND ano IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def top_regions(k: int = 15) -> str:
+    """The k regions of occurrence with most clean cases."""
+    return f"""
+SELECT row_number() OVER (ORDER BY n DESC, region)::INTEGER AS rank, region, n FROM (
+  SELECT occurrence_region AS region, count(*)::BIGINT AS n FROM ({CLEAN_CASES})
+  WHERE occurrence_region IS NOT NULL GROUP BY 1)
+QUALIFY rank <= {k}
+"""
+
+
+def top_regions_per_year(k: int = 10) -> str:
+    """The k regions of occurrence with most clean cases in each year."""
+    return f"""
+SELECT ano, row_number() OVER (PARTITION BY ano ORDER BY n DESC, region)::INTEGER AS rank, region, n FROM (
+  SELECT ano, occurrence_region AS region, count(*)::BIGINT AS n FROM ({CLEAN_CASES})
+  WHERE occurrence_region IS NOT NULL GROUP BY 1, 2)
+QUALIFY rank <= {k}
+"""
+
+
+# Regular, severe and total cases and rates for every study year.
+NATIONAL_INCIDENCE = f"""
+WITH c AS (SELECT ano, count(*) FILTER (WHERE cod_eve = 210) AS reg, count(*) FILTER (WHERE cod_eve = 220) AS sev,
+                  count(*) AS tot FROM ({CLEAN_CASES}) GROUP BY ano),
+p AS (SELECT ano, sum(poblacion) AS pop FROM ({POPULATION_LONG}) GROUP BY ano),
+y AS (SELECT t::INTEGER AS ano FROM range(2007, 2025) r(t))
+SELECT y.ano, coalesce(reg, 0)::BIGINT AS regular, coalesce(sev, 0)::BIGINT AS severe,
+       coalesce(tot, 0)::BIGINT AS total, pop::BIGINT AS population,
+       CASE WHEN pop > 0 THEN coalesce(reg, 0) / pop * 100000 END AS rate_regular,
+       CASE WHEN pop > 0 THEN coalesce(sev, 0) / pop * 100000 END AS rate_severe,
+       CASE WHEN pop > 0 THEN coalesce(tot, 0) / pop * 100000 END AS rate_total
+FROM y LEFT JOIN c USING (ano) LEFT JOIN p USING (ano)
+"""
+
+# Population summed to regions and to the nation per year.
+POPULATION_TOTALS = f"""
+WITH p AS ({POPULATION_LONG})
+SELECT 'region' AS level, cod_dpto, ano, sum(poblacion)::BIGINT AS population FROM p GROUP BY cod_dpto, ano
+UNION ALL
+SELECT 'nation' AS level, NULL AS cod_dpto, ano, sum(poblacion)::BIGINT AS population FROM p GROUP BY ano
+"""
+
+# Per unit summary of the dense monthly panel.
+UNIT_SERIES_SUMMARY = f"""
+SELECT cod_mpio, count(*)::BIGINT AS n_months, count(*) FILTER (WHERE casos_total > 0)::BIGINT AS months_with_cases,
+       count(*) FILTER (WHERE casos_total = 0) * 100.0 / count(*) AS pct_zero,
+       sum(casos_total)::BIGINT AS total, avg(casos_total) AS mean, max(casos_total)::BIGINT AS max,
+       sum(casos_grave)::BIGINT AS total_severe
+FROM ({CASE_PANEL}) GROUP BY cod_mpio
+"""
+
+# Forms per reported year, how many arrived over 60 days after notification, and the longest delay.
+LATE_NOTICES = f"""
+SELECT ano, count(*)::BIGINT AS n, count(*) FILTER (WHERE late > 60)::BIGINT AS n_late,
+       max(late)::INTEGER AS max_lateness
+FROM (SELECT ano, floor((epoch_us(received_at) - epoch_us(notified_at)) / 86400000000.0) AS late
+      FROM ({TYPED_CASES}) WHERE notified_at IS NOT NULL)
+GROUP BY ano
+"""
+
+# The first form of every case id, as the panel builder keeps it.
+DEDUPED_CASE_ROWS = f"""
+SELECT notice_id, consecutive, cod_eve, unit_code, case_year, case_month FROM ({DEDUPED_CASES})
+"""
