@@ -372,3 +372,128 @@ GROUP BY ano
 DEDUPED_CASE_ROWS = f"""
 SELECT notice_id, consecutive, cod_eve, unit_code, case_year, case_month FROM ({DEDUPED_CASES})
 """
+
+
+# ---------------------------------------------------------------- panel and population statements
+
+# Unit-year population read from the wide sheet, codes repaired, nulls kept.
+POPULATION_FROM_WIDE = f"""
+WITH w AS (SELECT * FROM population_wide WHERE dp IS NOT NULL AND cod_mpio IS NOT NULL),
+u AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR col IN (COLUMNS('^pob_'))))
+SELECT {pad('dp', 2)} AS cod_dpto, {pad('cod_mpio', 5)} AS cod_mpio, nom_mpio AS municipio,
+       CAST(substr(col, 5) AS INTEGER) AS ano, value::BIGINT AS poblacion
+FROM u WHERE CAST(substr(col, 5) AS INTEGER) BETWEEN 2007 AND 2024
+"""
+
+# The dense panel with unit-year population and incidence per 100,000.
+PANEL_INCIDENCE = f"""
+SELECT p.cod_mpio, p.ano, p.mes, p.casos_total, q.poblacion,
+       CASE WHEN q.poblacion > 0 THEN p.casos_total / q.poblacion * 100000 END AS incidencia_x100k
+FROM ({CASE_PANEL}) p LEFT JOIN ({POPULATION_LONG}) q USING (cod_mpio, ano)
+"""
+
+# Percentage change of unit population across the source break years.
+POPULATION_SOURCE_BREAK = f"""
+WITH p AS ({POPULATION_LONG}),
+pairs AS (SELECT * FROM (VALUES (2017, 2018), (2020, 2021)) t(year_from, year_to))
+SELECT e.cod_mpio, pairs.year_from, pairs.year_to,
+       CASE WHEN e.poblacion <> 0 AND l.poblacion IS NOT NULL
+            THEN round_even((l.poblacion - e.poblacion) / e.poblacion * 100.0, 2) END AS pct_change
+FROM pairs JOIN p e ON e.ano = pairs.year_from JOIN p l ON l.ano = pairs.year_to AND l.cod_mpio = e.cod_mpio
+"""
+
+# Unit-months above the unit's mean plus two sample sd, for counts and rates.
+SIGMA_LABELS = f"""
+WITH q AS (SELECT c.*, CASE WHEN w.poblacion > 0 THEN c.casos_total / w.poblacion * 100000 END AS tasa_incidencia
+           FROM ({CASE_PANEL}) c LEFT JOIN ({POPULATION_FROM_WIDE}) w USING (cod_mpio, ano)),
+r AS (SELECT *, avg(casos_total) OVER u + 2 * coalesce(stddev_samp(casos_total) OVER u, 0) AS umbral_casos,
+             avg(tasa_incidencia) OVER u + 2 * coalesce(stddev_samp(tasa_incidencia) OVER u, 0) AS umbral_tasa
+      FROM q WINDOW u AS (PARTITION BY cod_mpio))
+SELECT cod_mpio, ano, mes, casos_total, umbral_casos,
+       CASE WHEN casos_total > umbral_casos THEN 1 ELSE 0 END AS brote_casos,
+       tasa_incidencia, umbral_tasa, CASE WHEN tasa_incidencia > umbral_tasa THEN 1 ELSE 0 END AS brote_tasa
+FROM r
+"""
+
+
+def label_rule_prevalence(rules=((75, 0), (75, 2), (90, 0))) -> str:
+    """Label prevalence per rule and unit, and per rule over all units."""
+    parts = "\nUNION ALL\n".join(
+        f"SELECT {p} AS percentile, {f} AS floor, cod_mpio, exceso FROM ({excess_label(CASE_PANEL, p, f)})"
+        for p, f in rules)
+    return f"""
+WITH r AS ({parts})
+SELECT percentile, floor, cod_mpio, n_labelled, n_positive,
+       CASE WHEN n_labelled > 0 THEN n_positive / n_labelled END AS prevalence
+FROM (SELECT percentile, floor, cod_mpio, count(exceso)::BIGINT AS n_labelled,
+             count(*) FILTER (WHERE exceso = 1)::BIGINT AS n_positive
+      FROM r GROUP BY GROUPING SETS ((percentile, floor, cod_mpio), (percentile, floor)))
+"""
+
+
+# The most frequent (region code, region name, unit name) of each unit.
+CANONICAL_UNIT_NAMES = f"""
+SELECT unit_code AS cod_mpio, region_code AS cod_dpto, region_name AS departamento, unit_name AS municipio, n
+FROM (SELECT unit_code, region_code, region_name, unit_name, count(*)::BIGINT AS n FROM ({CLEAN_CASES})
+      WHERE unit_code IS NOT NULL GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY unit_code ORDER BY n DESC, region_name, unit_name) = 1
+"""
+
+# Cases by sex in seventeen age bands, empty bands kept.
+AGE_SEX_PYRAMID = f"""
+WITH b AS (SELECT lo, CASE WHEN lo = 80 THEN '80+' ELSE lo || '-' || (lo + 4) END AS band,
+                  (lo // 5 + 1)::INTEGER AS ordinal, CASE WHEN lo = 80 THEN 120 ELSE lo + 5 END AS hi
+           FROM range(0, 85, 5) t(lo)),
+c AS (SELECT age_years, sex FROM ({CLEAN_CASES}) WHERE age_years IS NOT NULL AND sex IS NOT NULL)
+SELECT band, ordinal, count(*) FILTER (WHERE sex = 'M')::BIGINT AS male,
+       count(*) FILTER (WHERE sex = 'F')::BIGINT AS female
+FROM b LEFT JOIN c ON c.age_years >= b.lo AND c.age_years < b.hi GROUP BY band, ordinal
+"""
+
+# Whole days from onset to admission of severe cases, kept between 0 and 30.
+ONSET_TO_ADMISSION = f"""
+WITH d AS (SELECT floor((epoch_us(admitted_at) - epoch_us(onset_at)) / 86400000000.0) AS delay
+           FROM ({CLEAN_CASES}) WHERE cod_eve = 220 AND onset_at IS NOT NULL AND admitted_at IS NOT NULL)
+SELECT count(*)::BIGINT AS n, quantile_cont(delay, 0.5) AS median, avg(delay) AS mean,
+       min(delay)::INTEGER AS min, max(delay)::INTEGER AS max
+FROM d WHERE delay BETWEEN 0 AND 30
+"""
+
+# Class counts and prevalence of the seasonal label per year and overall.
+LABEL_BALANCE = f"""
+SELECT ano, n_neg, n_pos, CASE WHEN n_pos > 0 THEN n_neg / n_pos END AS ratio,
+       n_pos / (n_neg + n_pos) AS prevalence
+FROM (SELECT ano, count(*) FILTER (WHERE exceso = 0)::BIGINT AS n_neg, count(*) FILTER (WHERE exceso = 1)::BIGINT AS n_pos
+      FROM ({excess_label(CASE_PANEL)}) WHERE exceso IS NOT NULL GROUP BY GROUPING SETS ((ano), ()))
+"""
+
+# The first 80% of the panel's months train, the rest test.
+SPLIT_BY_FRACTION = f"""
+WITH p AS (SELECT cod_mpio, ano, mes FROM ({CASE_PANEL})),
+n AS (SELECT ano, mes, row_number() OVER (ORDER BY ano, mes) AS pos, count(*) OVER () AS m
+      FROM (SELECT DISTINCT ano, mes FROM p))
+SELECT cod_mpio, ano, mes, CASE WHEN pos <= floor(0.8 * m) THEN 'train' ELSE 'test' END AS split
+FROM p JOIN n USING (ano, mes)
+"""
+
+
+def _spearman(pairs: str, group: str) -> str:
+    """Spearman correlation per group of (group..., x, y) rows: average ranks
+    over complete pairs, then Pearson; null for a constant side."""
+    return f"""
+WITH c AS (SELECT * FROM ({pairs}) WHERE x IS NOT NULL AND y IS NOT NULL),
+r AS (SELECT {group},
+             rank() OVER (PARTITION BY {group} ORDER BY x) + (count(*) OVER (PARTITION BY {group}, x) - 1) / 2.0 AS rx,
+             rank() OVER (PARTITION BY {group} ORDER BY y) + (count(*) OVER (PARTITION BY {group}, y) - 1) / 2.0 AS ry
+      FROM c)
+SELECT {group}, count(*)::BIGINT AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(rx) > 0 AND var_pop(ry) > 0 THEN corr(rx, ry) END AS rho
+FROM r GROUP BY {group}
+"""
+
+
+# Spearman correlation of each unit's monthly cases with their values 1, 2, 3, 6 and 12 months earlier.
+CASE_AUTOCORRELATION = _spearman("\nUNION ALL\n".join(
+    f"SELECT cod_mpio, {k}::INTEGER AS lag, casos_total::DOUBLE AS x, "
+    f"(lag(casos_total, {k}) OVER (PARTITION BY cod_mpio ORDER BY ano, mes))::DOUBLE AS y FROM ({CASE_PANEL})"
+    for k in (1, 2, 3, 6, 12)), "cod_mpio, lag")
