@@ -152,3 +152,25 @@ def lag_features(panel: DataFrame, columns: Sequence[str], lags: Sequence[int] =
             new[f"{c}_lag{k}"] = F.lag(c, k).over(w)
         new[f"{c}_mm{window}"] = F.avg(c).over(frame)
     return panel.withColumns(new)
+
+
+def attach_proxy_population(df: DataFrame, population: DataFrame, year_map: dict[int, int],
+                            default_year: int | None = None, key: str = UNIT, year: str = "ano") -> DataFrame:
+    """Population of a stand-in year for each row: ``year_map`` names the
+    population year to use for a data year; unlisted years use
+    ``default_year`` (or get no population when it is None).  A fixed map,
+    joined on (key, stand-in year)."""
+    pairs = []
+    for k, v in year_map.items():
+        pairs.extend([F.lit(int(k)), F.lit(int(v))])
+    mapped = F.try_element_at(F.create_map(*pairs), F.col(year)) if pairs else F.lit(None).cast("int")
+    if default_year is not None:
+        mapped = F.coalesce(mapped, F.lit(int(default_year)))
+    pop = population.select(F.col(key), F.col("ano").alias("_pop_year"), "poblacion")
+    return df.withColumn("_pop_year", mapped.cast("int")).join(pop, [key, "_pop_year"], "left")
+
+
+def covariate_means(climate: DataFrame, measures: Sequence[str] = tuple(CLIMATE_MEASURES)) -> DataFrame:
+    """Unweighted mean over regions of each measure per year and month,
+    skipping missing values; repeated copies of a region-month count once."""
+    return climate.dropDuplicates().groupBy("ano", "mes").agg(*[F.avg(m).alias(m) for m in measures])

@@ -50,3 +50,33 @@ def read_pixels(spark: SparkSession, base: str) -> DataFrame:
 
 def read_zone_pixels(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, ZONE_PIXELS)
+
+
+def read_yearly_files(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> list[DataFrame]:
+    """One frame per yearly case file, each tagged with its file name in
+    ``source_file`` and the row position inside it in ``src_row``.
+
+    Files are read separately because their columns drift from year to
+    year; stack them with ``stack_yearly_files``.  The row position comes
+    from the file's own order (the position of each row within its input
+    split, offset by the split start), so it is stable for a given file.
+    """
+    from pyspark.sql import functions as F
+    frames = []
+    for p in paths:
+        df = spark.read.format(fmt).load(p)
+        name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+        frames.append(df.withColumns({
+            "source_file": name,
+            "src_row": F.col("_metadata.row_index") if fmt == "parquet" else F.monotonically_increasing_id(),
+        }))
+    return frames
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str, optional: bool = False) -> DataFrame | None:
+    """A headed CSV file with a declared schema; an absent optional source
+    gives None instead of an error."""
+    import os
+    if optional and "://" not in path and not os.path.exists(path):
+        return None
+    return spark.read.schema(schema).option("header", True).csv(path)
