@@ -18,6 +18,14 @@ ACCENTED = "ÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇÝáàâäãåéè
 UNACCENTED = "AAAAAAEEEEIIIIOOOOOUUUUNCYaaaaaaeeeeiiiiooooouuuuncyy"
 
 
+# The characters with the Unicode White_Space property: tab to carriage
+# return, space, next line, no-break space, Ogham space, the en quad to hair
+# space range, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -26,9 +34,11 @@ def trim_all(c: str | Column) -> Column:
     """Strip leading and trailing white space of any kind, tabs included.
 
     ``F.trim`` only removes the space character; the case forms also carry
-    tabs and other white space around names and dates.
+    tabs and other white space around names and dates.  ``btrim`` with the
+    explicit set of white-space characters avoids a regular expression per
+    value.
     """
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def fold_accents(c: str | Column) -> Column:

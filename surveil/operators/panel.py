@@ -92,17 +92,35 @@ def most_frequent(df: DataFrame, key: str, value: str | Column, alias: str) -> D
     return counted.groupBy(key).agg(best.alias("b")).select(key, F.col("b.v").alias(alias))
 
 
+def name_counts(cases: DataFrame, unit: str = "unit_code", region: str = "region_name",
+                name: str = "unit_name") -> DataFrame:
+    """Rows per (unit, region name, unit name): one aggregate from which
+    both a unit's region key and its name are taken, so the case forms are
+    read once for both."""
+    return cases.groupBy(F.col(unit).alias("_unit"), F.col(region).alias("_region"),
+                         F.col(name).alias("_name")).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _most_frequent_counted(counts: DataFrame, value: str, alias: str) -> DataFrame:
+    per = (counts.filter(F.col(value).isNotNull()).groupBy("_unit", value)
+           .agg(F.sum("_n").alias("count")))
+    best = F.min(F.struct((-F.col("count")).alias("neg"), F.col(value).alias("v")))
+    return per.groupBy("_unit").agg(best.alias("b")).select(F.col("_unit").alias(UNIT), F.col("b.v").alias(alias))
+
+
 def unit_region_names(cases: DataFrame, aliases: dict[str, str] | None = None,
                       unit: str = "unit_code", region: str = "region_name") -> DataFrame:
     """Each unit's region key for the climate join: its most frequent
-    normalised region name of notification, then the alias map."""
-    names = most_frequent(cases, unit, region, "dpto_clima")
-    return names.select(F.col(unit).alias(UNIT), replace_aliases("dpto_clima", aliases).alias("dpto_clima"))
+    normalised region name of notification (ties: smallest), then the alias
+    map."""
+    names = _most_frequent_counted(name_counts(cases, unit, region), "_region", "dpto_clima")
+    return names.select(UNIT, replace_aliases("dpto_clima", aliases).alias("dpto_clima"))
 
 
 def unit_names(cases: DataFrame, unit: str = "unit_code", name: str = "unit_name") -> DataFrame:
-    """Each unit's most frequent normalised unit name of notification."""
-    return most_frequent(cases, unit, name, "municipio").withColumnRenamed(unit, UNIT)
+    """Each unit's most frequent normalised unit name of notification
+    (ties: smallest)."""
+    return _most_frequent_counted(name_counts(cases, unit, name=name), "_name", "municipio")
 
 
 def climate_by_region(climate: DataFrame) -> DataFrame:

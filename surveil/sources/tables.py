@@ -28,8 +28,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a table stored as fewer splits than the cluster has cores.
+
+    Parsing the case forms and compositing pixels is CPU work per row.  A
+    table landed as one small file (one Parquet row group) is read by a
+    single task, so it is dealt round-robin over the cores first.  Large
+    tables already arrive as many splits and are returned unchanged, with
+    no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_notices(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, NOTICES)
+    return spread_small_input(read_table(spark, base, NOTICES))
 
 
 def read_population_series(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +60,7 @@ def read_climate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_pixels(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, PIXEL_READINGS)
+    return spread_small_input(read_table(spark, base, PIXEL_READINGS))
 
 
 def read_zone_pixels(spark: SparkSession, base: str) -> DataFrame:
