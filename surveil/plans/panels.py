@@ -129,20 +129,24 @@ def check_panel_total(spark: SparkSession, base: str, panel: DataFrame,
                       units: Sequence[str] | None = None, years: Sequence[int] | None = None) -> dict:
     """Compare the panel's case total with the deduplicated case count.
 
-    They differ only by a surviving null-id row, which counts in the flags
-    but not in the total.
+    The panel counts every deduplicated case id that has a unit; cases
+    without a unit code cannot enter a unit's row and are reported apart, as
+    is a surviving null-id row (it counts in the flags but not in the total).
     """
     yrs = list(years) if years is not None else P.STUDY_YEARS
     cases = common.clean_cases(spark, base).filter(F.col("case_year").isin(yrs))
     if units is not None:
         cases = cases.filter(F.col("unit_code").isin(list(units)))
-    d = dedupe_cases(cases, ["consecutive"]).agg(
-        F.count("*").alias("rows"), F.count("consecutive").alias("ids")).first()
+    d = dedupe_cases(cases, ["consecutive", "unit_code"]).agg(
+        F.count("*").alias("rows"), F.count("consecutive").alias("ids"),
+        F.count_if(F.col("consecutive").isNotNull() & F.col("unit_code").isNull()).alias("no_unit")).first()
     total = panel.agg(F.sum("casos_total")).first()[0] or 0
-    result = {"deduplicated_rows": d["rows"], "deduplicated_ids": d["ids"], "panel_total": total}
+    result = {"deduplicated_rows": d["rows"], "deduplicated_ids": d["ids"],
+              "ids_without_unit": d["no_unit"], "panel_total": total}
     log.info("panel reconciliation: %s", result)
-    if total != d["ids"]:
-        raise ValueError(f"panel total {total} does not match {d['ids']} deduplicated case ids")
+    if total != d["ids"] - d["no_unit"]:
+        raise ValueError(f"panel total {total} does not match {d['ids'] - d['no_unit']} deduplicated case ids "
+                         f"with a unit")
     return result
 
 

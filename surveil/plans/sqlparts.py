@@ -497,3 +497,205 @@ CASE_AUTOCORRELATION = _spearman("\nUNION ALL\n".join(
     f"SELECT cod_mpio, {k}::INTEGER AS lag, casos_total::DOUBLE AS x, "
     f"(lag(casos_total, {k}) OVER (PARTITION BY cod_mpio ORDER BY ano, mes))::DOUBLE AS y FROM ({CASE_PANEL})"
     for k in (1, 2, 3, 6, 12)), "cod_mpio, lag")
+
+
+# ---------------------------------------------------------------- climate-joined panel and features
+
+MEASURES = ["temperatura_c", "precipitacion_mm", "ndvi", "dewpoint_c"]
+LAG_SOURCES = MEASURES + ["casos_total", "incidencia_x100k"]
+
+
+def most_frequent_per_unit(column: str, alias: str) -> str:
+    """Each notification unit's most frequent non-null value of a cleaned
+    column (ties: smallest)."""
+    return f"""
+SELECT unit_code AS cod_mpio, {column} AS {alias} FROM (
+  SELECT unit_code, {column}, count(*) AS n FROM ({CLEAN_CASES})
+  WHERE {column} IS NOT NULL AND unit_code IS NOT NULL GROUP BY 1, 2)
+QUALIFY row_number() OVER (PARTITION BY unit_code ORDER BY n DESC, {column}) = 1
+"""
+
+
+# Region climate keyed by the normalised region name, copies collapsed.
+CLIMATE_BY_REGION = f"""
+SELECT {norm('departamento')} AS dpto_clima, ano, mes, {", ".join(f"avg({m}) AS {m}" for m in MEASURES)}
+FROM (SELECT DISTINCT * FROM climate_monthly) GROUP BY 1, 2, 3
+"""
+
+
+def with_climate(panel: str) -> str:
+    """A panel with each unit's region key and that region's climate."""
+    return f"""
+SELECT p.*, r.dpto_clima, {", ".join(f"c.{m}" for m in MEASURES)}
+FROM ({panel}) p
+LEFT JOIN ({most_frequent_per_unit('region_name', 'dpto_clima')}) r ON r.cod_mpio = p.cod_mpio
+LEFT JOIN ({CLIMATE_BY_REGION}) c ON c.dpto_clima = r.dpto_clima AND c.ano = p.ano AND c.mes = p.mes
+"""
+
+
+def with_incidence(panel: str) -> str:
+    return f"""
+SELECT p.*, q.poblacion,
+       CASE WHEN q.poblacion > 0 THEN p.casos_total / q.poblacion * 100000 END AS incidencia_x100k
+FROM ({panel}) p LEFT JOIN ({POPULATION_LONG}) q ON q.cod_mpio = p.cod_mpio AND q.ano = p.ano
+"""
+
+
+def with_lags(panel: str, sources=tuple(LAG_SOURCES), within_year: bool = False) -> str:
+    """Lags 1-3 and the mean of the current and two previous months per unit."""
+    part = "cod_mpio, ano" if within_year else "cod_mpio"
+    cols = []
+    for c in sources:
+        for k in (1, 2, 3):
+            cols.append(f"lag({c}, {k}) OVER w AS {c}_lag{k}")
+        cols.append(f"avg({c}) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS {c}_mm3")
+    return f"""
+SELECT *, {", ".join(cols)} FROM ({panel})
+WINDOW w AS (PARTITION BY {part} ORDER BY ano, mes)
+"""
+
+
+# Every unit-month with its region key and climate.
+PANEL_CLIMATE = f"""
+SELECT cod_mpio, ano, mes, dpto_clima, {", ".join(MEASURES)} FROM ({with_climate(CASE_PANEL)})
+"""
+
+LAG_COLUMNS = [f"{c}_{s}" for c in LAG_SOURCES for s in ("lag1", "lag2", "lag3", "mm3")]
+
+# Lags and moving means across year ends of climate, cases and incidence.
+PANEL_LAGS = f"""
+SELECT cod_mpio, ano, mes, {", ".join(LAG_COLUMNS)} FROM ({with_lags(with_incidence(with_climate(CASE_PANEL)))})
+"""
+
+WITHIN_YEAR_SOURCES = ["casos_total"] + MEASURES
+
+# Lags and moving means that restart every January.
+WITHIN_YEAR_LAGS = f"""
+SELECT cod_mpio, ano, mes, {", ".join(f"{c}_{s}" for c in WITHIN_YEAR_SOURCES for s in ("lag1", "lag2", "lag3", "mm3"))}
+FROM ({with_lags(with_climate(CASE_PANEL), WITHIN_YEAR_SOURCES, within_year=True)})
+"""
+
+# Cases of the study years deduplicated after the year filter.
+FOCUS_DEDUPED = f"""
+SELECT * FROM ({CLEAN_CASES}) WHERE case_year BETWEEN 2007 AND 2024
+QUALIFY row_number() OVER (
+  PARTITION BY consecutive
+  ORDER BY CASE cod_eve WHEN 210 THEN 0 WHEN 220 THEN 1 ELSE 2 END, src_year, src_row, notice_id) = 1
+"""
+
+COUNT_COLUMNS = ["casos_total", "casos_regular", "casos_grave", "hospitalizaciones", "fallecidos"]
+FOCUS_COLUMNS = (["cod_mpio", "ano", "mes", "municipio"] + COUNT_COLUMNS + ["dpto_clima"] + MEASURES
+                 + ["poblacion", "incidencia_x100k", "umbral_exceso", "exceso"] + LAG_COLUMNS)
+
+_FOCUS_BASE = f"""
+SELECT p.*, u.municipio FROM ({dense_panel(monthly_counts(FOCUS_DEDUPED))}) p
+LEFT JOIN ({most_frequent_per_unit('unit_name', 'municipio')}) u ON u.cod_mpio = p.cod_mpio
+"""
+
+# The labelled 42-column monthly panel of every unit with cases.
+FOCUS_PANEL = f"""
+SELECT {", ".join(FOCUS_COLUMNS)} FROM ({with_lags(excess_label(with_incidence(with_climate(_FOCUS_BASE))))})
+"""
+
+FEATURES = (MEASURES + [f"{m}_lag{k}" for m in MEASURES for k in (1, 2, 3)] + [f"{m}_mm3" for m in MEASURES]
+            + [f"casos_total_lag{k}" for k in (1, 2, 3)] + [f"incidencia_x100k_lag{k}" for k in (1, 2, 3)]
+            + ["mes_sin", "mes_cos"])
+
+
+def feature_rows(extra=()) -> str:
+    """Complete rows of the 28 features with label and split."""
+    cols = ", ".join(["cod_mpio", "ano", "mes", "exceso", "split"] + FEATURES + list(extra))
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in FEATURES + ["exceso"])
+    return f"""
+SELECT {cols} FROM (
+  SELECT *, sin(2 * pi() * mes / 12) AS mes_sin, cos(2 * pi() * mes / 12) AS mes_cos,
+         CASE WHEN ano < 2020 THEN 'train' ELSE 'test' END AS split
+  FROM ({FOCUS_PANEL}))
+WHERE {complete}
+"""
+
+
+FEATURE_MATRIX = feature_rows()
+
+# Stand-in scores on test rows: last month's cases ('lag1') and their
+# three-month mean ('mm3') mapped through x / (x + 2).
+STANDIN_PREDICTIONS = f"""
+SELECT cod_mpio, ano, mes, model, exceso AS y, score, (score > 0.5)::INTEGER AS pred FROM (
+  SELECT cod_mpio, ano, mes, exceso, 'lag1' AS model, casos_total_lag1 / (casos_total_lag1 + 2.0) AS score
+  FROM ({feature_rows(['casos_total_mm3'])}) WHERE split = 'test'
+  UNION ALL
+  SELECT cod_mpio, ano, mes, exceso, 'mm3' AS model, casos_total_mm3 / (casos_total_mm3 + 2.0) AS score
+  FROM ({feature_rows(['casos_total_mm3'])}) WHERE split = 'test')
+"""
+
+CONFUSION_BY_UNIT_MODEL = f"""
+SELECT cod_mpio, model, count(*) FILTER (WHERE y = 1 AND pred = 1)::BIGINT AS tp,
+       count(*) FILTER (WHERE y = 0 AND pred = 1)::BIGINT AS fp,
+       count(*) FILTER (WHERE y = 0 AND pred = 0)::BIGINT AS tn,
+       count(*) FILTER (WHERE y = 1 AND pred = 0)::BIGINT AS fn
+FROM ({STANDIN_PREDICTIONS}) GROUP BY 1, 2
+"""
+
+
+def _metrics(cells: str, keys: str) -> str:
+    return f"""
+SELECT {keys}, tp, fp, tn, fn,
+       coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1,
+       coalesce((tp + tn) / nullif(tp + fp + tn + fn, 0), 0.0) AS accuracy
+FROM ({cells})
+"""
+
+
+BINARY_METRICS = _metrics(CONFUSION_BY_UNIT_MODEL, "cod_mpio, model")
+
+POOLED_METRICS = _metrics(f"""
+SELECT model, sum(tp)::BIGINT AS tp, sum(fp)::BIGINT AS fp, sum(tn)::BIGINT AS tn, sum(fn)::BIGINT AS fn
+FROM ({CONFUSION_BY_UNIT_MODEL}) GROUP BY model""", "model")
+
+PERSISTENCE_BASELINE = _metrics(f"""
+SELECT cod_mpio, count(*) FILTER (WHERE exceso = 1 AND casos_total_lag1 > 2)::BIGINT AS tp,
+       count(*) FILTER (WHERE exceso = 0 AND casos_total_lag1 > 2)::BIGINT AS fp,
+       count(*) FILTER (WHERE exceso = 0 AND NOT casos_total_lag1 > 2)::BIGINT AS tn,
+       count(*) FILTER (WHERE exceso = 1 AND NOT casos_total_lag1 > 2)::BIGINT AS fn
+FROM ({FEATURE_MATRIX}) WHERE split = 'test' GROUP BY cod_mpio""", "cod_mpio")
+
+# Area under the ROC curve per unit and model, ties counting half.
+ROC_AUC = f"""
+WITH p AS (SELECT * FROM ({STANDIN_PREDICTIONS}) WHERE score IS NOT NULL),
+pairs AS (
+  SELECT a.cod_mpio, a.model,
+         sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0.0 END) AS wins
+  FROM p a JOIN p b ON a.cod_mpio = b.cod_mpio AND a.model = b.model AND a.y = 1 AND b.y = 0
+  GROUP BY 1, 2),
+totals AS (SELECT cod_mpio, model, count(*) FILTER (WHERE y = 1) AS np, count(*) FILTER (WHERE y = 0) AS nn
+           FROM p GROUP BY 1, 2)
+SELECT t.cod_mpio, t.model, CASE WHEN np > 0 AND nn > 0 THEN coalesce(wins, 0) / (np * nn) END AS auc
+FROM totals t LEFT JOIN pairs USING (cod_mpio, model)
+"""
+
+MODEL_LEADERBOARD = f"""
+SELECT m.cod_mpio, m.model, m.f1, a.auc,
+       row_number() OVER (PARTITION BY m.cod_mpio ORDER BY m.f1 DESC NULLS LAST, m.model) = 1 AS best_f1,
+       row_number() OVER (PARTITION BY m.cod_mpio ORDER BY a.auc DESC NULLS LAST, m.model) = 1 AS best_auc
+FROM ({BINARY_METRICS}) m LEFT JOIN ({ROC_AUC}) a USING (cod_mpio, model)
+"""
+
+GOAL_CHECK = f"""
+SELECT cod_mpio, model, precision > 0.43 AND recall > 0.60 AS meets,
+       count(*) FILTER (WHERE precision > 0.43 AND recall > 0.60) OVER (PARTITION BY model) AS n_meeting
+FROM ({BINARY_METRICS})
+"""
+
+# ROC points of the 'mm3' scores over all test rows, with the origin.
+ROC_CURVE = f"""
+WITH p AS (SELECT * FROM ({STANDIN_PREDICTIONS}) WHERE model = 'mm3' AND score IS NOT NULL),
+t AS (SELECT count(*) FILTER (WHERE y = 1) AS np, count(*) FILTER (WHERE y = 0) AS nn FROM p),
+s AS (SELECT DISTINCT score FROM p)
+SELECT s.score AS threshold,
+       CASE WHEN np > 0 AND nn > 0 THEN (SELECT count(*) FROM p WHERE y = 0 AND p.score >= s.score) / nn END AS fpr,
+       CASE WHEN np > 0 AND nn > 0 THEN (SELECT count(*) FROM p WHERE y = 1 AND p.score >= s.score) / np END AS tpr
+FROM s, t
+UNION ALL
+SELECT NULL, CASE WHEN np > 0 AND nn > 0 THEN 0.0 END, CASE WHEN np > 0 AND nn > 0 THEN 0.0 END FROM t
+"""
