@@ -699,3 +699,92 @@ FROM s, t
 UNION ALL
 SELECT NULL, CASE WHEN np > 0 AND nn > 0 THEN 0.0 END, CASE WHEN np > 0 AND nn > 0 THEN 0.0 END FROM t
 """
+
+
+# ---------------------------------------------------------------- regional and model-input statements
+
+# Clean cases per region of occurrence and year over that region's population.
+REGIONAL_INCIDENCE = f"""
+WITH c AS (SELECT occurrence_region AS region, ano, count(*)::BIGINT AS cases FROM ({CLEAN_CASES})
+           WHERE occurrence_region IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT upper(departamento) AS region, ano, sum(poblacion)::BIGINT AS population FROM ({POPULATION_LONG}) GROUP BY 1, 2)
+SELECT c.region, c.ano, c.cases, p.population,
+       CASE WHEN p.population > 0 THEN c.cases / p.population * 100000 END AS rate
+FROM c LEFT JOIN p ON p.region = c.region AND p.ano = c.ano
+"""
+
+# Region × year counts of the 20 leading regions, every year present.
+TOP_REGION_YEAR_MATRIX = f"""
+WITH t AS ({top_regions(20)}),
+y AS (SELECT DISTINCT ano FROM ({CLEAN_CASES}) WHERE ano IS NOT NULL),
+c AS (SELECT occurrence_region AS region, ano, count(*) AS n FROM ({CLEAN_CASES}) GROUP BY 1, 2)
+SELECT t.rank, t.region, y.ano, coalesce(c.n, 0)::BIGINT AS n
+FROM t CROSS JOIN y LEFT JOIN c ON c.region = t.region AND c.ano = y.ano
+"""
+
+# Regular cases per region, year and notification month beside that region-month's climate.
+REGION_CASES_CLIMATE = f"""
+WITH c AS (SELECT occurrence_region AS region, ano, month(notified_at)::INTEGER AS mes, count(*)::BIGINT AS cases
+           FROM ({CLEAN_CASES}) WHERE cod_eve = 210 AND occurrence_region IS NOT NULL GROUP BY 1, 2, 3),
+k AS (SELECT DISTINCT * FROM climate_monthly)
+SELECT c.region, c.ano, c.mes, c.cases, {", ".join(f"k.{m}" for m in MEASURES)}
+FROM c JOIN k ON upper(k.departamento) = c.region AND k.ano = c.ano AND k.mes = c.mes
+"""
+
+# National monthly climate means beside regular and severe counts.
+NATIONAL_CLIMATE_SERIES = f"""
+WITH k AS (SELECT ano, mes, {", ".join(f"avg({m}) AS {m}" for m in MEASURES)}
+           FROM (SELECT DISTINCT * FROM climate_monthly) GROUP BY 1, 2),
+c AS (SELECT ano, month(notified_at) AS mes, count(*) FILTER (WHERE cod_eve = 210) AS regular,
+             count(*) FILTER (WHERE cod_eve = 220) AS severe FROM ({CLEAN_CASES}) GROUP BY 1, 2)
+SELECT k.ano, k.mes, {", ".join(f"k.{m}" for m in MEASURES)},
+       coalesce(c.regular, 0)::BIGINT AS regular, coalesce(c.severe, 0)::BIGINT AS severe
+FROM k LEFT JOIN c ON c.ano = k.ano AND c.mes = k.mes
+"""
+
+# Per unit, Spearman correlation of monthly cases with each climate measure at lags 0 to 3.
+LAGGED_SPEARMAN = _spearman("\nUNION ALL\n".join(
+    f"SELECT cod_mpio, '{m}' AS variable, {k}::INTEGER AS lag, casos_total::DOUBLE AS x, "
+    f"{m if k == 0 else f'{m}_lag{k}'}::DOUBLE AS y FROM ({with_lags(with_climate(CASE_PANEL), MEASURES)})"
+    for m in MEASURES for k in (0, 1, 2, 3)), "cod_mpio, variable, lag")
+
+# Latest known population and total cases per unit.
+UNIT_SNAPSHOT = f"""
+SELECT cod_mpio, arg_max(poblacion, ano * 100 + mes) FILTER (WHERE poblacion IS NOT NULL)::BIGINT AS latest_population,
+       sum(casos_total)::BIGINT AS total_cases
+FROM ({PANEL_INCIDENCE}) GROUP BY cod_mpio
+"""
+
+# Rows and label prevalence per unit and split of the feature matrix.
+SPLIT_SUMMARY = f"""
+SELECT cod_mpio, split, count(*)::BIGINT AS n, count(*) FILTER (WHERE exceso = 1)::BIGINT AS n_positive,
+       count(*) FILTER (WHERE exceso = 1) / count(*) AS prevalence
+FROM ({FEATURE_MATRIX}) GROUP BY 1, 2
+"""
+
+# Expanding time-ordered folds over each unit's training rows.
+TIME_SERIES_FOLDS = f"""
+WITH t AS (SELECT cod_mpio, ano, mes, row_number() OVER (PARTITION BY cod_mpio ORDER BY ano, mes) - 1 AS pos,
+                  count(*) OVER (PARTITION BY cod_mpio) AS n
+           FROM ({FEATURE_MATRIX}) WHERE split = 'train'),
+f AS (SELECT t.*, fold, n // 6 AS w FROM t, range(0, 5) r(fold))
+SELECT cod_mpio, fold::INTEGER AS fold, ano, mes,
+       CASE WHEN pos < n - (5 - fold) * w THEN 'train' ELSE 'valid' END AS role
+FROM f WHERE w > 0 AND pos < n - (4 - fold) * w
+"""
+
+# Per-unit z-scores of every feature from the training rows' mean and population sd.
+STANDARDIZED_FEATURES = f"""
+WITH l AS (UNPIVOT ({FEATURE_MATRIX}) ON {", ".join(FEATURES)} INTO NAME feature VALUE x),
+s AS (SELECT cod_mpio, feature, avg(x) AS m, CASE WHEN stddev_pop(x) = 0 OR stddev_pop(x) IS NULL THEN 1.0
+                                                   ELSE stddev_pop(x) END AS sd
+      FROM l WHERE split = 'train' GROUP BY 1, 2)
+SELECT l.cod_mpio, l.ano, l.mes, l.feature, (l.x - s.m) / s.sd AS z
+FROM l LEFT JOIN s ON s.cod_mpio = l.cod_mpio AND s.feature = l.feature
+"""
+
+# The typed case table as landed.
+CLEAN_CASE_TABLE = f"""
+SELECT notice_id, consecutive, cod_eve, src_year, src_row, unit_code, region_name, unit_name, case_date,
+       case_year, case_month, notified_at, age_years, sex, severe FROM ({CLEAN_CASES})
+"""
