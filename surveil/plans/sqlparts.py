@@ -647,7 +647,9 @@ FROM ({cells})
 """
 
 
-BINARY_METRICS = _metrics(CONFUSION_BY_UNIT_MODEL, "cod_mpio, model")
+BINARY_METRICS = f"""
+SELECT cod_mpio, model, precision, recall, f1, accuracy FROM ({_metrics(CONFUSION_BY_UNIT_MODEL, "cod_mpio, model")})
+"""
 
 POOLED_METRICS = _metrics(f"""
 SELECT model, sum(tp)::BIGINT AS tp, sum(fp)::BIGINT AS fp, sum(tn)::BIGINT AS tn, sum(fn)::BIGINT AS fn
