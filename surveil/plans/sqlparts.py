@@ -1,4 +1,4 @@
-"""Reference SQL fragments, in DuckDB's dialect, that restate what the jobs
+"""SQL statements, in DuckDB's dialect, that restate what the jobs
 compute.  Tests run them over the same Parquet tables (registered as views
 under their table names) and compare with the Spark results; they are a
 second, independent statement of the semantics, never used by the jobs.

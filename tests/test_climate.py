@@ -10,12 +10,12 @@ from surveil.plans import climate, sqlparts
 KEY = ["departamento", "ano", "mes"]
 
 
-def test_composite_matches_reference_sql(spark, base, duck):
+def test_composite_matches_duckdb_sql(spark, base, duck):
     got = climate.pixel_monthly_composite(spark, base)
     assert_same(got, duck(sqlparts.PIXEL_MONTHLY_COMPOSITE, base), ["band", "pixel_id", "year", "month"])
 
 
-def test_zonal_means_match_reference_sql(spark, base, duck):
+def test_zonal_means_match_duckdb_sql(spark, base, duck):
     got = climate.zonal_climate_means(spark, base)
     assert_same(got, duck(sqlparts.ZONAL_CLIMATE_MEANS, base), KEY, abs_tol=0.0101)
 

@@ -4,7 +4,7 @@ from conftest import assert_same
 from surveil.plans import panels, sqlparts
 
 
-def test_clean_cases_match_reference_sql(spark, base, duck):
+def test_clean_cases_match_duckdb_sql(spark, base, duck):
     from surveil.plans.common import clean_cases
     cols = ["notice_id", "consecutive", "cod_eve", "src_year", "src_row", "unit_code", "region_name",
             "unit_name", "case_date", "case_year", "case_month", "notified_at", "age_years", "sex", "severe"]
@@ -12,7 +12,7 @@ def test_clean_cases_match_reference_sql(spark, base, duck):
     assert_same(clean_cases(spark, base), expected, ["notice_id"], cols)
 
 
-def test_seasonal_label_matches_reference_sql(spark, base, duck):
+def test_seasonal_label_matches_duckdb_sql(spark, base, duck):
     got = panels.seasonal_excess_label(spark, base)
     sql = f"SELECT cod_mpio, ano, mes, casos_total, umbral_exceso, exceso FROM ({sqlparts.excess_label(sqlparts.CASE_PANEL)})"
     assert_same(got, duck(sql, base), ["cod_mpio", "ano", "mes"])
