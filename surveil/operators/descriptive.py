@@ -82,10 +82,9 @@ def histogram(df: DataFrame, column: str | Column, bins: int = 50,
         v = F.least(v, F.lit(float(upper)))
     vals = df.select(F.when(_c(column).isNotNull() & ~F.isnan(_c(column).cast("double")), v).alias("x")
                      ).filter(F.col("x").isNotNull())
-    stats = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select("n").scalar()
+    # one pass for the three numbers the bin edges need
+    stats = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     width = (hi - lo) / F.lit(float(bins))
     idx = F.when(width > 0, F.least(F.floor((F.col("x") - lo) / width).cast("int") + 1, F.lit(bins))
                  ).otherwise(F.lit(1))

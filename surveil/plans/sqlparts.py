@@ -790,3 +790,136 @@ CLEAN_CASE_TABLE = f"""
 SELECT notice_id, consecutive, cod_eve, src_year, src_row, unit_code, region_name, unit_name, case_date,
        case_year, case_month, notified_at, age_years, sex, severe FROM ({CLEAN_CASES})
 """
+
+
+# ---------------------------------------------------------------- quality and cohort statements
+
+NOTICE_COLUMNS = [
+    ("notice_id", "bigint"), ("source_file", "string"), ("src_row", "bigint"), ("consecutive", "string"),
+    ("cod_eve", "int"), ("ano", "int"), ("semana", "int"), ("edad", "double"), ("uni_med", "int"),
+    ("sexo", "string"), ("cod_dpto_o", "string"), ("cod_mun_o", "string"), ("cod_dpto_r", "string"),
+    ("cod_mun_r", "string"), ("cod_dpto_n", "string"), ("cod_mun_n", "string"),
+    ("departamento_ocurrencia", "string"), ("municipio_ocurrencia", "string"),
+    ("departamento_residencia", "string"), ("municipio_residencia", "string"),
+    ("departamento_notificacion", "string"), ("municipio_notificacion", "string"), ("ini_sin", "string"),
+    ("fec_not", "string"), ("fec_hos", "string"), ("fec_def", "string"), ("fecha_nto", "string"),
+    ("area", "int"), ("tip_cas", "int"), ("pac_hos", "int"), ("con_fin", "int"), ("tip_ss", "string"),
+    ("per_etn", "string"), ("estado_final_de_caso", "string"), ("nom_est_f_caso", "string"),
+    ("received_at", "timestamp_ntz"),
+]
+
+
+def _missing(column: str, kind: str) -> str:
+    return f"({column} IS NULL OR isnan({column}))" if kind == "double" else f"{column} IS NULL"
+
+
+# Null count and percentage of every raw form column with any nulls.
+NULL_PROFILE = f"""
+SELECT * FROM ({"\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE {_missing(c, t)})::BIGINT AS n_null, "
+    f"count(*) FILTER (WHERE {_missing(c, t)}) * 100.0 / count(*) AS pct FROM notices" for c, t in NOTICE_COLUMNS)})
+WHERE pct > 0
+"""
+
+# Null percentage per reported year of the columns over 1% null overall.
+NULL_PROFILE_BY_YEAR = f"""
+WITH overall AS (SELECT "column" FROM ({NULL_PROFILE}) WHERE n_null / n_rows > 0.01),
+per AS ({"\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", ano, count(*) FILTER (WHERE {_missing(c, t)}) * 100.0 / count(*) AS pct "
+    f"FROM notices GROUP BY ano" for c, t in NOTICE_COLUMNS)})
+SELECT per."column", per.ano, per.pct FROM per JOIN overall USING ("column")
+"""
+
+_COMMON_YEARS = f"""
+SELECT ano FROM ({CLEAN_CASES}) WHERE cod_eve = 210 INTERSECT SELECT ano FROM ({CLEAN_CASES}) WHERE cod_eve = 220
+"""
+
+
+def _top_cohort_regions(cohort: int, k: int = 15) -> str:
+    return f"""
+SELECT region FROM (SELECT occurrence_region AS region, count(*) AS n FROM ({CLEAN_CASES})
+                    WHERE cod_eve = {cohort} AND occurrence_region IS NOT NULL GROUP BY 1)
+QUALIFY row_number() OVER (ORDER BY n DESC, region) <= {k}
+"""
+
+
+# Severe share by year, and by region and year for the regular cohort's leading regions.
+SEVERITY_SHARE = f"""
+WITH c AS (SELECT * FROM ({CLEAN_CASES}) WHERE ano IN ({_COMMON_YEARS})),
+y AS (SELECT NULL::VARCHAR AS region, ano, count(*) FILTER (WHERE cod_eve = 220)::BIGINT AS severe,
+             count(*)::BIGINT AS total FROM c GROUP BY ano),
+cells AS (SELECT occurrence_region AS region, ano, count(*) FILTER (WHERE cod_eve = 220) AS severe, count(*) AS total
+          FROM c WHERE occurrence_region IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT t.region, yy.ano FROM ({_top_cohort_regions(210)}) t CROSS JOIN (SELECT DISTINCT ano FROM c) yy)
+SELECT region, ano, severe, total, round_even(severe * 100.0 / total, 2) AS share FROM y
+UNION ALL
+SELECT g.region, g.ano, coalesce(cells.severe, 0)::BIGINT, coalesce(cells.total, 0)::BIGINT,
+       coalesce(cells.severe * 100.0 / nullif(cells.total, 0), 0.0)
+FROM g LEFT JOIN cells ON cells.region = g.region AND cells.ano = g.ano
+"""
+
+# Regular and severe counts per reported year, gaps as zero.
+COHORT_ALIGNMENT = f"""
+SELECT CAST(ano AS VARCHAR) AS value, count(*) FILTER (WHERE cod_eve = 210)::BIGINT AS regular,
+       count(*) FILTER (WHERE cod_eve = 220)::BIGINT AS severe
+FROM ({CLEAN_CASES}) WHERE ano IS NOT NULL GROUP BY ano
+"""
+
+# Years in both cohorts, and regions in either cohort's top 15.
+COHORT_KEY_SETS = f"""
+SELECT 'common_year' AS kind, CAST(ano AS VARCHAR) AS value FROM ({_COMMON_YEARS})
+UNION ALL
+SELECT 'top_region' AS kind, region AS value FROM ({_top_cohort_regions(210)} UNION {_top_cohort_regions(220)})
+"""
+
+# The regions with the highest mean yearly rate and their yearly series.
+TOP_REGIONS_BY_MEAN_RATE = f"""
+WITH r AS (SELECT * FROM ({REGIONAL_INCIDENCE}) WHERE rate IS NOT NULL),
+m AS (SELECT region, avg(rate) AS mean_rate FROM r GROUP BY region),
+t AS (SELECT row_number() OVER (ORDER BY mean_rate DESC, region)::INTEGER AS rank, region, mean_rate FROM m
+      QUALIFY rank <= 5)
+SELECT t.rank, t.region, t.mean_rate, r.ano, r.rate FROM t JOIN r USING (region)
+"""
+
+# Equal-width histogram of ages clipped to 0-100 between the observed extremes.
+AGE_HISTOGRAM = f"""
+WITH v AS (SELECT least(greatest(age_years, 0), 100) AS x FROM ({CLEAN_CASES})
+           WHERE age_years IS NOT NULL AND NOT isnan(age_years)),
+s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n, (max(x) - min(x)) / 50.0 AS w FROM v),
+b AS (SELECT CASE WHEN s.w > 0 THEN least(floor((v.x - s.lo) / s.w)::INTEGER + 1, 50) ELSE 1 END AS bin, count(*) AS n
+      FROM v, s GROUP BY 1),
+g AS (SELECT t::INTEGER AS bin FROM range(1, 51) r(t))
+SELECT g.bin, s.lo + (g.bin - 1) * s.w AS lower, CASE WHEN g.bin = 50 THEN s.hi ELSE s.lo + g.bin * s.w END AS upper,
+       coalesce(b.n, 0)::BIGINT AS n, coalesce(b.n, 0) / (s.n * s.w) AS density
+FROM g CROSS JOIN s LEFT JOIN b USING (bin)
+"""
+
+# Quartiles, whiskers and outlier counts of age per cohort and year.
+AGE_BOX_STATS = f"""
+WITH a AS (SELECT cod_eve, ano, age_years AS x FROM ({CLEAN_CASES}) WHERE age_years IS NOT NULL AND NOT isnan(age_years)),
+q AS (SELECT cod_eve, ano, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+      FROM a GROUP BY 1, 2)
+SELECT q.cod_eve, q.ano, q1, median, q3,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1))::BIGINT AS n_outliers
+FROM q JOIN a USING (cod_eve, ano) GROUP BY q.cod_eve, q.ano, q1, median, q3
+"""
+
+# Per-class report of the 'lag1' stand-in scorer over all units.
+CLASSIFICATION_REPORT = f"""
+WITH c AS (SELECT sum(tp) AS tp, sum(fp) AS fp, sum(tn) AS tn, sum(fn) AS fn
+           FROM ({CONFUSION_BY_UNIT_MODEL}) WHERE model = 'lag1'),
+k AS (SELECT '1' AS label, coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall,
+             coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0.0) AS f1, (tp + fn)::BIGINT AS support FROM c
+      UNION ALL
+      SELECT '0', coalesce(tn / nullif(tn + fn, 0), 0.0), coalesce(tn / nullif(tn + fp, 0), 0.0),
+             coalesce(2 * tn / nullif(2 * tn + fn + fp, 0), 0.0), (tn + fp)::BIGINT FROM c)
+SELECT * FROM k
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM k
+UNION ALL SELECT 'weighted avg', coalesce(sum(precision * support) / nullif(sum(support), 0), 0.0),
+                 coalesce(sum(recall * support) / nullif(sum(support), 0), 0.0),
+                 coalesce(sum(f1 * support) / nullif(sum(support), 0), 0.0), sum(support)::BIGINT FROM k
+UNION ALL SELECT 'accuracy', NULL, NULL, coalesce((tp + tn) / nullif(tp + fp + tn + fn, 0), 0.0),
+                 (tp + fp + tn + fn)::BIGINT FROM c
+"""
