@@ -923,3 +923,72 @@ UNION ALL SELECT 'weighted avg', coalesce(sum(precision * support) / nullif(sum(
 UNION ALL SELECT 'accuracy', NULL, NULL, coalesce((tp + tn) / nullif(tp + fp + tn + fn, 0), 0.0),
                  (tp + fp + tn + fn)::BIGINT FROM c
 """
+
+
+# ---------------------------------------------------------------- rule sweep, focus units, exports
+
+SWEEP_RULES = [(p, f) for p in (75, 90) for f in (0, 1, 2, 3)]
+
+
+def _ruled_panel(rules=tuple(SWEEP_RULES)) -> str:
+    """The case panel labelled under each rule, with last month's cases."""
+    lagged = f"SELECT *, lag(casos_total, 1) OVER (PARTITION BY cod_mpio ORDER BY ano, mes) AS casos_total_lag1 FROM ({CASE_PANEL})"
+    return "\nUNION ALL\n".join(
+        f"SELECT {p} AS percentile, {f} AS floor, * FROM ({excess_label(lagged, p, f)}) WHERE exceso IS NOT NULL"
+        for p, f in rules)
+
+
+_DEGENERATE = f"""
+SELECT percentile, floor, cod_mpio, count(*) FILTER (WHERE ano < 2020)::BIGINT AS n_train,
+       count(*) FILTER (WHERE ano >= 2020)::BIGINT AS n_test,
+       avg(exceso) FILTER (WHERE ano < 2020) AS prev_train, avg(exceso) FILTER (WHERE ano >= 2020) AS prev_test,
+       (count(*) FILTER (WHERE ano < 2020) < 10 OR count(*) FILTER (WHERE ano >= 2020) < 5
+        OR count(DISTINCT exceso) FILTER (WHERE ano < 2020) < 2
+        OR count(DISTINCT exceso) FILTER (WHERE ano >= 2020) < 2) AS degenerate
+FROM ({_ruled_panel()}) GROUP BY 1, 2, 3
+"""
+
+# Label rules and units whose splits cannot support an evaluation.
+DEGENERATE_SPLITS = f"""
+SELECT percentile::INTEGER AS percentil, floor::INTEGER AS piso, cod_mpio, n_train, n_test, prev_train, prev_test,
+       degenerate AS degenerado FROM ({_DEGENERATE})
+"""
+
+# Persistence-baseline F1 under each label rule, over non-degenerate rule-unit splits.
+SENSITIVITY_SUMMARY = f"""
+WITH t AS (SELECT percentile, floor, cod_mpio, exceso AS y, coalesce((casos_total_lag1 > 2)::INTEGER, 0) AS pred
+           FROM ({_ruled_panel()}) WHERE ano >= 2020),
+f AS (SELECT percentile, floor, cod_mpio,
+             coalesce(2 * count(*) FILTER (WHERE y = 1 AND pred = 1)
+                      / nullif(2 * count(*) FILTER (WHERE y = 1 AND pred = 1) + count(*) FILTER (WHERE y = 0 AND pred = 1)
+                               + count(*) FILTER (WHERE y = 1 AND pred = 0), 0), 0.0) AS f1
+      FROM t GROUP BY 1, 2, 3),
+ok AS (SELECT percentile, floor, cod_mpio FROM ({_DEGENERATE}) WHERE NOT degenerate),
+r AS (SELECT f.* FROM f JOIN ok USING (percentile, floor, cod_mpio))
+SELECT cod_mpio,
+       max(f1) FILTER (WHERE percentile = 75 AND floor = 0) AS f1_p75_f0,
+       max(f1) FILTER (WHERE percentile = 75 AND floor = 1) AS f1_p75_f1,
+       max(f1) FILTER (WHERE percentile = 75 AND floor = 2) AS f1_p75_f2,
+       max(f1) FILTER (WHERE percentile = 75 AND floor = 3) AS f1_p75_f3,
+       max(f1) FILTER (WHERE percentile = 90 AND floor = 2) AS f1_p90_f2,
+       max(f1) FILTER (WHERE percentile = 75) - min(f1) FILTER (WHERE percentile = 75) AS f1_range_p75
+FROM r GROUP BY cod_mpio
+"""
+
+# Units ranked by cases per 100,000 person-years over the study years.
+FOCUS_UNIT_RANKING = f"""
+WITH y AS (SELECT cod_mpio, ano, sum(casos_total) AS cases FROM ({CASE_PANEL}) GROUP BY 1, 2),
+u AS (SELECT y.cod_mpio, sum(y.cases)::BIGINT AS cases, sum(p.poblacion) AS person_years, count(p.poblacion) AS n_pop
+      FROM y LEFT JOIN ({POPULATION_LONG}) p ON p.cod_mpio = y.cod_mpio AND p.ano = y.ano GROUP BY 1),
+i AS (SELECT cod_mpio, cases, CASE WHEN n_pop > 0 AND person_years > 0 THEN cases / person_years * 100000 END AS incidence
+      FROM u)
+SELECT row_number() OVER (ORDER BY incidence DESC, cod_mpio)::INTEGER AS rank, cod_mpio, cases, incidence
+FROM i WHERE incidence IS NOT NULL QUALIFY rank <= 10
+"""
+
+# Panel rows per region key, how many received climate, and whether the key exists in the climate table.
+CLIMATE_JOIN_COVERAGE = f"""
+SELECT dpto_clima, count(*)::BIGINT AS n_rows, count(temperatura_c)::BIGINT AS n_matched,
+       dpto_clima IN (SELECT dpto_clima FROM ({CLIMATE_BY_REGION})) AS matched_any
+FROM ({PANEL_CLIMATE}) GROUP BY dpto_clima
+"""
