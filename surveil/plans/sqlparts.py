@@ -992,3 +992,27 @@ SELECT dpto_clima, count(*)::BIGINT AS n_rows, count(temperatura_c)::BIGINT AS n
        dpto_clima IN (SELECT dpto_clima FROM ({CLIMATE_BY_REGION})) AS matched_any
 FROM ({PANEL_CLIMATE}) GROUP BY dpto_clima
 """
+
+# Rows left after each cleaning step and the panel total.
+RECONCILE_CASE_COUNTS = f"""
+WITH s AS (
+  SELECT 1 AS step_no, 'read' AS step, (SELECT count(*) FROM notices) AS rows
+  UNION ALL SELECT 2, 'unit_filter', (SELECT count(*) FROM notices)
+  UNION ALL SELECT 3, 'dated', (SELECT count(*) FROM ({CLEAN_CASES}))
+  UNION ALL SELECT 4, 'year_filter', (SELECT count(*) FROM ({CLEAN_CASES}) WHERE case_year BETWEEN 2007 AND 2024)
+  UNION ALL SELECT 5, 'deduplicated', (SELECT count(*) FROM ({FOCUS_DEDUPED}))
+  UNION ALL SELECT 6, 'panel_total', (SELECT sum(casos_total) FROM ({dense_panel(monthly_counts(FOCUS_DEDUPED))})))
+SELECT step_no::INTEGER AS step_no, step, rows::BIGINT AS rows,
+       coalesce(lag(rows) OVER (ORDER BY step_no) - rows, 0)::BIGINT AS lost
+FROM s
+"""
+
+# One row per unit with one column per study year, names from its latest year.
+POPULATION_WIDE_EXPORT = f"""
+WITH p AS ({POPULATION_LONG}),
+n AS (SELECT cod_mpio, arg_max_null(cod_dpto, ano) AS dp, arg_max_null(departamento, ano) AS dpnom,
+             arg_max_null(municipio, ano) AS nom_mpio FROM p GROUP BY cod_mpio)
+SELECT n.dp, n.dpnom, n.cod_mpio, n.nom_mpio,
+       {", ".join(f"max(p.poblacion) FILTER (WHERE p.ano = {y})::BIGINT AS pob_{y}" for y in range(2007, 2025))}
+FROM n JOIN p USING (cod_mpio) GROUP BY n.dp, n.dpnom, n.cod_mpio, n.nom_mpio
+"""
