@@ -8,25 +8,34 @@ used behind the caller's back.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: writing elsewhere would leave output
-    on one machine of the cluster.
+    A session that names no checkpoint folder falls back to a folder inside
+    its table warehouse (``spark.sql.warehouse.dir``), where the cluster
+    keeps managed tables, so output still lands on storage every executor
+    reaches.  Raises when neither is known.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
+            )
+        path = warehouse.rstrip("/") + "/_surveil_work"
+        log.warning("spark.checkpoint.dir is not set; writing job output under %s", path)
     return path
 
 
@@ -83,3 +92,32 @@ def local_session(app: str = "surveil", cores: int = 8, checkpoint_dir: str | No
             and not spark.sparkContext.getCheckpointDir()):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of a local session.
+
+    Grouped-map fits and stateful stream operators run library functions in
+    Python workers.  Local workers start in the driver's working directory,
+    so when that is not the folder holding the package, the package is
+    zipped into a new folder made for this session and added with
+    ``addPyFile``.  On a cluster, ship the package with ``--py-files``.
+    """
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_surveil_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package)
+    if sc.master.startswith("local") and os.path.abspath(os.getcwd()) != root:
+        target = os.path.join(tempfile.mkdtemp(prefix="surveil-code-"), "surveil.zip")
+        with zipfile.ZipFile(target, "w") as zf:
+            for folder, _, files in os.walk(package):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, root))
+        sc.addPyFile(target)
+    sc._surveil_shipped = True

@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from surveil.functions.dates import days_between_exact, week_start
 from surveil.operators.cases import CLEAN_COLUMNS, typed_cases
+from surveil.session import ship_package
 
 # Columns and types of a landed notification form.
 NOTICE_SCHEMA = (
@@ -198,6 +199,7 @@ def outbreak_alerts(spark: SparkSession, landing: str, thresholds: DataFrame, pa
     case month.  Each batch writes the updated running count of every
     unit-month it touched, with the alert time once one is known.
     """
+    ship_package(spark)
     forms = read_form_stream(spark, landing, max_files_per_trigger)
     counted = (typed_cases(forms)
                .filter(F.col("case_date").isNotNull() & F.col("consecutive").isNotNull())
