@@ -24,6 +24,9 @@ from surveil.sources.sinks import append_partition, stored_partition_values
 log = logging.getLogger(__name__)
 
 MEASURES = [b[1] for b in C.BANDS]
+# Bumped whenever the climate computation changes, so default stores of
+# older runs are not reused.
+CLIMATE_STORE_VERSION = "1"
 
 
 def pixel_monthly_composite(spark: SparkSession, base: str) -> DataFrame:
@@ -41,7 +44,7 @@ def zonal_climate_means(spark: SparkSession, base: str,
 def _default_store(spark: SparkSession, base: str) -> str:
     # one store per input folder, so stores of different inputs never mix
     tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "climate_store", tag)
+    return work_path(spark, "climate_store", f"v{CLIMATE_STORE_VERSION}", tag)
 
 
 def extract_missing_years(spark: SparkSession, readings: DataFrame, zone_pixels: DataFrame,
