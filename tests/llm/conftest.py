@@ -1,0 +1,12 @@
+import tempfile
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def spark():
+    from surveil.session import local_session
+    folder = tempfile.mkdtemp(prefix="surveil-llm-tests-")
+    session = local_session("surveil-llm-tests", cores=4, checkpoint_dir=f"{folder}/shared")
+    session.sparkContext.setLogLevel("ERROR")
+    return session
