@@ -8,10 +8,10 @@ positions into more than ``d`` blocks.  Two linked sets agree on a whole block
 at least, so the inverted index lists sets by (position, content of the block).
 A set reads one list per position and skips every other block of the index.
 
-*Answers from similar sets.*  Copies of one set share one entry.  Inside a
-list, sets are first compared only until each meets one close set.  Sets that
-these links join share their answers: only pairs that are still in different
-components are compared further.  A bitmap of shingle parities travels with
+*Answers from similar sets.*  Copies of one set share one entry.  Each set is
+first linked with the closest set of its lists only.  Sets that these links
+join share their answers: after two such rounds, only pairs that are still in
+different components are looked at.  A bitmap of shingle parities travels with
 each entry; it never shows more differences than there are, so it rejects
 nearly all distant pairs without reading their sets and never a linked one.
 """
@@ -143,30 +143,38 @@ def _sets(docs: DataFrame, text_col: str, words: int) -> DataFrame:
                        "set_key binary, shingles array<long>, bitmap binary")
 
 
-def _close_pairs(entries: DataFrame, percent: int, first_only: bool) -> DataFrame:
-    """Pairs of an index list whose sizes and bitmaps allow a link.
-
-    ``first_only``: stop at the first such partner of each entry.  Pairs whose
-    ``label`` is the same are skipped.
-    """
+def _close_pairs(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs of an index list with different labels whose sizes and bitmaps
+    allow a link; with ``nearest`` only the closest partner of each entry."""
     def compare(key: np.ndarray, part: np.ndarray, node: np.ndarray, size: np.ndarray, label: np.ndarray,
                 bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
+        least, partner = np.full(len(key), np.iinfo(np.int64).max), np.full(len(key), -1)
         live, lag = np.arange(len(key)), 0
         while True:
             lag += 1
             live = live[live >= lag]
             live = live[(key[live] == key[live - lag]) & (part[live] == part[live - lag])]
             if not len(live):
-                return
+                break
             other = live - lag
-            differ = np.bitwise_count(bitmap[live] ^ bitmap[other]).sum(axis=1, dtype=np.int64)
-            total = size[live] + size[other]
-            close = (differ * (100 + percent) <= total * (100 - percent)) & (label[live] != label[other])
-            close &= np.minimum(size[live], size[other]) * 100 >= np.maximum(size[live], size[other]) * percent
-            if close.any():
-                yield pa.RecordBatch.from_arrays([pa.array(node[live[close]]), pa.array(node[other[close]])], ["a", "b"])
-            if first_only:
-                live = live[~close]
+            open_ = (label[live] != label[other]) & (
+                np.minimum(size[live], size[other]) * 100 >= np.maximum(size[live], size[other]) * percent)
+            one, other = live[open_], other[open_]
+            differ = np.bitwise_count(bitmap[one] ^ bitmap[other]).sum(axis=1, dtype=np.int64)
+            close = differ * (100 + percent) <= (size[one] + size[other]) * (100 - percent)
+            one, other, differ = one[close], other[close], differ[close]
+            if nearest:
+                for x, y in ((one, other), (other, one)):
+                    better = differ < least[x]
+                    least[x[better]], partner[x[better]] = differ[better], y[better]
+            elif len(one):
+                yield pairs(node[one], node[other], differ)
+        some = np.flatnonzero(partner >= 0)
+        if len(some):
+            yield pairs(node[some], node[partner[some]], least[some])
+
+    def pairs(a: np.ndarray, b: np.ndarray, differ: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(differ)], ["a", "b", "differ"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: pa.Table | None = None
@@ -188,7 +196,7 @@ def _close_pairs(entries: DataFrame, percent: int, first_only: bool) -> DataFram
 
     ship_package(entries.sparkSession)
     rows = entries.select("key", "part", "node", "size", "label", "bitmap")
-    return rows.repartition("key", "part").sortWithinPartitions("key", "part", "node").mapInArrow(run, "a long, b long")
+    return rows.repartition("key", "part").sortWithinPartitions("key", "part", "node").mapInArrow(run, "a long, b long, differ long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -236,14 +244,19 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     entries = entries.select("key", "node", (F.least("own", "with") * blocks + F.greatest("own", "with")).alias("part"))
     entries = entries.join(sets.select("node", "size", "bitmap"), "node")
 
-    first = _close_pairs(entries.withColumn("label", F.col("node")), percent, first_only=True)
-    first = staged(_linked(first.groupBy("a").agg(F.min("b").alias("b")), sets, percent), "first_links")
-    joined = components(first)
-    labels = joined.select("node", F.col("component").alias("label"))
-    rest = _close_pairs(entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")), percent, first_only=False)
-    rest = _linked(rest.distinct(), sets, percent)
-    links = joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest)
-    reached = components(links)
+    links = None
+    for nearest in (True, True, False):
+        labelled = entries.withColumn("label", F.col("node"))
+        if links is not None:
+            labels = reached.select("node", F.col("component").alias("label"))
+            labelled = entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        pairs = _close_pairs(labelled, percent, nearest)
+        if nearest:
+            pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("differ", "b")).alias("b"))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        found = _linked(pairs, sets, percent)
+        links = found if links is None else reached.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
+        reached = components(links)
 
     answers = classes.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = answers.groupBy("component").agg(F.min("least").alias("component_id"))
