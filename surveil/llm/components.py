@@ -25,6 +25,7 @@ def components(links: DataFrame) -> DataFrame:
     ``(node, component)`` for all nodes that have a link to another node.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = staged(edges, "links")  # every step reads them several times
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

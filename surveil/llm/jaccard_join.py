@@ -32,8 +32,8 @@ from surveil.session import ship_package
 
 #: Sizes of sets fall into classes, each this much wider than the one below.
 CLASS_RATIO = 1.4
-#: Bits of the parity bitmap of a set.
-BITS = 1024
+#: Least bits of the parity bitmap of a set; larger sets have a bit a shingle.
+BITS = 512
 #: Entries of an index list that one task compares at once.
 LIST_BLOCK = 4096
 
@@ -94,53 +94,79 @@ def _lists(row: np.ndarray, values: np.ndarray, n: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _set_keys(row: np.ndarray, g: np.ndarray, n: int) -> pa.Array:
-    """A 128-bit key for each whole set; null for an empty one."""
+def _set_ids(row: np.ndarray, g: np.ndarray, n: int) -> pa.Array:
+    """A 64-bit hash of each whole set; null for an empty one."""
     count = np.bincount(row, minlength=n)
     some = np.flatnonzero(count)
-    key = np.zeros((n, 2), dtype=np.uint64)
+    ids = np.zeros(n, dtype=np.uint64)
     if len(some):
         first = (np.cumsum(count) - count)[some]
-        for i, salt in enumerate((0x2545F4914F6CDD1D, 0x27220A95FE4D7F3B)):
-            key[some, i] = mix(np.add.reduceat(mix(g ^ np.uint64(salt)), first) + count[some].astype(np.uint64))
-    return pa.array([key[i].tobytes() if count[i] else None for i in range(n)], pa.binary())
+        ids[some] = mix(np.add.reduceat(mix(g ^ np.uint64(0x2545F4914F6CDD1D)), first) + count[some].astype(np.uint64))
+    return pa.array(ids.view(np.int64), mask=count == 0)
 
 
-def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """Per document: size and key of its set, and its index keys."""
+def _bitmaps(row: np.ndarray, g: np.ndarray, n: int) -> pa.Array:
+    """For every set, whether an odd number of its shingles falls on each bit.
+
+    The bits are a power of two, so a wide bitmap folds into a narrower one.
+    """
+    bits = np.maximum(BITS, 1 << np.ceil(np.log2(np.maximum(np.bincount(row, minlength=n), 1))).astype(np.int64))
+    ends = np.cumsum(bits)
+    place = (ends - bits)[row] + (g & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(place, minlength=int(bits.sum())) & 1).astype(bool)).tobytes()
+    return pa.array([packed[(e - b) // 8: e // 8] for e, b in zip(ends.tolist(), bits.tolist(), strict=True)], pa.binary())
+
+
+def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
+    """Size, hash and parity bitmap of every document's set."""
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sizes, sets, keys = [], [], []
+        sizes, sets, maps = [], [], []
         for _, data, offsets in text_runs(batch.column("text")):
             n = len(offsets) - 1
             row, g = shingle_sets(data, offsets, words)
             sizes.append(pa.array(np.bincount(row, minlength=n).astype(np.int64)))
-            sets.append(_set_keys(row, g, n))
-            keys.append(_lists(*block_keys(row, g, percent), n))
+            sets.append(_set_ids(row, g, n))
+            maps.append(_bitmaps(row, g, n))
         return pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.concat_arrays(sizes), pa.concat_arrays(sets), pa.concat_arrays(keys)],
-            ["id", "size", "set_key", "keys"])
+            [batch.column("id"), pa.concat_arrays(sizes), pa.concat_arrays(sets), pa.concat_arrays(maps)],
+            ["id", "size", "node", "bitmap"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return map_batches(rows, each, f"id {type_of(docs, id_col)}, size long, set_key binary, keys array<long>")
+    return map_batches(rows, each, f"id {type_of(docs, id_col)}, size long, node long, bitmap binary")
+
+
+def _index(docs: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
+    """Index keys of every set, once for each task that meets it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed: set[int] = set()
+        for batch in batches:
+            for _, data, offsets in text_runs(batch.column("text")):
+                n = len(offsets) - 1
+                row, g = shingle_sets(data, offsets, words)
+                sets = _set_ids(row, g, n)
+                new = np.zeros(n, dtype=bool)
+                for i, node in enumerate(sets.to_pylist()):
+                    if node is not None and node not in listed:
+                        listed.add(node)
+                        new[i] = True
+                row, key = block_keys(row[new[row]], g[new[row]], percent)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), sets.take(pa.array(row))], ["key", "node"])
+
+    ship_package(docs.sparkSession)
+    return docs.select(F.col(text_col).alias("text")).mapInArrow(run, "key long, node long")
 
 
 def _sets(docs: DataFrame, text_col: str, words: int) -> DataFrame:
-    """Shingles and parity bitmap of every document's set."""
+    """All shingles of every document's set."""
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys, sets, maps = [], [], []
+        sets, shingles = [], []
         for _, data, offsets in text_runs(batch.column("text")):
-            n = len(offsets) - 1
             row, g = shingle_sets(data, offsets, words)
-            keys.append(_set_keys(row, g, n))
-            sets.append(_lists(row, g, n))
-            odd = np.bincount(row * BITS + (g & np.uint64(BITS - 1)).astype(np.int64), minlength=n * BITS) & 1
-            packed = np.packbits(odd.astype(bool).reshape(n, BITS), axis=1)
-            maps.append(pa.array([r.tobytes() for r in packed], pa.binary()))
-        return pa.RecordBatch.from_arrays([pa.concat_arrays(keys), pa.concat_arrays(sets), pa.concat_arrays(maps)],
-                                          ["set_key", "shingles", "bitmap"])
+            sets.append(_set_ids(row, g, len(offsets) - 1))
+            shingles.append(_lists(row, g, len(offsets) - 1))
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(sets), pa.concat_arrays(shingles)], ["node", "shingles"])
 
-    return map_batches(docs.select(F.col(text_col).alias("text")), each,
-                       "set_key binary, shingles array<long>, bitmap binary")
+    return map_batches(docs.select(F.col(text_col).alias("text")), each, "node long, shingles array<long>")
 
 
 def _close_pairs(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
@@ -190,9 +216,21 @@ def _close_pairs(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
             yield from over(kept)
 
     def over(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        if table.num_rows > 1:
-            bits = np.frombuffer(b"".join(table["bitmap"].to_pylist()), dtype=np.uint64).reshape(-1, BITS // 64)
-            yield from compare(*(table[c].to_numpy() for c in ("key", "part", "node", "size", "label")), bits)
+        if table.num_rows < 2:
+            return
+        columns = [table[c].to_numpy() for c in ("key", "part", "node", "size", "label")]
+        maps = table["bitmap"].to_pylist()
+        width = np.array([len(m) for m in maps])
+        new = np.flatnonzero(np.concatenate(([True], (columns[0][1:] != columns[0][:-1]) | (columns[1][1:] != columns[1][:-1]))))
+        least = np.repeat(np.minimum.reduceat(width, new), np.diff(np.append(new, len(width))))
+        for w in np.unique(least):  # the sets of a list are compared at the width of its narrowest bitmap
+            own = np.flatnonzero(least == w)
+            bits = np.empty((len(own), w // 8), dtype=np.uint64)
+            for wide in np.unique(width[own]):
+                here = np.flatnonzero(width[own] == wide)
+                raw = np.frombuffer(b"".join(maps[i] for i in own[here]), dtype=np.uint64)
+                bits[here] = np.bitwise_xor.reduce(raw.reshape(len(here), wide // w, w // 8), axis=1)
+            yield from compare(*(c[own] for c in columns), bits)
 
     ship_package(entries.sparkSession)
     rows = entries.select("key", "part", "node", "size", "label", "bitmap")
@@ -201,9 +239,8 @@ def _close_pairs(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs whose sets have the similarity asked for."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.join(left, "a").join(right, "b")
+    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+    both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
     return both.where(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b")
 
@@ -221,28 +258,28 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id each count by their own text; a null id counts as larger than others.
     """
     docs = texts(docs, text_col)
-    sketches = staged(_sketches(docs, id_col, text_col, words, percent)
-                      .withColumn("node", F.monotonically_increasing_id()), "set_sketches")
-    classes = staged(sketches.where("set_key is not null").groupBy("set_key").agg(
-        F.min("node").alias("node"), F.min("id").alias("least")), "set_classes")
-    distinct = sketches.join(classes.select("node"), "node", "left_semi")
-
-    listed = distinct.select("node", F.explode("keys").alias("key"))
-    listed = listed.withColumn("entries", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("entries > 1")
-    listed = staged(listed, "index_lists")
-    wanted = staged(distinct.join(listed.select("node").distinct(), "node", "left_semi").select("node", "id", "set_key", "size"),
-                    "listed_sets")
-    ids = wanted.select(F.col("id").alias("wanted_id")).distinct()
-    found = docs.join(ids, docs[id_col].eqNullSafe(ids["wanted_id"]), "left_semi")
-    sets = _sets(found, text_col, words).join(wanted, "set_key").dropDuplicates(["node"])
-    sets = staged(sets.select("node", "size", "shingles", "bitmap"), "sets")
+    sketches = staged(_sketches(docs, id_col, text_col, words), "set_sketches")
+    classes = sketches.where("node is not null").groupBy("node").agg(
+        F.min("id").alias("least"), F.any_value("size").alias("size"), F.any_value("bitmap").alias("bitmap"))
+    classes = staged(classes, "set_classes")
+
+    whole = Window.partitionBy("key")
+    listed = _index(docs, text_col, words, percent)
+    listed = listed.withColumn("shared", F.min("node").over(whole) != F.max("node").over(whole)).where("shared")
+    listed = listed.select("key", "node").dropDuplicates()
+    listed = listed.select("key", "node", F.count(F.lit(1)).over(whole).alias("entries"), F.bit_xor(F.xxhash64("node")).over(whole).alias("x"),
+                           F.bit_xor(F.xxhash64("node", F.lit(1))).over(whole).alias("y"))
+    listed = staged(listed, "all_lists")
+    # Close sets agree on many blocks; of lists with the same members one is enough.
+    chosen = listed.groupBy("entries", "x", "y").agg(F.min("key").alias("key")).select("key")
+    listed = staged(listed.join(chosen, "key", "left_semi").select("key", "node", "entries"), "index_lists")
 
     # A long list is cut into blocks, and each task compares two of them.
     blocks = F.ceil(F.col("entries") / LIST_BLOCK)
     own = F.pmod(F.xxhash64("node"), blocks)
     entries = listed.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     entries = entries.select("key", "node", (F.least("own", "with") * blocks + F.greatest("own", "with")).alias("part"))
-    entries = entries.join(sets.select("node", "size", "bitmap"), "node")
+    entries = entries.join(classes.select("node", "size", "bitmap"), "node")
 
     links = None
     for nearest in (True, True, False):
@@ -253,16 +290,20 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = _close_pairs(labelled, percent, nearest)
         if nearest:
             pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("differ", "b")).alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _linked(pairs, sets, percent)
+        pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "close_pairs")
+        # Only the sets of these pairs are read in full, each from one of its documents.
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node")
+        wanted = staged(wanted.select(F.col("least").alias("wanted_id")).distinct(), "wanted_ids")
+        sets = _sets(docs.join(wanted, docs[id_col].eqNullSafe(wanted["wanted_id"]), "left_semi"), text_col, words)
+        found = _linked(pairs, staged(sets, "close_sets"), percent)
         links = found if links is None else reached.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
         reached = components(links)
 
     answers = classes.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = answers.groupBy("component").agg(F.min("least").alias("component_id"))
-    answers = staged(answers.join(least, "component").select("set_key", "component_id"), "set_answers")
-    some = sketches.where("set_key is not null").join(answers, "set_key")
-    none = sketches.where("set_key is null").withColumn("component_id", F.col("id"))
+    answers = staged(answers.join(least, "component").select("node", "component_id"), "set_answers")
+    some = sketches.where("node is not null").join(answers, "node")
+    none = sketches.where("node is null").withColumn("component_id", F.col("id"))
     columns = [F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id"]
     return some.select(*columns).union(none.select(*columns))
 
