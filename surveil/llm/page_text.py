@@ -223,6 +223,9 @@ def train_labeller(pages: DataFrame, html_col: str = "html", sample: int = 240,
     rng = np.random.default_rng(seed)
     labeller = BlockLabeller(rng, hidden)
     chosen = texts(pages, html_col).where(F.length(html_col).between(1, 100_000)).select(F.col(html_col).alias("page"))
+    # About twice the sample passes the hash, so no more than that leaves the tasks.
+    share = min(1.0, 2 * sample / max(1, chosen.count()))
+    chosen = chosen.where(F.pmod(F.xxhash64("page"), F.lit(1 << 30)) < int(share * (1 << 30)))
     chosen = chosen.orderBy(F.xxhash64("page"), "page").limit(sample).collect()
     known = [(b, [marked_label(x) for x in b]) for r in chosen if (b := page_blocks(r["page"])[:400])]
     made = known + [_varied(b, y, rng) for b, y in known for _ in range(copies)]
