@@ -38,22 +38,17 @@ def crosstab_long(df: DataFrame, row: str | Column, col: str | Column) -> DataFr
     """Zero-filled two-way counts in long form: one row per (row value,
     column value) for every pair of non-null values seen in the columns.
 
-    The column domain is found by ``pivot`` (bounded to a code domain), and
-    the wide table is unpivoted back.
+    The table is counted once.  Each row value then looks up its counts for
+    all column values, of which there may be any number.
     """
     pairs = df.select(_c(row).cast("string").alias("row_value"), _c(col).cast("string").alias("col_value"))
     counts = pairs.groupBy("row_value", "col_value").agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.filter(F.col("row_value").isNotNull()).select("row_value").distinct()
-    cols = counts.filter(F.col("col_value").isNotNull()).select("col_value").distinct()
-    known = counts.filter(F.col("row_value").isNotNull() & F.col("col_value").isNotNull())
-    wide = (known.groupBy("row_value").pivot("col_value").agg(F.sum("n")))
-    col_names = [c for c in wide.columns if c != "row_value"]
-    if not col_names:
-        return known.select("row_value", "col_value", F.col("n").cast("long"))
-    wide = rows.join(wide, "row_value", "left")
-    long = wide.unpivot(["row_value"], col_names, "col_value", "n")
-    long = long.join(cols, "col_value", "left_semi")
-    return long.select("row_value", "col_value", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+    domain = F.collect_set("col_value").over(Window.partitionBy(F.lit(0)))
+    cells = F.collect_list(F.when(F.col("col_value").isNotNull(), F.struct("col_value", "n")))
+    rows = counts.withColumn("domain", domain).filter(F.col("row_value").isNotNull()).groupBy("row_value").agg(
+        F.any_value("domain").alias("domain"), F.map_from_entries(cells).alias("cells"))
+    long = rows.select("row_value", F.explode("domain").alias("col_value"), "cells")
+    return long.select("row_value", "col_value", F.coalesce(F.col("cells")[F.col("col_value")], F.lit(0)).cast("long").alias("n"))
 
 
 def row_percent(df: DataFrame, row: str, column: str | Column) -> DataFrame:
@@ -72,7 +67,8 @@ def histogram(df: DataFrame, column: str | Column, bins: int = 50,
 
     Values are clipped to [lower, upper] when given; nulls are dropped.
     Bins are left-closed except the last, which includes the maximum.
-    When min = max every value falls in bin 1.  One row per bin 1..bins with
+    When min = max every value falls in bin 1.  Without any value the bins
+    have no edges and count 0.  One row per bin 1..bins with
     edges, count and density = count / (N × width).
     """
     v = _c(column).cast("double")
@@ -84,7 +80,7 @@ def histogram(df: DataFrame, column: str | Column, bins: int = 50,
                      ).filter(F.col("x").isNotNull())
     # one pass for the three numbers the bin edges need
     stats = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
+    lo, hi, n = F.lit(stats["lo"]).cast("double"), F.lit(stats["hi"]).cast("double"), stats["n"]
     width = (hi - lo) / F.lit(float(bins))
     idx = F.when(width > 0, F.least(F.floor((F.col("x") - lo) / width).cast("int") + 1, F.lit(bins))
                  ).otherwise(F.lit(1))

@@ -99,7 +99,8 @@ def time_series_folds(train: DataFrame, n_splits: int = 5, unit: str = UNIT) ->
 
     With n rows at positions 0..n-1 and t = n div (n_splits + 1), fold i
     validates on positions [n - (n_splits - i)·t, n - (n_splits - 1 - i)·t)
-    and trains on every earlier position.
+    and trains on every earlier position.  A unit with too few rows to
+    validate on (t = 0) has all of them as training rows of every fold.
     """
     w = Window.partitionBy(unit).orderBy("ano", "mes")
     pos = train.withColumns({"_pos": F.row_number().over(w) - 1,
@@ -110,5 +111,5 @@ def time_series_folds(train: DataFrame, n_splits: int = 5, unit: str = UNIT) ->
     end = start + F.col("_t")
     role = (F.when(F.col("_pos") < start, "train")
             .when((F.col("_pos") >= start) & (F.col("_pos") < end), "valid"))
-    out = folds.withColumn("role", role).filter(F.col("role").isNotNull() & (F.col("_t") > 0))
+    out = folds.withColumn("role", role).filter(F.col("role").isNotNull())
     return out.drop("_pos", "_n", "_t")

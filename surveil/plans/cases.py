@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surveil.operators.cases import CLEAN_COLUMNS, clean_case_records as clean, dedupe_cases as dedupe
 from surveil.operators.cases import quarantined_forms
-from surveil.session import work_path
+from surveil.session import run_path
 from surveil.sources import tables
 from surveil.sources.sinks import write_table
 
@@ -23,9 +23,9 @@ def land_cases(spark: SparkSession, base: str, path: str | None = None,
     """Write the typed case table and the quarantine of forms without any
     readable date; return both stored tables and the quarantined count."""
     notices = tables.read_notices(spark, base)
-    cases = write_table(clean(notices).select(*CLEAN_COLUMNS), path or work_path(spark, "cases"))
+    cases = write_table(clean(notices).select(*CLEAN_COLUMNS), path or run_path(spark, "cases"))
     quarantine = write_table(quarantined_forms(notices),
-                             quarantine_path or work_path(spark, "cases_quarantine"))
+                             quarantine_path or run_path(spark, "cases_quarantine"))
     n_quarantined = quarantine.count()
     log.info("quarantined %d forms without a readable date", n_quarantined)
     return cases, quarantine, n_quarantined

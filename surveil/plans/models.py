@@ -35,13 +35,16 @@ log = logging.getLogger(__name__)
 FEATURES = list(FT.FOCUS_FEATURES)
 KEY = ["cod_mpio", "ano", "mes"]
 # Bumped whenever fitting changes, so stores of older fits are not reused.
-MODEL_STORE_VERSION = "1"
+MODEL_STORE_VERSION = "2"
 
 
-def model_store(spark: SparkSession, base: str) -> str:
-    """The model store of one input folder under the shared folder."""
-    tag = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "models", f"v{MODEL_STORE_VERSION}", tag)
+def model_store(rows: DataFrame) -> str:
+    """The store, under the shared folder, of models fitted on exactly the
+    training rows of ``rows``: a new unit, row or label gives another store."""
+    row = F.xxhash64(*KEY, "exceso", *FEATURES)
+    seen = train_rows(rows).agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first()
+    tag = hashlib.sha1(repr(tuple(seen)).encode()).hexdigest()[:16]
+    return work_path(rows.sparkSession, "models", f"v{MODEL_STORE_VERSION}", tag)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame | None:
@@ -72,11 +75,11 @@ def train_rows(rows: DataFrame) -> DataFrame:
 def logistic_models(spark: SparkSession, base: str, rows: DataFrame | None = None,
                     store: str | None = None) -> DataFrame:
     """Per-unit logistic models, fitted once and stored."""
-    path = f"{store or model_store(spark, base)}/logistic"
+    rows = rows if rows is not None else model_rows(spark, base)
+    path = f"{store or model_store(rows)}/logistic"
     found = _stored(spark, path)
     if found is not None:
         return found
-    rows = rows if rows is not None else model_rows(spark, base)
     return write_table(PU.fit_logistic_per_unit(train_rows(rows), FEATURES), path)
 
 
@@ -84,29 +87,34 @@ def tuned_settings(spark: SparkSession, base: str, rows: DataFrame | None = None
                    store: str | None = None, n_splits: int = 5) -> DataFrame:
     """Per unit, the boosting setting with the best mean F1 over expanding
     time-ordered folds of its training rows; tuned once and stored."""
-    path = f"{store or model_store(spark, base)}/settings"
+    rows = rows if rows is not None else model_rows(spark, base)
+    path = f"{store or model_store(rows)}/settings"
     found = _stored(spark, path)
     if found is not None:
         return found
-    rows = rows if rows is not None else model_rows(spark, base)
     train = train_rows(rows)
     folds = FT.time_series_folds(train, n_splits)
+    # units too small to validate keep all their rows and take the first setting
+    tested = F.max(F.col("role") == "valid").over(Window.partitionBy("cod_mpio"))
+    folds = folds.withColumn("_tested", tested).filter("_tested").drop("_tested")
     ratio = train.groupBy("cod_mpio").agg(
         (F.count_if(F.col("exceso") == 0) / F.greatest(F.count_if(F.col("exceso") == 1), F.lit(1)))
         .cast("double").alias("pos_weight"))
     scores = PU.fold_scores(folds.join(ratio, "cod_mpio"), FEATURES)
-    return write_table(PU.best_settings(scores), path)
+    best = train.select("cod_mpio").distinct().join(PU.best_settings(scores), "cod_mpio", "left")
+    first = dict(zip(("n_rounds", "max_depth", "eta"), PU.BOOSTING_GRID[0], strict=True))
+    return write_table(best.fillna(first), path)
 
 
 def boosting_models(spark: SparkSession, base: str, rows: DataFrame | None = None,
                     store: str | None = None) -> DataFrame:
     """Per-unit boosted trees refitted with the tuned settings; stored."""
-    root = store or model_store(spark, base)
+    rows = rows if rows is not None else model_rows(spark, base)
+    root = store or model_store(rows)
     path = f"{root}/boosting"
     found = _stored(spark, path)
     if found is not None:
         return found
-    rows = rows if rows is not None else model_rows(spark, base)
     settings = tuned_settings(spark, base, rows, root)
     return write_table(PU.fit_boosting_per_unit(train_rows(rows), settings, FEATURES), path)
 
@@ -130,7 +138,7 @@ def per_unit_boosting_grid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_models(spark: SparkSession, base: str, cutoff: float = 2.0) -> DataFrame:
-    """The prediction table of the test unit-months: truth, the persistence
+    """Write the prediction table of the test unit-months: truth, the persistence
     baseline (last month's cases above ``cutoff``), and each per-unit
     model's class and probability."""
     rows = model_rows(spark, base)
@@ -140,9 +148,10 @@ def score_models(spark: SparkSession, base: str, cutoff: float = 2.0) -> DataFra
     bt = PU.score_boosting(test, boosting_models(spark, base, rows), FEATURES)
     truth = test.select(*KEY, "municipio", "casos_total", "exceso",
                         (F.col("casos_total_lag1") > cutoff).cast("int").alias("pred_baseline"))
-    return truth.join(lg, KEY, "left").join(bt, KEY, "left").select(
+    table = truth.join(lg, KEY, "left").join(bt, KEY, "left").select(
         "cod_mpio", "municipio", "ano", "mes", "casos_total", "exceso", "pred_baseline",
         "pred_logistic", "proba_logistic", "pred_boosting", "proba_boosting")
+    return write_table(table, run_path(spark, "predictions"))
 
 
 # ---------------------------------------------------------------- pooled models
@@ -163,11 +172,11 @@ def pooled_model(spark: SparkSession, base: str, kind: str, rows: DataFrame | No
     training rows of all units; saved once and reloaded."""
     fitters = {"logistic": PO.fit_pooled_logistic, "forest": PO.fit_pooled_forest,
                "boosting": PO.fit_pooled_boosting}
-    path = f"{model_store(spark, base)}/pooled_{kind}"
+    rows = rows if rows is not None else model_rows(spark, base)
+    path = f"{model_store(rows)}/pooled_{kind}"
 
     def fit():
-        train = train_rows(rows if rows is not None else model_rows(spark, base))
-        return fitters[kind](train, FEATURES)
+        return fitters[kind](train_rows(rows), FEATURES)
 
     return _pipeline(spark, path, fit)
 
@@ -249,9 +258,10 @@ def model_bundle(spark: SparkSession, base: str, path: str | None = None) -> Dat
     target = path or run_path(spark, "model_bundle")
     stored = write_table(bundle, target)
     missing = stored.filter(F.col("logistic").isNull() | F.col("boosting").isNull()).select("cod_mpio")
-    lacking = [r.cod_mpio for r in missing.limit(20).collect()]
+    lacking = missing.count()
     if lacking:
-        raise ValueError(f"units without a complete model bundle: {lacking}")
+        some = [r.cod_mpio for r in missing.limit(20).collect()]
+        raise ValueError(f"{lacking} units without a complete model bundle, such as {some}")
     return stored
 
 

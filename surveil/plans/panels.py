@@ -16,7 +16,7 @@ from surveil.operators.panel import most_frequent
 from surveil.operators import panel as P
 from surveil.operators.quality import duplicate_keys
 from surveil.plans import common
-from surveil.session import work_path
+from surveil.session import run_path
 from surveil.sources.sinks import write_table
 from surveil.sources import tables
 from surveil.sources.population import population_from_wide
@@ -116,7 +116,7 @@ def build_focus_panel(spark: SparkSession, base: str, units: Sequence[str] | Non
     """Build the labelled monthly panel, write it (replacing an earlier one),
     check that its key is unique and that its case total reconciles with the
     deduplicated cases, and return the written table."""
-    target = path or work_path(spark, "focus_panel")
+    target = path or run_path(spark, "focus_panel")
     written = write_table(focus_panel(spark, base, units, years, percentile, floor), target)
     dups = duplicate_keys(written, ["cod_mpio", "ano", "mes"]).count()
     if dups:
@@ -182,11 +182,10 @@ def national_panel(spark: SparkSession, base: str, years: Sequence[int] | None =
     """
     yrs = list(years) if years is not None else P.STUDY_YEARS
     cases = common.clean_cases(spark, base)
-    payload = ["consecutive", "cod_eve", "unit_code", "region_code", "onset_at", "pac_hos",
-               "con_fin", "age_years", "sex", "region_name", "unit_name"]
+    payload = ["consecutive", "cod_eve", "unit_code", "onset_at", "pac_hos", "con_fin", "age_years", "sex"]
     # this generation deduplicates every form before any date or unit filter
     dd = dedupe_cases(typed_cases(tables.read_notices(spark, base)), payload)
-    dd = dd.filter(F.col("onset_at").isNotNull()).withColumns(
+    dd = dd.filter(F.col("onset_at").isNotNull() & F.col("unit_code").isNotNull()).withColumns(
         {"ano": F.year("onset_at"), "mes": F.month("onset_at")}).filter(F.col("ano").isin(yrs))
 
     def flag(c):
@@ -234,7 +233,7 @@ def national_panel(spark: SparkSession, base: str, years: Sequence[int] | None =
 
 def build_national_panel(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Build and write the national panel; return the written table."""
-    target = path or work_path(spark, "national_panel")
+    target = path or run_path(spark, "national_panel")
     written = write_table(national_panel(spark, base), target)
     dups = duplicate_keys(written, ["cod_mpio", "ano", "mes"]).count()
     if dups:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from surveil.plans import common
-from surveil.session import work_path
+from surveil.session import run_path
 from surveil.sources import population as POP
 from surveil.sources import tables
 from surveil.sources.sinks import write_with_notes
@@ -17,7 +17,7 @@ from surveil.sources.sinks import write_with_notes
 def build_population_table(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Splice the back-cast and projected sheets into the long unit-year
     table, publish it with a source notes table, and return it."""
-    target = path or work_path(spark, "population_long")
+    target = path or run_path(spark, "population_long")
     data, _ = write_with_notes(common.population(spark, base), POP.source_notes(spark),
                                target, target + "_notes")
     return data
@@ -26,7 +26,7 @@ def build_population_table(spark: SparkSession, base: str, path: str | None = No
 def population_wide_export(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Publish population as one row per unit with one column per study year,
     with a source notes table beside it."""
-    target = path or work_path(spark, "population_wide")
+    target = path or run_path(spark, "population_wide")
     wide = POP.population_to_wide(common.population(spark, base))
     data, _ = write_with_notes(wide, POP.source_notes(spark), target, target + "_notes")
     return data

@@ -29,14 +29,18 @@ def null_profile_by_year(spark: SparkSession, base: str, min_share: float = 0.01
 
 
 def duplicate_key_report(spark: SparkSession, base: str, keys: Sequence[str] = ("consecutive",)) -> DataFrame:
-    """Key values repeated on more than one form, with their row counts."""
+    """Key values repeated on more than one form, with their row counts.
+
+    Parts of a key of several columns are joined by ``|``; a null part shows
+    as ``\\N``, and a key of nulls alone is null.
+    """
     keys = list(keys)
     dups = Q.duplicate_keys(tables.read_notices(spark, base), keys)
     if len(keys) == 1:
         key_value = F.col(keys[0]).cast("string")
     else:
-        key_value = F.when(F.coalesce(*[F.col(k).isNotNull() for k in keys]),
-                           F.concat_ws("|", *[F.col(k).cast("string") for k in keys]))
+        parts = [F.coalesce(F.col(k).cast("string"), F.lit("\\N")) for k in keys]
+        key_value = F.when(F.coalesce(*[F.col(k).cast("string") for k in keys]).isNotNull(), F.concat_ws("|", *parts))
     return dups.select(key_value.alias("key_value"), F.col("n").cast("long").alias("n"))
 
 
