@@ -14,6 +14,7 @@ from surveil.operators import descriptive as D
 from surveil.operators.cases import REGULAR, SEVERE
 from surveil.operators.panel import STUDY_YEARS
 from surveil.plans import common
+from surveil.session import checkpointed
 
 OCCURRENCE_REGION = "occurrence_region"
 
@@ -184,27 +185,35 @@ def national_incidence_by_year(spark: SparkSession, base: str,
                                       for c in ("regular", "severe", "total")])
 
 
-def _common_years(cases: DataFrame) -> DataFrame:
-    reg = cases.filter(F.col("cod_eve") == REGULAR).select("ano").distinct()
-    sev = cases.filter(F.col("cod_eve") == SEVERE).select("ano").distinct()
-    return reg.intersect(sev)
+def _cohort_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Cases by region, year and cohort, counted once and stored: all cohort
+    comparisons start from these few rows."""
+    return checkpointed(_cases(spark, base).groupBy(F.col(OCCURRENCE_REGION).alias("region"), "ano", "cod_eve").agg(
+        F.count(F.lit(1)).alias("n")))
+
+
+def _common_years(cells: DataFrame) -> DataFrame:
+    """Years with cases of both cohorts."""
+    both = F.bool_or(F.col("cod_eve") == REGULAR) & F.bool_or(F.col("cod_eve") == SEVERE)
+    return cells.groupBy("ano").agg(both.alias("both")).filter("both").select("ano")
+
+
+def _leading_regions(cells: DataFrame, cohort: int, k: int) -> DataFrame:
+    counts = cells.filter((F.col("cod_eve") == cohort) & F.col("region").isNotNull()).groupBy("region").agg(F.sum("n").alias("n"))
+    return D.top_k(counts, "region", "n", k).select("region")
 
 
 def severity_share(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
     """Severe share of cases by year, and by region × year for the regular
     cohort's k leading regions."""
-    cases = _cases(spark, base)
-    years = _common_years(cases)
-    by_year = (cases.join(years, "ano", "left_semi").groupBy("ano").agg(
-        F.count_if(F.col("cod_eve") == SEVERE).alias("severe"), F.count(F.lit(1)).alias("total")))
+    cells = _cohort_cells(spark, base)
+    years = _common_years(cells)
+    counts = [F.sum(F.when(F.col("cod_eve") == SEVERE, F.col("n")).otherwise(0)).alias("severe"), F.sum("n").alias("total")]
+    by_year = cells.join(years, "ano", "left_semi").groupBy("ano").agg(*counts)
     by_year = by_year.select(F.lit(None).cast("string").alias("region"), "ano", "severe", "total",
                              F.bround(F.col("severe") * F.lit(100.0) / F.col("total"), 2).alias("share"))
-    top = D.top_k(region_counts(cases.filter(F.col("cod_eve") == REGULAR)), "region", "n", k).select("region")
-    grid = _grid(top, years)
-    cells = (cases.filter(F.col(OCCURRENCE_REGION).isNotNull())
-             .groupBy(F.col(OCCURRENCE_REGION).alias("region"), "ano").agg(
-                 F.count_if(F.col("cod_eve") == SEVERE).alias("severe"), F.count(F.lit(1)).alias("total")))
-    by_region = grid.join(cells, ["region", "ano"], "left").fillna(0, subset=["severe", "total"])
+    grid = _grid(_leading_regions(cells, REGULAR, k), years)
+    by_region = grid.join(cells.groupBy("region", "ano").agg(*counts), ["region", "ano"], "left").fillna(0, subset=["severe", "total"])
     by_region = by_region.select("region", "ano", "severe", "total",
                                  F.coalesce(F.try_divide(F.col("severe") * F.lit(100.0), F.col("total")),
                                             F.lit(0.0)).alias("share"))
@@ -222,21 +231,16 @@ def cohort_alignment(spark: SparkSession, base: str, dimension: str = "ano") ->
     else:
         dim = F.col(dimension).cast("string")
     d = cases.select(dim.alias("value"), "cod_eve").filter(F.col("value").isNotNull())
-    reg = d.filter(F.col("cod_eve") == REGULAR).groupBy("value").agg(F.count(F.lit(1)).alias("regular"))
-    sev = d.filter(F.col("cod_eve") == SEVERE).groupBy("value").agg(F.count(F.lit(1)).alias("severe"))
-    out = reg.join(sev, "value", "full").fillna(0, subset=["regular", "severe"])
-    return out.select("value", F.col("regular").cast("long"), F.col("severe").cast("long"))
+    return d.filter(F.col("cod_eve").isin(REGULAR, SEVERE)).groupBy("value").agg(
+        F.count_if(F.col("cod_eve") == REGULAR).alias("regular"), F.count_if(F.col("cod_eve") == SEVERE).alias("severe"))
 
 
 def cohort_key_sets(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
     """Years present in both cohorts, and regions in either cohort's top k."""
-    cases = _cases(spark, base)
-    years = _common_years(cases).select(F.lit("common_year").alias("kind"),
+    cells = _cohort_cells(spark, base)
+    years = _common_years(cells).select(F.lit("common_year").alias("kind"),
                                         F.col("ano").cast("string").alias("value"))
-    tops = []
-    for cohort in (REGULAR, SEVERE):
-        counts = region_counts(cases.filter(F.col("cod_eve") == cohort))
-        tops.append(D.top_k(counts, "region", "n", k).select("region"))
+    tops = [_leading_regions(cells, cohort, k) for cohort in (REGULAR, SEVERE)]
     regions = tops[0].union(tops[1]).distinct().select(F.lit("top_region").alias("kind"),
                                                        F.col("region").alias("value"))
     return years.unionByName(regions)
