@@ -21,8 +21,11 @@ from surveil.llm.pieces import decode_texts, encode_texts
 from surveil.llm.quality import score_quality
 from surveil.sources.tables import read_table
 
-#: A byte-level vocabulary has a token for each byte, and one ends a document.
-BYTE_TOKENS = F.octet_length("text") + 1
+
+def byte_tokens() -> Column:
+    """Tokens of a text in a byte-level vocabulary: one for each byte, and one
+    that ends the document."""
+    return F.octet_length("text") + 1
 
 
 def held_out() -> Column:
@@ -54,7 +57,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as padded batches of byte tokens."""
-    return pack_batches(read_table(spark, folder, "documents"), BYTE_TOKENS, longest=8192, buckets=32, budget=1 << 18)
+    return pack_batches(read_table(spark, folder, "documents"), byte_tokens(), longest=8192, buckets=32, budget=1 << 18)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
