@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveil.llm.jaccard_join import keep_one_of_each
-from surveil.llm.jobs import BYTE_TOKENS
+from surveil.llm.jobs import byte_tokens
 from surveil.llm.language import keep_known_languages, train_language_model
 from surveil.llm.line_dedup import drop_site_boilerplate
 from surveil.llm.packing import pack_batches
@@ -44,7 +44,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Padded batches of all remaining documents."""
-    return pack_batches(docs, BYTE_TOKENS, longest=8192, buckets=32, budget=1 << 18)
+    return pack_batches(docs, byte_tokens(), longest=8192, buckets=32, budget=1 << 18)
 
 
 STAGES = [
