@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from surveil.functions.dates import parse_date_text
 from surveil.functions.measures import age_in_years
-from surveil.functions.text import normalize_text, pad_code, trim_all
+from surveil.functions.text import decode_codes, normalize_text, pad_code, trim_all
 
 REGULAR = 210
 SEVERE = 220
@@ -89,14 +89,13 @@ def clean_case_records(notices: DataFrame) -> DataFrame:
 
 def quarantined_forms(notices: DataFrame) -> DataFrame:
     """Forms with neither a readable onset nor notification date, with the reason."""
-    t = typed_cases(notices).filter(F.col("case_date").isNull())
     reason = (
-        F.when(F.col("ini_raw").isNull() & F.col("not_raw").isNull(), F.lit("no onset or notification date"))
+        F.when(F.col("ini_sin").isNull() & F.col("fec_not").isNull(), F.lit("no onset or notification date"))
         .otherwise(F.lit("unreadable onset and notification date"))
     )
-    raw = notices.select("notice_id", F.col("ini_sin").alias("ini_raw"), F.col("fec_not").alias("not_raw"))
-    return (t.select("notice_id").join(raw, "notice_id")
-            .select("notice_id", reason.alias("reason"), "ini_raw", "not_raw"))
+    undated = parse_date_text("ini_sin").isNull() & parse_date_text("fec_not").isNull()
+    return notices.filter(undated).select("notice_id", reason.alias("reason"), F.col("ini_sin").alias("ini_raw"),
+                                          F.col("fec_not").alias("not_raw"))
 
 
 def cohort_rank(cohort: str | Column = "cod_eve") -> Column:
@@ -126,7 +125,7 @@ def dedupe_cases(cases: DataFrame, columns: Sequence[str] | None = None,
 
 # Case-id column names seen in yearly files, and stray columns some files carry.
 CASE_ID_ALIASES = {"consecutive": ["CONSECUTIVE", "CONSECUTIVE2", "CONSECUTIVE_12"]}
-STRAY_COLUMNS = ["Particion", "COD_EVE.1"]
+STRAY_COLUMNS = ["Particion", "Partición", "Separación", "COD_EVE.1", "consecutive_origen"]
 
 
 def harmonize_schema(df: DataFrame, aliases: dict[str, Sequence[str]] | None = None,
@@ -190,9 +189,31 @@ def union_common_columns(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.select(*shared).unionByName(b.select(*shared))
 
 
-def column_report(a: DataFrame, b: DataFrame, names: tuple[str, str] = ("a", "b")) -> DataFrame:
-    """One row per column of either extract: where it is present."""
+def column_report(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row per column name of either extract: which of them has it, and
+    whether both do.  Names are compared exactly."""
     shared, only_a, only_b = compare_columns(a, b)
-    rows = ([(c, "both") for c in shared] + [(c, f"only {names[0]}") for c in only_a]
-            + [(c, f"only {names[1]}") for c in only_b])
-    return a.sparkSession.createDataFrame(rows, "column string, presence string")
+    rows = ([(c, True, True, True) for c in shared] + [(c, True, False, False) for c in only_a]
+            + [(c, False, True, False) for c in only_b])
+    return a.sparkSession.createDataFrame(rows, "column string, in_a boolean, in_b boolean, shared boolean")
+
+
+# Labels of the codes on the case forms: the new column, the column it reads
+# and the label of each code.
+CODE_LABELS = {
+    "area_nombre": ("area", {1: "Cabecera municipal", 2: "Centro poblado", 3: "Rural disperso"}),
+    "sexo_label": ("sex", {"M": "Masculino", "F": "Femenino"}),
+    "tipo_caso_nombre": ("tip_cas", {1: "Sospechoso", 2: "Probable", 3: "Conf. laboratorio", 4: "Conf. clínico",
+                                     5: "Conf. nexo epidemiol."}),
+    "hospitalizado": ("pac_hos", {1: "Sí", 2: "No", 3: "No sabe"}),
+    "condicion_final": ("con_fin", {1: "Vivo", 2: "Muerto", 3: "No sabe", 9: "Sin dato"}),
+    "regimen_ss": ("tip_ss", {"C": "Contributivo", "S": "Subsidiado", "P": "Excepción", "N": "No asegurado",
+                              "E": "Especial", "I": "Indeterminado"}),
+}
+
+
+def label_codes(cases: DataFrame, codebooks: dict[str, tuple[str, dict]] | None = None) -> DataFrame:
+    """Add a readable label for each coded column; a code that its codebook
+    does not list gives null."""
+    books = CODE_LABELS if codebooks is None else codebooks
+    return cases.withColumns({name: decode_codes(column, book) for name, (column, book) in books.items()})

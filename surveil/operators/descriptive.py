@@ -25,13 +25,12 @@ def frequency_table(df: DataFrame, column: str | Column, denominator: str = "non
     ``denominator='non_null'`` divides by rows holding any value,
     ``'all'`` by all rows.
     """
-    vals = df.select(_c(column).cast("string").alias("value"))
-    counts = vals.filter(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-    if denominator == "all":
-        total = vals.agg(F.count(F.lit(1))).scalar()
-    else:
-        total = vals.agg(F.count("value")).scalar()
-    return counts.withColumn("share", F.col("n") / total)
+    counts = df.groupBy(_c(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    if denominator != "all":
+        counts = counts.filter(F.col("value").isNotNull())
+    # the total comes from the counts, so the rows are read once
+    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
+    return counts.withColumn("share", F.col("n") / total).filter(F.col("value").isNotNull())
 
 
 def crosstab_long(df: DataFrame, row: str | Column, col: str | Column) -> DataFrame:
@@ -100,24 +99,52 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR of the quartiles)
     and outlier counts per group.
 
-    The exact percentile keeps one counter per distinct value, so memory
-    follows the number of distinct values, not of rows.  The quartiles are
-    joined back on the group key, which is as small as the number of groups.
+    Rows are counted per group and distinct value first.  Only these counts
+    are brought together by group, so a group of any number of rows costs as
+    much as its distinct values.
     """
     vals = df.select(*by, F.col(value).cast("double").alias("x")).filter(
         F.col("x").isNotNull() & ~F.isnan("x"))
-    q = vals.groupBy(*by).agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q = q.select(*by, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    fences = q.withColumns({"lo_f": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
-                            "hi_f": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    j = vals.join(fences, list(by))
-    inside = F.col("x").between(F.col("lo_f"), F.col("hi_f"))
-    agg = j.groupBy(*by).agg(
+    counts = vals.groupBy(*by, "x").agg(F.count(F.lit(1)).alias("n"))
+    quartiles = F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n"))
+    q = counts.withColumn("q", quartiles.over(Window.partitionBy(*by))).select(
+        *by, "x", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = F.col("x").between(F.col("q1") - reach, F.col("q3") + reach)
+    return q.groupBy(*by).agg(
+        *[F.any_value(c).alias(c) for c in ("q1", "median", "q3")],
         F.min(F.when(inside, F.col("x"))).alias("whisker_low"),
         F.max(F.when(inside, F.col("x"))).alias("whisker_high"),
-        F.count_if(~inside).alias("n_outliers"))
-    return q.join(agg, list(by)).select(*by, "q1", "median", "q3", "whisker_low", "whisker_high",
-                                        F.col("n_outliers").cast("long").alias("n_outliers"))
+        F.sum(F.when(inside, 0).otherwise(F.col("n"))).cast("long").alias("n_outliers"))
+
+
+def integer_histogram(df: DataFrame, column: str | Column, bins: int = 30) -> DataFrame:
+    """Equal-width histogram of a whole number between its smallest and
+    largest value, with exact bin edges.
+
+    A value on an edge belongs to the bin above it, the largest to the last
+    bin.  Empty bins stay with 0.  If all values are equal, one bin holds them;
+    without values there are no rows.  The rows are counted per value once,
+    and the bins are filled from those counts.
+    """
+    counts = df.groupBy(_c(column).cast("long").alias("x")).agg(F.count(F.lit(1)).alias("n")).filter("x IS NOT NULL")
+    one = counts.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.collect_list(F.struct("x", "n")).alias("values"))
+    span = F.col("hi") - F.col("lo")
+    last = F.when(span == 0, 1).otherwise(bins)
+    grid = one.withColumns({"span": span, "last": last}).withColumn(
+        "bin", F.explode(F.when(F.col("lo").isNotNull(), F.sequence(F.lit(1), F.col("last")))))
+
+    def bin_of(v: Column) -> Column:
+        return F.when(F.col("span") == 0, 1).otherwise(
+            F.least(F.floor((v["x"] - F.col("lo")) * bins / F.col("span")) + 1, F.lit(bins)))
+
+    inside = F.filter("values", lambda v: bin_of(v) == F.col("bin"))
+    step = F.col("span") / F.col("last")
+    return grid.select(
+        "bin", (F.col("lo") + (F.col("bin") - 1) * step).alias("lower"),
+        F.when(F.col("bin") == F.col("last"), F.col("hi")).otherwise(F.col("lo") + F.col("bin") * step)
+        .cast("double").alias("upper"),
+        F.aggregate(inside, F.lit(0).cast("long"), lambda acc, v: acc + v["n"]).alias("n"))
 
 
 def top_k(counts: DataFrame, key: str, value: str = "n", k: int = 15) -> DataFrame:

@@ -26,10 +26,10 @@ CLIMATE_MEASURES = ["temperatura_c", "precipitacion_mm", "ndvi", "dewpoint_c"]
 
 
 def monthly_case_counts(cases: DataFrame, unit: str = "unit_code", year: str = "case_year",
-                        month: str = "case_month") -> DataFrame:
+                        month: str = "case_month", extra: Sequence[Column] = ()) -> DataFrame:
     """Per unit-month with at least one form: cases with a non-null id, and
     regular, severe, admitted (``pac_hos`` = 1) and fatal (``con_fin`` = 2)
-    counts.  Missing values count as 0."""
+    counts.  Missing values count as 0.  ``extra`` adds further aggregates."""
     def flag(cond: Column) -> Column:
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
@@ -41,6 +41,7 @@ def monthly_case_counts(cases: DataFrame, unit: str = "unit_code", year: str = "
             flag(F.col("cod_eve") == 220).alias("casos_grave"),
             flag(F.col("pac_hos") == 1).alias("hospitalizaciones"),
             flag(F.col("con_fin") == 2).alias("fallecidos"),
+            *extra,
         )
     )
 
@@ -71,14 +72,15 @@ def panel_units(counts: DataFrame, years: Sequence[int] | None = None,
 
 
 def dense_panel(counts: DataFrame, years: Sequence[int] | None = None,
-                units: Sequence[str] | None = None) -> DataFrame:
+                units: Sequence[str] | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Monthly counts expanded to a dense unit × month grid, 0 where a unit
-    had no cases."""
+    had no cases.  ``extra`` names further counts to keep."""
+    measures = [*COUNT_COLUMNS, *extra]
     yrs = list(years) if years is not None else STUDY_YEARS
     spine = calendar_spine(panel_units(counts, yrs, units), yrs)
     inner = counts.filter(F.col("ano").isin(yrs))
     panel = spine.join(inner, [UNIT, "ano", "mes"], "left")
-    return panel.fillna(0, subset=COUNT_COLUMNS).select(UNIT, "ano", "mes", *COUNT_COLUMNS)
+    return panel.fillna(0, subset=measures).select(UNIT, "ano", "mes", *measures)
 
 
 def most_frequent(df: DataFrame, key: str, value: str | Column, alias: str) -> DataFrame:

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from surveil.operators.cases import CLEAN_COLUMNS, clean_case_records as clean, dedupe_cases as dedupe
-from surveil.operators.cases import quarantined_forms
+from surveil.operators.cases import CODE_LABELS, label_codes, quarantined_forms
 from surveil.session import run_path
 from surveil.sources import tables
 from surveil.sources.sinks import write_table
@@ -43,3 +43,8 @@ def dedupe_cases(spark: SparkSession, base: str) -> DataFrame:
     """One case record per case id, the first by cohort, file year, row and
     form id."""
     return dedupe(clean(tables.read_notices(spark, base)), DEDUPED_COLUMNS).select(*DEDUPED_COLUMNS)
+
+
+def labelled_case_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Readable labels of the coded answers of every dated form."""
+    return label_codes(clean(tables.read_notices(spark, base))).select("notice_id", *CODE_LABELS)

@@ -45,10 +45,9 @@ def epidemic_curve_weekly(spark: SparkSession, base: str) -> DataFrame:
 def seasonal_weekly_profile(spark: SparkSession, base: str) -> DataFrame:
     """Cases per week over all years divided by the cohort's number of years."""
     curve = epidemic_curve(_cases(spark, base))
-    years = curve.groupBy("cod_eve").agg(F.count_distinct("ano").alias("n_years"))
-    weekly = curve.groupBy("cod_eve", "semana").agg(F.sum("n").alias("total"))
-    return weekly.join(years, "cod_eve").select(
-        "cod_eve", "semana", (F.col("total") / F.col("n_years")).alias("mean_cases"))
+    weekly = curve.groupBy("cod_eve", "semana").agg(F.sum("n").alias("total"), F.collect_set("ano").alias("years"))
+    every = F.array_distinct(F.flatten(F.collect_list("years").over(Window.partitionBy("cod_eve"))))
+    return weekly.select("cod_eve", "semana", (F.col("total") / F.size(every)).alias("mean_cases"))
 
 
 def weekly_share_of_year(spark: SparkSession, base: str) -> DataFrame:
@@ -246,12 +245,30 @@ def cohort_key_sets(spark: SparkSession, base: str, k: int = 15) -> DataFrame:
     return years.unionByName(regions)
 
 
+def _admission_delays(spark: SparkSession, base: str, low: int, high: int) -> DataFrame:
+    """Whole days from onset to admission of severe cases, within [low, high]."""
+    cases = _cases(spark, base).filter((F.col("cod_eve") == SEVERE) & F.col("onset_at").isNotNull()
+                                       & F.col("admitted_at").isNotNull())
+    return cases.select(days_between("admitted_at", "onset_at").alias("d")).filter(F.col("d").between(low, high))
+
+
+def admission_delay_histogram(spark: SparkSession, base: str, bins: int = 30, low: int = 0,
+                              high: int = 30) -> DataFrame:
+    """Severe cases per bin of days from onset to admission."""
+    return D.integer_histogram(_admission_delays(spark, base, low, high), "d", bins)
+
+
+def monthly_case_box_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Seasonal spread: quartiles, whiskers and outliers of each unit's cases
+    per calendar month over all study years, months without cases included."""
+    box = D.box_stats(common.case_panel(spark, base), "casos_total", ["cod_mpio", "mes"])
+    return box.withColumns({c: F.col(c).cast("long") for c in ("whisker_low", "whisker_high")})
+
+
 def onset_to_admission_delay(spark: SparkSession, base: str, low: int = 0, high: int = 30) -> DataFrame:
     """Whole days from onset to admission among severe cases: n, median,
     mean, min and max over delays in [low, high]."""
-    cases = _cases(spark, base).filter((F.col("cod_eve") == SEVERE) & F.col("onset_at").isNotNull()
-                                       & F.col("admitted_at").isNotNull())
-    d = cases.select(days_between("admitted_at", "onset_at").alias("d")).filter(F.col("d").between(low, high))
+    d = _admission_delays(spark, base, low, high)
     return d.agg(F.count(F.lit(1)).alias("n"), F.median("d").alias("median"), F.avg("d").alias("mean"),
                  F.min("d").alias("min"), F.max("d").alias("max"))
 

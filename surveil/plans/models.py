@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from surveil.models import per_unit as PU
 from surveil.models import pooled as PO
+from surveil.operators import evaluation as E
 from surveil.operators import features as FT
 from surveil.operators.labels import label_rules
 from surveil.plans.evaluation import RULES, feature_matrix
@@ -35,13 +36,13 @@ log = logging.getLogger(__name__)
 FEATURES = list(FT.FOCUS_FEATURES)
 KEY = ["cod_mpio", "ano", "mes"]
 # Bumped whenever fitting changes, so stores of older fits are not reused.
-MODEL_STORE_VERSION = "2"
+MODEL_STORE_VERSION = "3"
 
 
-def model_store(rows: DataFrame) -> str:
+def model_store(rows: DataFrame, features: Sequence[str] = tuple(FEATURES)) -> str:
     """The store, under the shared folder, of models fitted on exactly the
     training rows of ``rows``: a new unit, row or label gives another store."""
-    row = F.xxhash64(*KEY, "exceso", *FEATURES)
+    row = F.xxhash64(*KEY, "exceso", *features)
     seen = train_rows(rows).agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(row.cast("decimal(38,0)"))).first()
     tag = hashlib.sha1(repr(tuple(seen)).encode()).hexdigest()[:16]
     return work_path(rows.sparkSession, "models", f"v{MODEL_STORE_VERSION}", tag)
@@ -167,43 +168,101 @@ def _pipeline(spark: SparkSession, path: str, fit) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def pooled_model(spark: SparkSession, base: str, kind: str, rows: DataFrame | None = None) -> PipelineModel:
+FITTERS = {"logistic": PO.fit_pooled_logistic, "forest": PO.fit_pooled_forest, "boosting": PO.fit_pooled_boosting}
+
+
+def pooled_model(rows: DataFrame, kind: str, features: Sequence[str] = tuple(FEATURES)) -> PipelineModel:
     """A pooled model ('logistic', 'forest' or 'boosting') fitted on the
     training rows of all units; saved once and reloaded."""
-    fitters = {"logistic": PO.fit_pooled_logistic, "forest": PO.fit_pooled_forest,
-               "boosting": PO.fit_pooled_boosting}
-    rows = rows if rows is not None else model_rows(spark, base)
-    path = f"{model_store(rows)}/pooled_{kind}"
+    return _pipeline(rows.sparkSession, f"{model_store(rows, features)}/pooled_{kind}",
+                     lambda: FITTERS[kind](train_rows(rows), features))
 
-    def fit():
-        return fitters[kind](train_rows(rows), FEATURES)
 
-    return _pipeline(spark, path, fit)
+def score_pooled(rows: DataFrame, kind: str, features: Sequence[str] = tuple(FEATURES), proba: str = "proba",
+                 pred: str = "pred") -> DataFrame:
+    """The test rows scored by a pooled model.  If the training rows hold one
+    class, that class is predicted; without training rows, class 0."""
+    classes = [r.exceso for r in train_rows(rows).select("exceso").distinct().collect()]
+    if len(classes) < 2:
+        only = int(classes[0]) if classes else 0
+        return test_rows(rows).select(*KEY, F.lit(float(only)).alias(proba), F.lit(only).alias(pred))
+    return PO.score(pooled_model(rows, kind, features), test_rows(rows), proba=proba, pred=pred)
 
 
 def pooled_logistic(spark: SparkSession, base: str) -> DataFrame:
-    """Class-balanced logistic regression over all units pooled, saved,
-    reloaded and scored on the test rows."""
-    rows = model_rows(spark, base)
-    train = train_rows(rows)
-    model = PO.fit_pooled_logistic(train, FEATURES)
-    path = run_path(spark, "pooled_logistic")
-    model.write().overwrite().save(path)
-    return PO.score(PipelineModel.load(path), test_rows(rows))
+    """Class-balanced logistic regression over all units pooled, scored on
+    the test rows."""
+    return score_pooled(model_rows(spark, base), "logistic")
 
 
 def pooled_forest(spark: SparkSession, base: str) -> DataFrame:
     """Class-balanced random forest of 200 trees over all units, scored on
     the test rows."""
-    rows = model_rows(spark, base)
-    return PO.score(pooled_model(spark, base, "forest", rows), test_rows(rows))
+    return score_pooled(model_rows(spark, base), "forest")
 
 
 def pooled_boosting(spark: SparkSession, base: str) -> DataFrame:
     """Boosted trees (200 rounds, depth 6, rate 0.1, positives weighted)
     over all units, scored on the test rows."""
+    return score_pooled(model_rows(spark, base), "boosting")
+
+
+def pooled_model_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Confusion cells, ratios and AUC of the three pooled models on the test
+    rows, per unit and for all units together (null unit)."""
+    rows = model_rows(spark, base)
+    truth = test_rows(rows).select(*KEY, F.col("exceso").alias("y"))
+    scored = [score_pooled(rows, kind, proba="score").withColumn("model", F.lit(kind)) for kind in FITTERS]
+    long = checkpointed(truth.join(scored[0].unionByName(scored[1]).unionByName(scored[2]), KEY))
+    parts = []
+    for preds in (long, long.withColumn("cod_mpio", F.lit(None).cast("string"))):
+        cells = E.with_metrics(E.confusion(preds, ["cod_mpio", "model"])).alias("c")
+        auc = E.roc_auc(preds, ["cod_mpio", "model"]).alias("a")
+        same = F.col("c.cod_mpio").eqNullSafe(F.col("a.cod_mpio")) & (F.col("c.model") == F.col("a.model"))
+        parts.append(cells.join(auc, same, "left").select("c.*", "a.auc"))
+    n_positive = F.col("tp") + F.col("fn")
+    return parts[0].unionByName(parts[1]).select(
+        "cod_mpio", "model", (n_positive + F.col("fp") + F.col("tn")).alias("n_test"), n_positive.alias("n_positive"),
+        *E.CELLS, "precision", "recall", "f1", "accuracy", "auc")
+
+
+# ---------------------------------------------------------------- alerts
+
+def unit_alert_levels(spark: SparkSession, base: str, risk: float = 0.3, alert: float = 0.6) -> DataFrame:
+    """Each test month's alert level from its unit's boosted trees, with the
+    unit's number of months at that level.
+
+    A companion table holds the count of every unit and level, zeros included.
+    """
+    rows = model_rows(spark, base)
+    p = F.col("proba_boosting")
+    level = F.when(p < risk, "Normal").when(p <= alert, "Riesgo").otherwise("Alerta")
+    scored = PU.score_boosting(test_rows(rows), boosting_models(spark, base, rows), FEATURES)
+    same = Window.partitionBy("cod_mpio", "nivel")
+    levels = scored.select(*KEY, "proba_boosting", level.alias("nivel")).withColumn("n_nivel", F.count(F.lit(1)).over(same))
+    root = run_path(spark, "alert_levels")
+    stored = write_table(levels, f"{root}/months")
+    counts = stored.groupBy("cod_mpio").agg(*[F.count_if(F.col("nivel") == n).alias(n) for n in ("Normal", "Riesgo", "Alerta")])
+    write_table(counts.unpivot("cod_mpio", ["Normal", "Riesgo", "Alerta"], "nivel", "n"), f"{root}/counts")
+    return stored
+
+
+def tune_alert_cutoff(spark: SparkSession, base: str, n_splits: int = 5) -> DataFrame:
+    """Per unit, the logistic cut-off with the best F1 on validation months,
+    and the test precision and recall at it and at 0.5."""
     rows = model_rows(spark, base)
-    return PO.score(pooled_model(spark, base, "boosting", rows), test_rows(rows))
+    cutoffs = PU.tune_cutoff(FT.time_series_folds(train_rows(rows), n_splits), FEATURES)
+    scored = PU.score_logistic(test_rows(rows), logistic_models(spark, base, rows), FEATURES).join(cutoffs, "cod_mpio")
+
+    def cells(above: float | str) -> DataFrame:
+        limit = F.col(above) if isinstance(above, str) else F.lit(above)
+        pred = (F.col("proba_logistic") > limit).cast("int")
+        found = scored.select("cod_mpio", F.col("exceso").alias("y"), pred.alias("pred"))
+        return E.with_metrics(E.confusion(found, ["cod_mpio"]))
+
+    usual = cells(0.5).select("cod_mpio", F.col("precision").alias("precision_default"), F.col("recall").alias("recall_default"))
+    return cutoffs.join(cells("cutoff"), "cod_mpio").join(usual, "cod_mpio").select(
+        "cod_mpio", "cutoff", "f1_valid", "f1_valid_default", "precision", "recall", "precision_default", "recall_default")
 
 
 # ---------------------------------------------------------------- importances, explanations
@@ -216,7 +275,7 @@ def feature_importance(spark: SparkSession, base: str, top_pooled: int = 15, top
         F.lit("boosting").alias("model"), "cod_mpio", "rank", "feature", "importance")
     pooled = []
     for kind in ("forest", "boosting"):
-        ranked = sorted(PO.importances(pooled_model(spark, base, kind, rows), FEATURES),
+        ranked = sorted(PO.importances(pooled_model(rows, kind), FEATURES),
                         key=lambda t: (-t[1], t[0]))[:top_pooled]
         pooled += [(f"pooled_{kind}", None, i + 1, f, v) for i, (f, v) in enumerate(ranked)]
     pooled_df = spark.createDataFrame(pooled, "model string, cod_mpio string, rank int, feature string, "
@@ -308,7 +367,6 @@ def trained_model_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Confusion cells, precision, recall, F1, accuracy and AUC per unit for
     the persistence baseline and the per-unit logistic and boosting models,
     on the test months of the prediction table."""
-    from surveil.operators import evaluation as E
     preds = score_models(spark, base)
     entries = F.array(
         F.struct(F.lit("baseline").alias("model"), F.col("pred_baseline").cast("double").alias("score"),

@@ -18,7 +18,7 @@ from surveil.operators.quality import duplicate_keys
 from surveil.plans import common
 from surveil.session import run_path
 from surveil.sources.sinks import write_table
-from surveil.sources import tables
+from surveil.sources import panel_store, tables
 from surveil.sources.population import population_from_wide
 
 log = logging.getLogger(__name__)
@@ -302,3 +302,19 @@ def select_focus_units(spark: SparkSession, base: str, k: int = 10, by: str = "i
     top = ranked.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "cod_mpio", "cases", "incidence")
+
+
+def labelled_panel_refresh(spark: SparkSession, base: str, first_year: int = 2020, store: str | None = None) -> DataFrame:
+    """Merge the forms into a stored, labelled panel as they were received:
+    those before ``first_year`` at once, then one batch per calendar year.
+
+    Returns the panel after the last batch.  With a ``store`` that already
+    holds some batches, only the others are merged.
+    """
+    store = store or run_path(spark, "labelled_panel")
+    cases = common.clean_cases(spark, base)
+    year = F.greatest(F.coalesce(F.year("received_at"), F.lit(0)), F.lit(first_year - 1))
+    # one value per calendar year
+    for row in cases.select(year.alias("year")).distinct().orderBy("year").collect():
+        panel_store.merge_forms(spark, store, cases.filter(year == row.year), f"received-{row.year}")
+    return panel_store.current_panel(spark, store)

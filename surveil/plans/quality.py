@@ -69,6 +69,16 @@ def climate_join_coverage(spark: SparkSession, base: str, aliases: dict[str, str
                       F.coalesce(F.col("matched_any"), F.lit(False)).alias("matched_any"))
 
 
+def population_join_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per unit: panel rows, rows that received a population, and whether the
+    population table knows the unit at all."""
+    from surveil.plans.panels import attach_population_incidence
+    cov = Q.join_coverage(attach_population_incidence(spark, base), "cod_mpio", "poblacion")
+    known = common.population(spark, base).select("cod_mpio").distinct().withColumn("known", F.lit(True))
+    return cov.join(known, "cod_mpio", "left").select(
+        "cod_mpio", "n_rows", "n_matched", F.coalesce("known", F.lit(False)).alias("matched_any"))
+
+
 def reconcile_case_counts(spark: SparkSession, base: str, units: Sequence[str] | None = None,
                           years: Sequence[int] | None = None) -> DataFrame:
     """Rows left after each cleaning step, and the panel total.

@@ -85,7 +85,12 @@ def merge_batch(spark: SparkSession, store: str, counts: DataFrame, batch_id: st
         *[(F.coalesce(F.col(f"s.{m}"), F.lit(0)) + F.coalesce(F.col(f"n.{m}"), F.lit(0))).cast("long").alias(m)
           for m in MEASURES])
     merged.write.mode("overwrite").parquet(_version_path(store, nxt))
-    entry = spark.createDataFrame([(batch_id, nxt)], "batch_id string, version long").withColumn(
+    commit(spark, store, batch_id, nxt)
+    return True
+
+
+def commit(spark: SparkSession, store: str, batch_id: str, version: int) -> None:
+    """Record a merged batch, which makes its version the current one."""
+    entry = spark.createDataFrame([(batch_id, version)], "batch_id string, version long").withColumn(
         "merged_at", F.current_timestamp())
     entry.write.mode("append").parquet(_ledger_path(store))
-    return True

@@ -8,8 +8,13 @@ left to Catalyst, so readers never select or collect eagerly.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from surveil.operators.cases import stack_yearly_files
 
 NOTICES = "notices"
 POPULATION_SERIES = "population_series"
@@ -54,25 +59,50 @@ def read_zone_pixels(spark: SparkSession, base: str) -> DataFrame:
 
 def read_yearly_files(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> list[DataFrame]:
     """One frame per yearly case file, each tagged with its file name in
-    ``source_file`` and the row position inside it in ``src_row``.
+    ``source_file`` and the row position inside it in ``src_row``, unless the
+    file brings its own positions.
 
     Files are read separately because their columns drift from year to
-    year; stack them with ``stack_yearly_files``.  The row position comes
-    from the file's own order (the position of each row within its input
-    split, offset by the split start), so it is stable for a given file.
+    year; stack them with ``stack_yearly_files``.
     """
-    from pyspark.sql import functions as F
     frames = []
     for p in paths:
         df = spark.read.format(fmt).load(p)
-        name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-        frames.append(df.withColumns({
-            "source_file": name,
-            "src_row": F.col("_metadata.row_index") if fmt == "parquet" else F.monotonically_increasing_id(),
-        }))
+        if "src_row" not in df.columns:
+            df = df.withColumn("src_row", F.col("_metadata.row_index") if fmt == "parquet"
+                               else F.monotonically_increasing_id())
+        frames.append(df.withColumn("source_file", F.lit(file_name(p))))
     return frames
 
 
+def file_name(path: str) -> str:
+    """The name of a landed file, also where it is the partition folder
+    ``source_file=<name>`` of a table."""
+    return path.rstrip("/").rsplit("/", 1)[-1].removeprefix("source_file=")
+
+
+def load_case_years(spark: SparkSession, paths: Sequence[str], cohort: int | None = None,
+                    years: Sequence[int] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """Stack the yearly case files of a cohort and of some years (default:
+    all), with only the chosen columns.
+
+    Files are named ``..._<year>_<cohort>.<ext>``; the others are never opened.
+    A column under an older name is found, and one that a file lacks is null.
+    A year without a file is skipped.
+    """
+    chosen = []
+    for p in paths:
+        found = re.search(r"(\d{4})_(\d{3})", file_name(p))
+        if found and (years is None or int(found[1]) in years) and (cohort is None or int(found[2]) == cohort):
+            chosen.append(p)
+    if not chosen:
+        raise ValueError(f"no case file of cohort {cohort} and years {years}")
+    stacked = stack_yearly_files(read_yearly_files(spark, chosen))
+    if columns is None:
+        return stacked
+    return stacked.select(*[F.col(c) if c in stacked.columns else F.lit(None).cast("string").alias(c) for c in columns])
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: str, optional: bool = False) -> DataFrame | None:
     """A headed CSV file with a declared schema; an absent optional source
     gives None instead of an error."""

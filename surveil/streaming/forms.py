@@ -10,23 +10,19 @@ partition instead of adding to it, so every form counts exactly once
 whatever the batch sizes and restarts.
 
 Result tables are "merge on read": the per-batch partials are combined by a
-grouped aggregate when the table is read.  No job keeps per-key state in the
-stream except the outbreak alerts, whose state is one running count per
-unit-month (bounded by units × calendar months, not by the number of forms).
+grouped aggregate when the table is read, so no job keeps state in the stream
+and the order in which files arrive never matters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from surveil.functions.dates import days_between_exact, week_start
-from surveil.operators.cases import CLEAN_COLUMNS, typed_cases
-from surveil.session import ship_package
+from surveil.operators.cases import CLEAN_COLUMNS, clean_case_records, quarantined_forms, typed_cases
 
 # Columns and types of a landed notification form.
 NOTICE_SCHEMA = (
@@ -76,20 +72,8 @@ def ingest_cases(spark: SparkSession, landing: str, cases_path: str, quarantine_
     """Append newly landed forms to the typed case table, and forms without
     any readable date to the quarantine table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_cases(batch).persist()
-        try:
-            write_batch(typed.filter(F.col("case_date").isNotNull()).select(*CLEAN_COLUMNS),
-                        cases_path, batch_id)
-            reason = F.when(F.col("ini_sin").isNull() & F.col("fec_not").isNull(),
-                            F.lit("no onset or notification date")).otherwise(
-                F.lit("unreadable onset and notification date"))
-            quarantined = batch.join(typed.filter(F.col("case_date").isNull()).select("notice_id"),
-                                     "notice_id", "left_semi")
-            write_batch(quarantined.select("notice_id", reason.alias("reason"),
-                                           F.col("ini_sin").alias("ini_raw"), F.col("fec_not").alias("not_raw")),
-                        quarantine_path, batch_id)
-        finally:
-            typed.unpersist()
+        write_batch(clean_case_records(batch).select(*CLEAN_COLUMNS), cases_path, batch_id)
+        write_batch(quarantined_forms(batch), quarantine_path, batch_id)
 
     run_available(read_form_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
 
@@ -162,64 +146,45 @@ def first_received_table(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- outbreak alerts
 
-ALERT_STATE = "count long, alert_at timestamp_ntz"
-ALERT_OUTPUT = ("cod_mpio string, ano int, mes int, umbral_exceso double, running_count long, "
-                "alert_at timestamp_ntz")
 ALERT_KEY = ["cod_mpio", "ano", "mes"]
 
 
-def _advance_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance one unit-month's running count by this batch's forms, in
-    (received_at, notice_id) order, and note the time of the form that first
-    took the count above the threshold."""
-    frames = [b[["received_at", "notice_id", "umbral_exceso"]] for b in batches]
-    rows = pd.concat(frames, ignore_index=True).sort_values(["received_at", "notice_id"], kind="stable")
-    count, alert_at = (state.get if state.exists else (0, None))
-    threshold = float(rows["umbral_exceso"].iloc[0])
-    running = count + pd.RangeIndex(1, len(rows) + 1).to_numpy()
-    if alert_at is None or pd.isna(alert_at):
-        above = running > threshold
-        alert_at = rows["received_at"].to_numpy()[above.argmax()] if above.any() else None
-        alert_at = pd.Timestamp(alert_at).to_pydatetime() if alert_at is not None else None
-    count = int(running[-1])
-    state.update((count, alert_at))
-    yield pd.DataFrame({"cod_mpio": [key[0]], "ano": [int(key[1])], "mes": [int(key[2])],
-                        "umbral_exceso": [threshold], "running_count": [count],
-                        "alert_at": pd.Series([alert_at], dtype="datetime64[us]")})
-
-
-def outbreak_alerts(spark: SparkSession, landing: str, thresholds: DataFrame, path: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> None:
-    """Raise an alert when a unit-month's arriving cases exceed its seasonal
-    threshold.
-
-    ``thresholds`` holds (cod_mpio, ano, mes, umbral_exceso); it should be a
-    stored table, as it is joined to every micro-batch.  Forms with a
-    readable date and a case id count into their unit of notification and
-    case month.  Each batch writes the updated running count of every
-    unit-month it touched, with the alert time once one is known.
+def outbreak_arrivals(spark: SparkSession, landing: str, path: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None) -> None:
+    """Count arriving cases per unit, case month and moment of arrival.
+
+    Forms with a readable date and a case id count into their unit of
+    notification and case month.  ``alert_table`` reads the alerts off these
+    counts after any batch, in whichever order the files came.
     """
-    ship_package(spark)
-    forms = read_form_stream(spark, landing, max_files_per_trigger)
-    counted = (typed_cases(forms)
-               .filter(F.col("case_date").isNotNull() & F.col("consecutive").isNotNull())
-               .select(F.col("unit_code").alias("cod_mpio"), F.col("case_year").alias("ano"),
-                       F.col("case_month").alias("mes"), "received_at", "notice_id"))
-    limits = thresholds.filter(F.col("umbral_exceso").isNotNull()).select(*ALERT_KEY, "umbral_exceso")
-    joined = counted.join(limits, ALERT_KEY)
-    updates = joined.groupBy(*ALERT_KEY).applyInPandasWithState(
-        _advance_counts, ALERT_OUTPUT, ALERT_STATE, "update", GroupStateTimeout.NoTimeout)
-    query = (updates.writeStream.foreachBatch(lambda df, bid: write_batch(df, path, bid))
-             .option("checkpointLocation", checkpoint).outputMode("update")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counted = typed_cases(batch).filter(F.col("case_date").isNotNull() & F.col("consecutive").isNotNull())
+        write_batch(counted.groupBy(F.col("unit_code").alias("cod_mpio"), F.col("case_year").alias("ano"),
+                                    F.col("case_month").alias("mes"), "received_at").agg(F.count(F.lit(1)).alias("n")),
+                    path, batch_id)
+
+    run_available(read_form_stream(spark, landing, max_files_per_trigger), handle, checkpoint)
 
 
-def alert_table(spark: SparkSession, path: str) -> DataFrame:
-    """Unit-months that raised an alert, with the alert time and the count
-    so far (the month's total once all its forms have arrived)."""
-    updates = spark.read.parquet(path)
-    return (updates.groupBy(*ALERT_KEY)
-            .agg(F.first("umbral_exceso").alias("umbral_exceso"), F.min("alert_at").alias("alert_at"),
-                 F.max("running_count").cast("long").alias("final_count"))
-            .filter(F.col("alert_at").isNotNull()))
+def alert_table(spark: SparkSession, path: str, thresholds: DataFrame) -> DataFrame:
+    """Unit-months whose arrived cases exceed their threshold, with the moment
+    of the case that first did so and the count so far.
+
+    ``thresholds`` holds (cod_mpio, ano, mes, umbral_exceso).  Running counts
+    by hour find the hour in which the threshold was passed, and only that
+    hour's arrivals are then put in order, so a busy unit-month is never
+    brought together as a whole.
+    """
+    arrivals = spark.read.parquet(path).withColumn("hour", F.date_trunc("hour", "received_at").cast("timestamp_ntz"))
+    month = Window.partitionBy(*ALERT_KEY)
+    limits = thresholds.filter(F.col("umbral_exceso").isNotNull()).select(*ALERT_KEY, "umbral_exceso")
+    hours = arrivals.groupBy(*ALERT_KEY, "hour").agg(F.sum("n").alias("n")).join(limits, ALERT_KEY).withColumns({
+        "upto": F.sum("n").over(month.orderBy("hour")), "final_count": F.sum("n").over(month)})
+    passed = hours.withColumn("before", F.col("upto") - F.col("n")).filter(
+        (F.col("upto") > F.col("umbral_exceso")) & (F.col("before") <= F.col("umbral_exceso"))).drop("n", "upto")
+    moments = arrivals.groupBy(*ALERT_KEY, "hour", "received_at").agg(F.sum("n").alias("n")).join(
+        passed, [*ALERT_KEY, "hour"])
+    running = F.col("before") + F.sum("n").over(month.orderBy("received_at"))
+    return moments.withColumn("running", running).filter(F.col("running") > F.col("umbral_exceso")).groupBy(
+        *ALERT_KEY, "umbral_exceso", "final_count").agg(F.min("received_at").alias("alert_at")).select(
+        *ALERT_KEY, "umbral_exceso", "alert_at", "final_count")

@@ -51,7 +51,7 @@ def test_alerts_first_received_and_weekly_counts(spark):
     limits = spark.createDataFrame([("05001", 2020, 3, 2.5)], "cod_mpio string, ano int, mes int, umbral_exceso double")
 
     def run_all():
-        forms.outbreak_alerts(spark, landing, limits, os.path.join(root, "alerts"), os.path.join(root, "ck_a"))
+        forms.outbreak_arrivals(spark, landing, os.path.join(root, "alerts"), os.path.join(root, "ck_a"))
         forms.first_received(spark, landing, os.path.join(root, "first"), os.path.join(root, "ck_f"))
         forms.weekly_counts(spark, landing, os.path.join(root, "weekly"), os.path.join(root, "late"),
                             os.path.join(root, "ck_w"))
@@ -62,7 +62,7 @@ def test_alerts_first_received_and_weekly_counts(spark):
     run_all()
     run_all()  # nothing new: the results must not change
 
-    alerts = forms.alert_table(spark, os.path.join(root, "alerts")).collect()
+    alerts = forms.alert_table(spark, os.path.join(root, "alerts"), limits).collect()
     assert len(alerts) == 1
     # forms 1, 2 count; form 3 has no id, form 4 no date; 5 (notice 5 before 6 at the same time) is the third
     assert alerts[0].alert_at == T + dt.timedelta(hours=5)
@@ -92,3 +92,15 @@ def test_ingest_keeps_each_form_once(spark):
     quarantine = spark.read.parquet(os.path.join(root, "q"))
     assert sorted(r.notice_id for r in quarantine.collect()) == [3, 6, 9, 12]
     assert cases.filter(F.col("unit_code") != "05001").count() == 0
+
+
+def test_alert_of_a_busy_month_across_restarts_and_out_of_order(spark):
+    root = tempfile.mkdtemp(prefix="busy-")
+    landing = os.path.join(root, "landing")
+    rows = [_form(i, f"id{i}", "05001", "2020-03-02", "2020-03-03", T + dt.timedelta(seconds=7 * i)) for i in range(3000)]
+    limits = spark.createDataFrame([("05001", 2020, 3, 1200.5)], "cod_mpio string, ano int, mes int, umbral_exceso double")
+    for seq, part in enumerate((rows[1::2], rows[::2])):
+        _land(spark, landing, part, seq)
+        forms.outbreak_arrivals(spark, landing, os.path.join(root, "alerts"), os.path.join(root, "ck"))
+    (alert,) = forms.alert_table(spark, os.path.join(root, "alerts"), limits).collect()
+    assert (alert.alert_at, alert.final_count) == (T + dt.timedelta(seconds=7 * 1200), 3000)
