@@ -58,16 +58,6 @@ def band(value: str | Column, edges: list[float], labels: list[str]) -> Column:
     return out
 
 
-def band_ordinal(value: str | Column, edges: list[float]) -> Column:
-    """1-based index of the band holding ``value``, null outside."""
-    v = _col(value)
-    out = None
-    for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]), start=1):
-        cond = (v >= lo) & (v < hi)
-        out = F.when(cond, F.lit(i)) if out is None else out.when(cond, F.lit(i))
-    return out
-
-
 def age_band(age_years: str | Column) -> Column:
     return band(age_years, OUTCOME_BAND_EDGES, OUTCOME_BAND_LABELS)
 
@@ -78,12 +68,6 @@ def rate_per(cases: str | Column, population: str | Column, scale: float = 10000
     return F.when(pop > 0, _col(cases).cast("double") / pop * F.lit(scale))
 
 
-def safe_ratio(num: str | Column, den: str | Column, default: float | None = 0.0) -> Column:
-    """``num / den``; ``default`` when the denominator is 0 or null."""
-    out = F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
-    return out if default is None else F.coalesce(out, F.lit(default))
-
-
 def clip(c: str | Column, lower: float | None = None, upper: float | None = None) -> Column:
     """Bound a value; null stays null (``greatest`` alone would skip it)."""
     v = _col(c)
@@ -99,8 +83,3 @@ def cyclical_encode(month: str | Column, period: int = 12) -> tuple[Column, Colu
     """Sine and cosine of 2π·month/period."""
     ang = _col(month).cast("double") * F.lit(2.0 * math.pi / period)
     return F.sin(ang), F.cos(ang)
-
-
-def rescale_measure(value: str | Column, factor: float, offset: float, digits: int) -> Column:
-    """``value × factor + offset``, rounded half to even."""
-    return F.bround(_col(value) * F.lit(factor) + F.lit(offset), digits)

@@ -10,6 +10,7 @@ holds a whole large group.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from surveil.functions.dates import parse_date_text
 from surveil.functions.measures import age_in_years
 from surveil.functions.text import decode_codes, normalize_text, pad_code, trim_all
 
+log = logging.getLogger(__name__)
+
 REGULAR = 210
 SEVERE = 220
 
@@ -116,11 +119,17 @@ def dedupe_cases(cases: DataFrame, columns: Sequence[str] | None = None,
     payload = list(columns) if columns is not None else [c for c in cases.columns]
     if key not in payload:
         payload = [key] + payload
-    order = [cohort_rank().alias("_rank"), F.col("src_year").alias("_year"),
-             F.col("src_row").alias("_row"), F.col("notice_id").alias("_id")]
-    first = F.min(F.struct(*order, F.struct(*payload).alias("_row_payload")))
-    return (cases.groupBy(key).agg(first.alias("_first"))
-            .select("_first._row_payload.*"))
+    return first_forms(cases, payload, key=key).select("first.*")
+
+
+def first_forms(cases: DataFrame, payload: Sequence[str], kept: Column | None = None, extra: Sequence[Column] = (),
+                key: str = "consecutive") -> DataFrame:
+    """Per case id, its first form among those ``kept`` (default: all) as the
+    struct ``first``, null if there is none, and ``extra`` aggregates."""
+    form = F.struct(cohort_rank().alias("_rank"), F.col("src_year").alias("_year"), F.col("src_row").alias("_row"),
+                    F.col("notice_id").alias("_id"), F.struct(*payload).alias("_payload"))
+    first = F.min(form if kept is None else F.when(kept, form))
+    return cases.groupBy(key).agg(first.alias("_first"), *extra).withColumn("first", F.col("_first._payload")).drop("_first", key)
 
 
 # Case-id column names seen in yearly files, and stray columns some files carry.
@@ -184,8 +193,10 @@ def compare_columns(a: DataFrame, b: DataFrame) -> tuple[list[str], list[str], l
 
 
 def union_common_columns(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Stack two extracts on the columns present in both, matched by name."""
-    shared, _, _ = compare_columns(a, b)
+    """Stack two extracts on the columns present in both, matched by name, and
+    log the shared columns and those that only one has."""
+    shared, only_a, only_b = compare_columns(a, b)
+    log.info("shared columns: %s; only in the first: %s; only in the second: %s", shared, only_a, only_b)
     return a.select(*shared).unionByName(b.select(*shared))
 
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveil.operators.running import running_totals
+
 CELLS = ["tp", "fp", "tn", "fn"]
 
 
@@ -112,14 +114,14 @@ def roc_curve(preds: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     Collinear points are kept.  Rates are null when a class is absent."""
     g = list(group)
     counts = score_counts(preds, g)
-    part = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(1))
-    run = part.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {"P": F.sum("pos").over(part), "N": F.sum("neg").over(part)}
-    cum = counts.withColumns({"cp": F.sum("pos").over(run), "cn": F.sum("neg").over(run), **totals})
+    # rows with a score of at least t: all rows, less those up to t, plus those at t
+    cum = running_totals(counts, "score", ["pos", "neg"], g)
+    cn = F.col("all_neg") - F.col("upto_neg") + F.col("neg")
+    cp = F.col("all_pos") - F.col("upto_pos") + F.col("pos")
     pts = cum.select(*g, F.col("score").alias("threshold"),
-                     F.try_divide(F.col("cn").cast("double"), F.col("N")).alias("fpr"),
-                     F.try_divide(F.col("cp").cast("double"), F.col("P")).alias("tpr"),
-                     "P", "N")
+                     F.try_divide(cn.cast("double"), F.col("all_neg")).alias("fpr"),
+                     F.try_divide(cp.cast("double"), F.col("all_pos")).alias("tpr"),
+                     F.col("all_pos").alias("P"), F.col("all_neg").alias("N"))
     origin = (pts.groupBy(*g).agg(F.max("P").alias("P"), F.max("N").alias("N"))
               .select(*g, F.lit(None).cast("double").alias("threshold"),
                       F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"),

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, TimestampNTZType, TimestampType
 
+from surveil.operators.running import running_totals
+
 
 def _is_missing(df: DataFrame, c: str) -> Column:
     dt = df.schema[c].dataType
@@ -80,6 +82,33 @@ def join_coverage(df: DataFrame, key: str, probe: str) -> DataFrame:
                                F.count(probe).alias("n_matched"))
 
 
+def quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact, linearly interpolated quartiles of numeric columns, one row per
+    column with a value.
+
+    Values are counted per column, and running totals of the counts tell which
+    values stand at the quartiles' positions.  No task holds all the values of
+    a column, however many there are.
+    """
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("s")).select("s.*").filter(F.col("value").isNotNull())
+    counts = running_totals(values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")), "value", ["n"], ["column"])
+
+    def value_at(position: Column) -> Column:
+        holds = (position < F.col("upto_n")) & (position >= F.col("upto_n") - F.col("n"))
+        return F.max(F.when(holds, F.col("value")))
+
+    found, out = [], []
+    for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+        place = (F.col("all_n") - 1) * share
+        found += [value_at(F.floor(place)).alias(f"{name}_low"), value_at(F.ceil(place)).alias(f"{name}_high"),
+                  F.max(place - F.floor(place)).alias(f"{name}_part")]
+        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+        out.append((low + (high - low) * F.col(f"{name}_part")).alias(name))
+    return counts.groupBy("column").agg(*found).select("column", *out)
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Summary of numeric and text/timestamp columns, one row per column.
 
@@ -96,18 +125,18 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         aggs = []
         for i, c in enumerate(numeric):
             aggs += [F.count(c).alias(f"c{i}"), F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"),
-                     F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"),
-                     F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
+                     F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
         one = clean.agg(*aggs)
         rows = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column"), F.col(f"c{i}").cast("long").alias("count"),
                      F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("sd"), F.col(f"lo{i}").alias("min"),
-                     F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"),
-                     F.col(f"q{i}")[2].alias("p75"), F.col(f"hi{i}").alias("max"),
+                     F.col(f"hi{i}").alias("max"),
                      F.lit(None).cast("long").alias("n_distinct"), F.lit(None).cast("string").alias("mode"),
                      F.lit(None).cast("long").alias("mode_freq"))
             for i, c in enumerate(numeric)]))
-        parts.append(one.select(rows.alias("r")).select("r.*"))
+        summary = one.select(rows.alias("r")).select("r.*").join(quartiles(clean, numeric), "column", "left")
+        parts.append(summary.select("column", "count", "mean", "sd", "min", "p25", "p50", "p75", "max", "n_distinct",
+                                    "mode", "mode_freq"))
     if text:
         stacked = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in text

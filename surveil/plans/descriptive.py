@@ -127,11 +127,11 @@ def top_regions_per_year(spark: SparkSession, base: str, k: int = 10) -> DataFra
 
 def top_region_year_matrix(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """Region × year counts for the top k regions, zeros included."""
-    cases = _cases(spark, base)
-    top = D.top_k(region_counts(cases), "region", "n", k).select("rank", "region")
-    years = cases.select("ano").filter(F.col("ano").isNotNull()).distinct()
-    grid = _grid(top, years)
-    counts = region_counts(cases, ["ano"])
+    counts = checkpointed(_cases(spark, base).groupBy(F.col(OCCURRENCE_REGION).alias("region"), "ano").agg(
+        F.count(F.lit(1)).alias("n")))
+    totals = counts.filter(F.col("region").isNotNull()).groupBy("region").agg(F.sum("n").alias("n"))
+    years = counts.select("ano").filter(F.col("ano").isNotNull()).distinct()
+    grid = _grid(D.top_k(totals, "region", "n", k).select("rank", "region"), years)
     out = grid.join(counts, ["region", "ano"], "left").fillna(0, subset=["n"])
     return out.select("rank", "region", "ano", F.col("n").cast("long").alias("n"))
 

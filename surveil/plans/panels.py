@@ -14,7 +14,7 @@ from surveil.operators import labels as L
 from surveil.operators.cases import dedupe_cases, typed_cases
 from surveil.operators.panel import most_frequent
 from surveil.operators import panel as P
-from surveil.operators.quality import duplicate_keys
+from surveil.operators.quality import duplicate_keys, join_coverage
 from surveil.plans import common
 from surveil.session import run_path
 from surveil.sources.sinks import write_table
@@ -57,18 +57,32 @@ def panel_with_climate(spark: SparkSession, base: str, panel: DataFrame | None =
     return P.attach_climate(panel, P.unit_region_names(cases, aliases), tables.read_climate(spark, base))
 
 
+def _with_coverage(joined: DataFrame, name: str, key: str, probe: str) -> DataFrame:
+    """Store a joined panel, and beside it how many rows of each ``key`` found
+    a match; log the share of matched rows and the keys without any."""
+    root = run_path(joined.sparkSession, name)
+    stored = write_table(joined, f"{root}/panel")
+    coverage = write_table(join_coverage(stored, key, probe), f"{root}/coverage")
+    share = coverage.agg(F.try_divide(F.sum("n_matched"), F.sum("n_rows"))).first()[0]
+    unmatched = [r[key] for r in coverage.filter("n_matched = 0").select(key).orderBy(key).collect()]
+    log.info("%s: share of rows matched %s, without a match: %s", name, share, unmatched)
+    return stored
+
+
 def attach_climate_to_panel(spark: SparkSession, base: str,
                             aliases: dict[str, str] | None = None) -> DataFrame:
     """Region climate on each unit-month by normalised region name."""
     out = panel_with_climate(spark, base, aliases=aliases)
-    return out.select("cod_mpio", "ano", "mes", "dpto_clima", *P.CLIMATE_MEASURES)
+    return _with_coverage(out.select("cod_mpio", "ano", "mes", "dpto_clima", *P.CLIMATE_MEASURES),
+                          "panel_climate", "dpto_clima", "temperatura_c")
 
 
 def attach_population_incidence(spark: SparkSession, base: str) -> DataFrame:
     """Unit-year population and incidence per 100,000 on the monthly panel."""
     panel = common.case_panel(spark, base)
     out = P.attach_population(panel, common.population(spark, base))
-    return out.select("cod_mpio", "ano", "mes", "casos_total", "poblacion", "incidencia_x100k")
+    return _with_coverage(out.select("cod_mpio", "ano", "mes", "casos_total", "poblacion", "incidencia_x100k"),
+                          "panel_population", "cod_mpio", "poblacion")
 
 
 def _full_panel(spark: SparkSession, base: str, panel: DataFrame,

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surveil.operators import quality as Q
-from surveil.operators.cases import CLEAN_COLUMNS, dedupe_cases, typed_cases
+from surveil.operators.cases import CLEAN_COLUMNS, first_forms, typed_cases
 from surveil.operators.panel import STUDY_YEARS, dense_panel, monthly_case_counts
 from surveil.plans import common
+from surveil.session import checkpointed
 from surveil.sources import tables
 
 CODED_FIELDS = ["cod_eve", "uni_med", "sexo", "area", "tip_cas", "pac_hos", "con_fin", "tip_ss", "per_etn",
@@ -83,34 +84,22 @@ def reconcile_case_counts(spark: SparkSession, base: str, units: Sequence[str] |
                           years: Sequence[int] | None = None) -> DataFrame:
     """Rows left after each cleaning step, and the panel total.
 
-    The step counts for read, unit filter, dated and year filter come from one
-    pass of conditional counts; deduplication and the panel total are the
-    two further aggregates.
+    The forms are read once: each case id gets its number of forms at every
+    step and its first form, and the panel is built from those.
     """
     yrs = list(years) if years is not None else STUDY_YEARS
-    t = typed_cases(tables.read_notices(spark, base))
-    in_units = F.lit(True) if units is None else F.col("unit_code").isin(list(units))
+    in_units = F.lit(True) if units is None else F.coalesce(F.col("unit_code").isin(list(units)), F.lit(False))
     dated = in_units & F.col("case_date").isNotNull()
-    in_years = dated & F.col("case_year").isin(yrs)
-    first = t.agg(F.count(F.lit(1)).alias("read"), F.count_if(in_units).alias("unit_filter"),
-                  F.count_if(dated).alias("dated"), F.count_if(in_years).alias("year_filter"))
-    kept = t.filter(in_years)
-    deduped = dedupe_cases(kept, ["consecutive", "cod_eve", "unit_code", "case_year", "case_month",
-                                  "pac_hos", "con_fin"])
-    n_dedup = deduped.agg(F.count(F.lit(1)).alias("deduplicated"))
-    panel = dense_panel(monthly_case_counts(deduped), yrs, units)
-    total = panel.agg(F.coalesce(F.sum("casos_total"), F.lit(0)).alias("panel_total"))
-    steps = ["read", "unit_filter", "dated", "year_filter"]
-    parts = [first.select(F.lit(i + 1).alias("step_no"), F.lit(s).alias("step"), F.col(s).cast("long").alias("rows"))
-             for i, s in enumerate(steps)]
-    parts.append(n_dedup.select(F.lit(5).alias("step_no"), F.lit("deduplicated").alias("step"),
-                                F.col("deduplicated").cast("long").alias("rows")))
-    parts.append(total.select(F.lit(6).alias("step_no"), F.lit("panel_total").alias("step"),
-                              F.col("panel_total").cast("long").alias("rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    from pyspark.sql import Window
-    w = Window.orderBy("step_no")
-    return out.select("step_no", "step", "rows",
-                      F.coalesce(F.lag("rows").over(w) - F.col("rows"), F.lit(0)).cast("long").alias("lost"))
+    in_years = dated & F.coalesce(F.col("case_year").isin(yrs), F.lit(False))
+    steps = {"read": F.lit(True), "unit_filter": in_units, "dated": dated, "year_filter": in_years}
+    per_id = checkpointed(first_forms(typed_cases(tables.read_notices(spark, base)), common.PANEL_CASE_COLUMNS, in_years, [
+        F.count_if(kept).alias(step) for step, kept in steps.items()]))
+    deduped = per_id.filter(F.col("first").isNotNull()).select("first.*")
+    total = dense_panel(monthly_case_counts(deduped), yrs, units).agg(F.coalesce(F.sum("casos_total"), F.lit(0)))
+    sums = per_id.agg(*[F.coalesce(F.sum(s), F.lit(0)).alias(s) for s in steps], F.count("first").alias("deduplicated"))
+    names = [*steps, "deduplicated", "panel_total"]
+    rows = sums.withColumn("panel_total", total.scalar()).select(F.posexplode(F.array(*[
+        F.struct(F.lit(n).alias("step"), F.col(n).cast("long").alias("rows")) for n in names])).alias("i", "s"))
+    rows = rows.select((F.col("i") + 1).alias("step_no"), "s.step", "s.rows")
+    before = F.lag("rows").over(Window.orderBy("step_no"))
+    return rows.withColumn("lost", F.coalesce(before - F.col("rows"), F.lit(0)))

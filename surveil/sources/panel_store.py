@@ -28,7 +28,7 @@ COUNTS_SCHEMA = "cod_mpio string, ano int, mes int, forms long, casos_total long
 PANEL_COLUMNS = [*KEY, "casos_total", "umbral_exceso", "exceso"]
 
 
-def first_forms(cases: DataFrame) -> DataFrame:
+def batch_firsts(cases: DataFrame) -> DataFrame:
     """The first form of each case id, by cohort, file year, row and form id."""
     form = F.struct(cohort_rank().alias("rank"), "src_year", "src_row", "notice_id",
                     F.col("unit_code").alias("cod_mpio"), F.col("case_year").alias("ano"), F.col("case_month").alias("mes"))
@@ -58,7 +58,7 @@ def merge_forms(spark: SparkSession, store: str, cases: DataFrame, batch_id: str
     if batch_id in merged:
         return False
     version = current_version(spark, store)
-    new = write_table(first_forms(cases), f"{store}/firsts/{batch_id}")
+    new = write_table(batch_firsts(cases), f"{store}/firsts/{batch_id}")
     stored = spark.read.parquet(*[f"{store}/firsts/{b}" for b in merged]) if merged else None
     counts = (spark.createDataFrame([], COUNTS_SCHEMA) if version is None
               else spark.read.parquet(f"{store}/counts/{version}"))

@@ -58,8 +58,3 @@ def append_partition(df: DataFrame, path: str, column: str) -> None:
     partition either complete or absent."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
-
-
-def read_partitions(spark, path: str, column: str, values: Sequence) -> DataFrame:
-    """Read the stored partitions of ``column`` listed in ``values``."""
-    return spark.read.parquet(path).filter(F.col(column).isin(list(values)))
