@@ -59,8 +59,9 @@ def days_between(end: str | Column, start: str | Column) -> Column:
     23:00 to 01:00 the next day is 0 days; the reverse is -1.  ``datediff``
     would count midnights instead.
     """
-    secs = F.timestamp_diff("SECOND", _col(start), _col(end))
-    return F.floor(secs / F.lit(86400)).cast("int")
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    day = F.lit(86_400_000_000)
+    return ((micros - F.pmod(micros, day)) / day).cast("int")
 
 
 def days_between_exact(end: str | Column, start: str | Column) -> Column:

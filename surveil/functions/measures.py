@@ -38,7 +38,7 @@ def coerce_numeric(c: str | Column) -> Column:
 def age_in_years(age: str | Column, unit: str | Column) -> Column:
     """Age in years from a value and its unit code; null for unknown units,
     missing, NaN or negative ages."""
-    a = nan_to_null(_col(age).cast("double"))
+    a = coerce_numeric(age)
     u = _col(unit)
     out = None
     for code, div in AGE_UNIT_DIVISORS.items():

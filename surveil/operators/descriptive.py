@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surveil.functions.measures import clip, coerce_numeric
+
 
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -70,13 +72,7 @@ def histogram(df: DataFrame, column: str | Column, bins: int = 50,
     have no edges and count 0.  One row per bin 1..bins with
     edges, count and density = count / (N × width).
     """
-    v = _c(column).cast("double")
-    if lower is not None:
-        v = F.greatest(v, F.lit(float(lower)))
-    if upper is not None:
-        v = F.least(v, F.lit(float(upper)))
-    vals = df.select(F.when(_c(column).isNotNull() & ~F.isnan(_c(column).cast("double")), v).alias("x")
-                     ).filter(F.col("x").isNotNull())
+    vals = df.select(clip(coerce_numeric(column), lower, upper).alias("x")).filter(F.col("x").isNotNull())
     # one pass for the three numbers the bin edges need
     stats = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi, n = F.lit(stats["lo"]).cast("double"), F.lit(stats["hi"]).cast("double"), stats["n"]

@@ -327,10 +327,9 @@ def climate_case_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 def national_climate_case_series(spark: SparkSession, base: str) -> DataFrame:
     """National monthly climate means beside monthly regular and severe counts."""
-    from surveil.operators.panel import CLIMATE_MEASURES
+    from surveil.operators.panel import CLIMATE_MEASURES, covariate_means
     from surveil.sources import tables
-    climate = tables.read_climate(spark, base).dropDuplicates()
-    means = climate.groupBy("ano", "mes").agg(*[F.avg(m).alias(m) for m in CLIMATE_MEASURES])
+    means = covariate_means(tables.read_climate(spark, base))
     cases = _cases(spark, base).groupBy("ano", F.month("notified_at").alias("mes")).agg(
         F.count_if(F.col("cod_eve") == REGULAR).alias("regular"),
         F.count_if(F.col("cod_eve") == SEVERE).alias("severe"))

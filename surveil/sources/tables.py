@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +107,9 @@ def load_case_years(spark: SparkSession, paths: Sequence[str], cohort: int | Non
 def read_csv_table(spark: SparkSession, path: str, schema: str, optional: bool = False) -> DataFrame | None:
     """A headed CSV file with a declared schema; an absent optional source
     gives None instead of an error."""
-    import os
-    if optional and "://" not in path and not os.path.exists(path):
-        return None
-    return spark.read.schema(schema).option("header", True).csv(path)
+    try:
+        return spark.read.schema(schema).option("header", True).csv(path)
+    except AnalysisException as missing:
+        if optional and missing.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

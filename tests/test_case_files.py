@@ -1,12 +1,16 @@
 """Yearly files with drifting columns, code labels, column comparison and
 whole-number histograms, on small rows made up for the tests."""
 
+import datetime as dt
+
 import pytest
+from pyspark.errors import AnalysisException
 
+from surveil.functions.dates import days_between
 from surveil.operators.cases import column_report, label_codes
 from surveil.operators.descriptive import box_stats, integer_histogram
 from surveil.session import run_path
-from surveil.sources.tables import load_case_years
+from surveil.sources.tables import load_case_years, read_csv_table
 
 
 def test_chosen_years_cohort_and_columns(spark):
@@ -53,3 +57,19 @@ def test_whole_number_histogram(spark):
 def test_box_statistics_count_repeated_values(spark):
     rows = spark.createDataFrame([("a", float(v)) for v in (1, 1, 1, 2, 2, 3, 50, 50)] + [("a", float("nan"))], "k string, x double")
     assert tuple(box_stats(rows, "x", ["k"]).first()) == ("a", 1.0, 2.0, 14.75, 1.0, 3.0, 2)
+
+
+def test_optional_csv_table(spark):
+    path = run_path(spark, "csv")
+    assert read_csv_table(spark, path, "a int, b string", optional=True) is None
+    spark.createDataFrame([(1, "x")], "a int, b string").write.option("header", True).csv(path)
+    assert [tuple(r) for r in read_csv_table(spark, path, "a int, b string").collect()] == [(1, "x")]
+    with pytest.raises(AnalysisException):
+        read_csv_table(spark, f"{path}-absent", "a int")
+
+
+def test_whole_days_round_down_to_the_microsecond(spark):
+    start = dt.datetime(2020, 1, 2)
+    rows = [(start, start + dt.timedelta(days=d, microseconds=us)) for d, us in ((0, -1), (1, -1), (1, 0), (-1, 0), (-1, -1))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    assert [r[0] for r in df.select(days_between("b", "a")).collect()] == [-1, 0, 1, -1, -2]

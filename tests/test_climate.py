@@ -10,6 +10,11 @@ from surveil.plans import climate, sqlparts
 KEY = ["departamento", "ano", "mes"]
 
 
+def assert_same_climate(got, expected):
+    assert_same(got, expected, KEY, abs_tol=0.0101)
+    assert_same(got, expected, KEY, [*KEY, "ndvi"], abs_tol=0.000101)  # kept to four decimals, not two
+
+
 def test_composite_matches_duckdb_sql(spark, base, duck):
     got = climate.pixel_monthly_composite(spark, base)
     assert_same(got, duck(sqlparts.PIXEL_MONTHLY_COMPOSITE, base), ["band", "pixel_id", "year", "month"])
@@ -17,12 +22,12 @@ def test_composite_matches_duckdb_sql(spark, base, duck):
 
 def test_zonal_means_match_duckdb_sql(spark, base, duck):
     got = climate.zonal_climate_means(spark, base)
-    assert_same(got, duck(sqlparts.ZONAL_CLIMATE_MEANS, base), KEY, abs_tol=0.0101)
+    assert_same_climate(got, duck(sqlparts.ZONAL_CLIMATE_MEANS, base))
 
 
 def test_zonal_means_odd_rows(spark, odd, duck):
     got = climate.zonal_climate_means(spark, odd)
-    assert_same(got, duck(sqlparts.ZONAL_CLIMATE_MEANS, odd), KEY, abs_tol=0.0101)
+    assert_same_climate(got, duck(sqlparts.ZONAL_CLIMATE_MEANS, odd))
 
 
 def test_incremental_store_resumes(spark, base, duck):
@@ -35,4 +40,4 @@ def test_incremental_store_resumes(spark, base, duck):
         spark.read.parquet(os.path.join(base, "zone_pixels.parquet")), list(range(2007, 2025)), store)
     assert 2009 not in computed and 2012 not in computed and len(computed) == 16
     merged = climate.merged_store(spark, store, list(range(2007, 2025)))
-    assert_same(merged, duck(sqlparts.ZONAL_CLIMATE_MEANS, base), KEY, abs_tol=0.0101)
+    assert_same_climate(merged, duck(sqlparts.ZONAL_CLIMATE_MEANS, base))
