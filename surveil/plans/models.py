@@ -5,8 +5,8 @@ sensitivity sweep.
 Every job starts from the labelled focus panel's feature matrix, written to
 the shared checkpoint folder once per job so the fits never recompute the
 panel.  Fitted per-unit models (logistic, tuned boosting and its settings)
-are stored as tables under the shared folder, one store per input folder,
-and reloaded by later jobs instead of being refitted: tuning is the most
+are stored as tables under the shared folder, one store per set of training
+rows, and reloaded by later jobs instead of being refitted: tuning is the most
 expensive step, and predictions, importances, explanations and the sweep
 all use the same models.
 """
