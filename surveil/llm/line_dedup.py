@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from surveil.llm.staging import staged, texts
 
 _BLANK = " \t\x0b\x0c\r"
+#: Hashes in the sketch of a text, how many of them look for near copies, and
+#: the share of word triples that makes two texts near copies.
+SKETCH, PROBES, NEAR = 64, 8, 0.6
 
 
 def url_host(url: Column) -> Column:
@@ -23,18 +26,60 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_BLANK)))
 
 
+def _least_hashes(words: Column) -> Column:
+    """The least hashes of a text's word triples, in order."""
+    triples = F.transform(words, lambda x, i: F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)))
+    return F.slice(F.sort_array(F.array_distinct(triples)), 1, SKETCH)
+
+
+def _common_share(a: Column, b: Column) -> Column:
+    """Estimated Jaccard similarity of the texts of two sketches."""
+    least = F.slice(F.array_sort(F.array_union(a, b)), 1, F.greatest(F.size(a), F.size(b)))
+    return F.size(F.array_intersect(F.array_intersect(least, a), b)) / F.size(least)
+
+
+def different_pages(docs: DataFrame, site: Column, text_col: str = "text") -> DataFrame:
+    """``(site, page, lines)``: the keys of the lines of each site's pages, with
+    one page for each text and for each group of near copies.
+
+    A page is left out if it shares more than ``NEAR`` of its word triples with
+    the first page of its site that has one of its ``PROBES`` least hashes.
+    The first page of a group therefore always counts.
+    """
+    lines = F.array_distinct(F.transform(F.split(text_col, "\n"), lambda x: F.when(F.btrim(x, F.lit(_BLANK)) != "", _line_key(x))))
+    pages = texts(docs, text_col).select(site.alias("site"), F.xxhash64(text_col).alias("page"), F.array_compact(F.coalesce(lines, F.array())).alias("lines"),
+                                         F.split(F.coalesce(text_col, F.lit("")), r"\s+").alias("words"))
+    pages = pages.select("site", "page", "lines", _least_hashes(F.col("words")).alias("least"))
+    # The upper half of a hash keeps its order and is enough to compare two texts.
+    halves = F.transform("least", lambda x: F.shiftright(x, 32).cast("int"))
+    pages = pages.select("site", "page", "lines", F.slice("least", 1, PROBES).alias("probes"), halves.alias("sketch"))
+    pages = staged(pages.groupBy("site", "page").agg(*(F.any_value(c).alias(c) for c in ("lines", "probes", "sketch"))), "site_texts")
+
+    probes = pages.select("site", "page", F.explode("probes").alias("probe"))
+    first = probes.groupBy("site", "probe").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = first.select(F.col("site").alias("of"), F.col("probe").alias("at"), "first")
+    met = probes.join(first, F.col("site").eqNullSafe(F.col("of")) & (F.col("probe") == F.col("at"))).where("page > first")
+    met = met.select("of", F.col("page").alias("copy"), "first").distinct()
+    for page, sketch in (("first", "a"), ("copy", "b")):
+        own = pages.select("site", "page", F.col("sketch").alias(sketch))
+        met = met.join(own, F.col("of").eqNullSafe(F.col("site")) & (F.col(page) == F.col("page"))).drop("site", "page")
+    copies = met.where(_common_share(F.col("a"), F.col("b")) > NEAR).select("of", "copy").distinct()
+    return pages.join(copies, F.col("site").eqNullSafe(F.col("of")) & (F.col("page") == F.col("copy")), "left_anti").select("site", "page", "lines")
+
+
 def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.1,
                       least_pages: int = 5) -> DataFrame:
     """``(site, lines)``: per site, the keys of lines that more than ``ratio``
-    of its pages carry, and ``least_pages`` at least.
+    of its different pages carry, and ``least_pages`` at least.
 
-    A page counts once for a line, however often it repeats it.  A site has at
-    most (lines a page) / ``ratio`` such lines, so its array stays short.
+    A page counts once for a line, however often it repeats it, and copies and
+    near copies count as one page: a text is not furniture for being copied.
+    A site has at most (lines a page) / ``ratio`` such lines, so its array
+    stays short.
     """
-    lines = F.array_distinct(F.transform(F.split(text_col, "\n"), lambda x: F.when(F.btrim(x, F.lit(_BLANK)) != "", _line_key(x))))
-    pages = texts(docs, text_col).select(site.alias("site"), lines.alias("lines"))
+    pages = different_pages(docs, site, text_col)
     # The null key counts the pages themselves, so one pass gives both numbers.
-    seen = pages.select("site", F.explode(F.array_union(F.array_compact(F.coalesce("lines", F.array())), F.array(F.lit(None).cast("long")))).alias("line"))
+    seen = pages.select("site", F.explode(F.array_union("lines", F.array(F.lit(None).cast("long")))).alias("line"))
     counts = staged(seen.groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages")).where(
         (F.col("pages") >= least_pages) | F.col("line").isNull()), "site_lines")
     totals = counts.where("line is null").select(F.col("site").alias("of"), F.col("pages").alias("total"))

@@ -112,6 +112,26 @@ def test_lines_common_on_a_site_are_dropped_there_only(spark):
     assert [r[0] for r in hosts.collect()] == ["a.example", None, None]
 
 
+@pytest.mark.parametrize("edits", [0, 3])
+def test_a_text_copied_all_over_a_site_keeps_its_lines(spark, edits):
+    """Made-up pages: a third are copies of one text, each with its own edits."""
+    rng = random.Random(3)
+
+    def text(n):
+        return [f"w{rng.randrange(5000)}" for _ in range(n)]
+
+    copied, rows = text(120), []
+    for i in range(240):
+        words = list(copied) if i % 3 == 0 else text(120)
+        for _ in range(edits if i % 3 == 0 else 0):
+            words[rng.randrange(120)] = f"edit{rng.randrange(5000)}"
+        lines = [" ".join(words[k: k + 12]) for k in range(0, 120, 12)]
+        rows.append((i, "a", "\n".join([*lines, "notice"] if i % 2 else lines)))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = {r.doc_id: r.text for r in drop_site_boilerplate(docs, F.col("source")).collect()}
+    assert found == {i: t.removesuffix("\nnotice") for i, _, t in rows}
+
+
 def test_bucket_bounds_waste_least():
     rng = np.random.default_rng(0)
     for _ in range(20):
