@@ -38,7 +38,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that a tenth of their source's pages carry."""
+    """Documents without the lines that many different pages of their source carry."""
     return drop_site_boilerplate(read_table(spark, folder, "documents"), F.col("source"))
 
 

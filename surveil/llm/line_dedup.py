@@ -1,6 +1,6 @@
 """Boilerplate lines, found by how common they are on their own site.
 
-A line that a large share of a site's pages carry (a notice, a menu, a
+A line that stands on many different pages of a site (a notice, a menu, a
 licence) is furniture of the site, even if other sites never show it.
 """
 
@@ -67,7 +67,7 @@ def different_pages(docs: DataFrame, site: Column, text_col: str = "text") -> Da
     return pages.join(copies, F.col("site").eqNullSafe(F.col("of")) & (F.col("page") == F.col("copy")), "left_anti").select("site", "page", "lines")
 
 
-def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.1,
+def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.002,
                       least_pages: int = 5) -> DataFrame:
     """``(site, lines)``: per site, the keys of lines that more than ``ratio``
     of its different pages carry, and ``least_pages`` at least.
@@ -87,7 +87,7 @@ def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text", rat
     return common.where(F.col("pages") > ratio * F.col("total")).groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
-def drop_site_boilerplate(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.1,
+def drop_site_boilerplate(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.002,
                           least_pages: int = 5) -> DataFrame:
     """The documents without the boilerplate lines of their site.
 

@@ -132,6 +132,14 @@ def test_a_text_copied_all_over_a_site_keeps_its_lines(spark, edits):
     assert found == {i: t.removesuffix("\nnotice") for i, _, t in rows}
 
 
+def test_a_licence_on_few_pages_of_a_site_is_dropped(spark):
+    rng = random.Random(4)
+    rows = [(i, "a", " ".join(f"w{rng.randrange(5000)}" for _ in range(30)) + "\nlicence" * (i % 50 == 0) + "\nquote" * (i % 100 == 1)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = {r.doc_id: r.text for r in drop_site_boilerplate(docs, F.col("source")).collect()}
+    assert found == {i: t.removesuffix("\nlicence") for i, _, t in rows}
+
+
 def test_bucket_bounds_waste_least():
     rng = np.random.default_rng(0)
     for _ in range(20):
