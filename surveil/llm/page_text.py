@@ -40,9 +40,12 @@ AROUND = ("nav", "header", "footer", "aside", "form", "dialog", ".nav", ".menu",
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base col embed hr img input link meta param source track wbr br".split())
+#: Elements whose text is never read, if they have an end.
+_LEFT_OUT = frozenset("noscript template svg select button iframe object".split())
+_RAW = frozenset("script style title textarea".split())
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|svg|select|textarea|button|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea)(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)(?:>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
@@ -63,7 +66,7 @@ class Block:
 
 @dataclass
 class _Parser:
-    stack: list[tuple[str, tuple[str, ...]]] = field(default_factory=list)
+    stack: list[tuple[str, tuple[str, ...], int]] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     in_link: bool = False
@@ -78,7 +81,7 @@ class _Parser:
         if self.parts:
             raw = "".join(self.parts)
             if text := " ".join(html.unescape(raw).split()):
-                path = tuple(name for _, names in self.stack for name in names)
+                path = tuple(name for _, names, _ in self.stack for name in names)
                 self.blocks.append(Block(text, path, self.linked / len(raw)))
             self.parts, self.linked = [], 0
 
@@ -93,20 +96,22 @@ class _Parser:
         if closing:
             for i in range(len(self.stack) - 1, -1, -1):
                 if self.stack[i][0] == name:
+                    if name in _LEFT_OUT:
+                        del self.blocks[self.stack[i][2]:]
                     del self.stack[i:]
                     break
-        elif name not in _VOID:
+        elif name not in _VOID and not (name in _LEFT_OUT | _RAW and attributes.endswith("/")):
             if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and self.stack and self.stack[-1][0] == name:
                 self.stack.pop()
             named = [w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()) if w]
-            self.stack.append((name, (name, *("." + w for w in named))))
+            self.stack.append((name, (name, *("." + w for w in named)), len(self.blocks)))
 
 
 def page_blocks(page: str) -> list[Block]:
     """The leaf blocks of a page, without scripts, styles and comments.
 
     References are decoded, white space is one space.  Broken markup is read
-    as far as it makes sense.
+    as far as it makes sense: a button or drawing without an end hides nothing.
     """
     parser, at = _Parser(), 0
     for m in _MARKUP.finditer(page):

@@ -95,3 +95,9 @@ def test_article_of_unseen_pages(spark):
 def test_blocks_of_broken_markup():
     blocks = page_blocks("<div class='Ad-Box'>a&nbsp;<b>b<br>c</div>\n<p title='>'>d &lt;e&gt;<style>p{}</style><p>f\n g</i></body>h")
     assert [(b.text, b.path) for b in blocks] == [("a b c", ("div", ".ad", ".box")), ("d <e>", ("p",)), ("f g", ("p",)), ("h", ("p",))]
+
+
+@pytest.mark.parametrize("tag", ["<svg class='icon'/>", "<button>", "<select><option>", "<button-bar></button-bar>", "<iframe src='x' />", "<script src='x' />"])
+def test_elements_without_an_end_hide_no_text(tag):
+    texts = [b.text for b in page_blocks(f"<body><nav>{tag}</nav>{tag}<article><p>one<p>two</article><button>no<p>no</p></button><svg><text>no</text></svg><p>three")]
+    assert texts == ["one", "two", "three"]
