@@ -94,7 +94,7 @@ def _lists(row: np.ndarray, values: np.ndarray, n: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _set_ids(row: np.ndarray, g: np.ndarray, n: int) -> pa.Array:
+def set_ids(row: np.ndarray, g: np.ndarray, n: int) -> pa.Array:
     """A 64-bit hash of each whole set; null for an empty one."""
     count = np.bincount(row, minlength=n)
     some = np.flatnonzero(count)
@@ -125,7 +125,7 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
             n = len(offsets) - 1
             row, g = shingle_sets(data, offsets, words)
             sizes.append(pa.array(np.bincount(row, minlength=n).astype(np.int64)))
-            sets.append(_set_ids(row, g, n))
+            sets.append(set_ids(row, g, n))
             maps.append(_bitmaps(row, g, n))
         return pa.RecordBatch.from_arrays(
             [batch.column("id"), pa.concat_arrays(sizes), pa.concat_arrays(sets), pa.concat_arrays(maps)],
@@ -143,7 +143,7 @@ def _index(docs: DataFrame, text_col: str, words: int, percent: int) -> DataFram
             for _, data, offsets in text_runs(batch.column("text")):
                 n = len(offsets) - 1
                 row, g = shingle_sets(data, offsets, words)
-                sets = _set_ids(row, g, n)
+                sets = set_ids(row, g, n)
                 new = np.zeros(n, dtype=bool)
                 for i, node in enumerate(sets.to_pylist()):
                     if node is not None and node not in listed:
@@ -156,13 +156,13 @@ def _index(docs: DataFrame, text_col: str, words: int, percent: int) -> DataFram
     return docs.select(F.col(text_col).alias("text")).mapInArrow(run, "key long, node long")
 
 
-def _sets(docs: DataFrame, text_col: str, words: int) -> DataFrame:
+def full_sets(docs: DataFrame, text_col: str, words: int) -> DataFrame:
     """All shingles of every document's set."""
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets, shingles = [], []
         for _, data, offsets in text_runs(batch.column("text")):
             row, g = shingle_sets(data, offsets, words)
-            sets.append(_set_ids(row, g, len(offsets) - 1))
+            sets.append(set_ids(row, g, len(offsets) - 1))
             shingles.append(_lists(row, g, len(offsets) - 1))
         return pa.RecordBatch.from_arrays([pa.concat_arrays(sets), pa.concat_arrays(shingles)], ["node", "shingles"])
 
@@ -237,7 +237,7 @@ def _close_pairs(entries: DataFrame, percent: int, nearest: bool) -> DataFrame:
     return rows.repartition("key", "part").sortWithinPartitions("key", "part", "node").mapInArrow(run, "a long, b long, differ long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def linked_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs whose sets have the similarity asked for."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
@@ -294,8 +294,8 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         # Only the sets of these pairs are read in full, each from one of its documents.
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node")
         wanted = staged(wanted.select(F.col("least").alias("wanted_id")).distinct(), "wanted_ids")
-        sets = _sets(docs.join(wanted, docs[id_col].eqNullSafe(wanted["wanted_id"]), "left_semi"), text_col, words)
-        found = _linked(pairs, staged(sets, "close_sets"), percent)
+        sets = full_sets(docs.join(wanted, docs[id_col].eqNullSafe(wanted["wanted_id"]), "left_semi"), text_col, words)
+        found = linked_pairs(pairs, staged(sets, "close_sets"), percent)
         links = found if links is None else reached.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
         reached = components(links)
 

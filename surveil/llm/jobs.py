@@ -6,6 +6,7 @@ id; the rest is marked ``held_out`` and shows how well they do.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +16,13 @@ from surveil.llm.exact_dedup import exact_duplicates
 from surveil.llm.jaccard_join import jaccard_classes
 from surveil.llm.language import identify_language, train_language_model
 from surveil.llm.line_dedup import drop_site_boilerplate
+from surveil.llm.minhash import minhash_classes
 from surveil.llm.packing import pack_batches
 from surveil.llm.page_text import extract_text, train_labeller
 from surveil.llm.pieces import decode_texts, encode_texts
 from surveil.llm.quality import score_quality
+from surveil.llm.resampling import importance_resample
+from surveil.llm.vector_codes import compress_vectors
 from surveil.sources.tables import read_table
 
 
@@ -81,3 +85,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     found = extract_text(pages, train_labeller(pages), keep=["url"])
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def minhash_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles,
+    found by MinHash, and which of each stays."""
+    return minhash_classes(read_table(spark, folder, "documents"), words=4, percent=80)
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as four-byte codes, with their errors and a digest of the
+    codebooks that all codes refer to."""
+    codes, books = compress_vectors(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.select("vec_id", "code", "error", F.col("group_error").alias("label_error"), F.lit(digest).alias("codebooks_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts, with
+    the weight of every document."""
+    return importance_resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -11,6 +11,7 @@ import pytest
 from surveil.llm.components import components
 from surveil.llm.exact_dedup import exact_duplicates, split_buckets
 from surveil.llm.jaccard_join import jaccard_classes, keep_one_of_each
+from surveil.llm.minhash import minhash_classes
 
 SCHEMA = "doc_id long, text string, source string, component_id long, key long"
 
@@ -71,6 +72,23 @@ def test_near_duplicate_classes_equal_brute_force(spark, n, percent):
     assert {tuple(r) for r in found} == brute_force(texts, n, percent)
 
 
+@pytest.mark.parametrize("n", [4, 5])
+def test_minhash_classes_equal_brute_force(spark, n):
+    texts = near_copies()
+    found = minhash_classes(frame(spark, texts), words=n, percent=80).collect()
+    assert len(found) == len(texts)
+    assert {tuple(r)[:3] for r in found} == brute_force(texts, n, 80)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+
+
+def test_minhash_keeps_one_row_of_repeated_and_null_ids(spark):
+    text = "a b c d e f g"
+    found = minhash_classes(frame(spark, [text] * 4 + [None, "", "z", "z"], [3, 3, None, None, 5, 5, None, None])).collect()
+    assert sorted((r.component_id or 0, r.n_shingles, r.kept) for r in found) == [
+        (0, 1, False), (0, 1, True), (3, 3, False), (3, 3, False), (3, 3, False), (3, 3, True), (5, 0, True), (5, 0, True)]
+    assert minhash_classes(frame(spark, [])).count() == 0
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = frame(spark, ["a b c d e f g"] * 3 + [None, "", "z"])
     assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == [0, 3, 4, 5]
