@@ -32,6 +32,8 @@ BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 #: Bits that a bin keeps in the short signature, and bins in one of its longs.
 BITS, PACKED = 4, 16
+#: Longs of the parity bitmap that follows the bins in the short signature.
+PARITIES = 16
 #: Sets of a bucket that one task compares with as many others.
 BUCKET_BLOCK = 2048
 
@@ -80,6 +82,18 @@ def _short(signature: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits << (np.arange(PACKED, dtype=np.uint64) * np.uint64(BITS)), axis=2)
 
 
+def _parities(row: np.ndarray, g: np.ndarray, n: int) -> np.ndarray:
+    """For every set, whether an odd number of its shingles falls on each bit.
+    Two sets show at most as many different bits as they differ in shingles."""
+    out = np.zeros(n * PARITIES, dtype=np.uint64)
+    bit, count = np.unique(row * (64 * PARITIES) + (g % np.uint64(64 * PARITIES)).astype(np.int64), return_counts=True)
+    bit = bit[count % 2 == 1]
+    if len(bit):
+        new = np.flatnonzero(np.concatenate(([True], bit[1:] >> 6 != bit[:-1] >> 6)))
+        out[bit[new] >> 6] = np.bitwise_or.reduceat(np.uint64(1) << (bit & 63).astype(np.uint64), new)
+    return out.reshape(n, PARITIES)
+
+
 def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
     """Size, hash, bucket keys and short signature of every document's set."""
     def rows_of(table: np.ndarray) -> pa.ListArray:
@@ -93,7 +107,8 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
             row, g = shingle_sets(data, offsets, words)
             signature = signatures(row, g, n)
             out.append((pa.array(np.bincount(row, minlength=n).astype(np.int64)), set_ids(row, g, n),
-                        rows_of(band_keys(signature)), rows_of(_short(signature))))
+                        rows_of(band_keys(signature)),
+                        rows_of(np.concatenate((_short(signature), _parities(row, g, n)), axis=1))))
         return pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.concat_arrays, zip(*out, strict=True))],
                                           ["id", "size", "node", "bands", "signature"])
 
@@ -104,8 +119,10 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether the sizes and short signatures of two sets allow a link.
 
-    The bins that differ stay within six standard deviations of what a pair at
-    the limit shows.
+    The parities never rule out a link, and nearly always rule out other pairs
+    of up to some thousand shingles.  For larger sets the bins help: those that
+    differ must stay within six standard deviations of what a pair at the
+    limit shows.
     """
     unlike = (1 - percent / 100) * (1 - 2.0 ** -BITS)
     most = int(BINS * unlike + 6 * (BINS * unlike * (1 - unlike)) ** 0.5)
@@ -115,8 +132,12 @@ def _may_link(a: str, b: str, percent: int) -> Column:
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
         x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
         differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    odd = F.lit(0)
+    for i in range(BINS // PACKED, BINS // PACKED + PARITIES):
+        odd = odd + F.bit_count(F.get(f"{a}.signature", F.lit(i)).bitwiseXOR(F.get(f"{b}.signature", F.lit(i))))
+    both = F.col(f"{a}.size") + F.col(f"{b}.size")
     small, large = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
-    return (small * 100 >= large * percent) & (differ <= most)
+    return (small * 100 >= large * percent) & (odd * (100 + percent) <= both * (100 - percent)) & (differ <= most)
 
 
 def _stars(shared: DataFrame) -> DataFrame:
