@@ -30,8 +30,8 @@ def frequency_table(df: DataFrame, column: str | Column, denominator: str = "non
     counts = df.groupBy(_c(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n"))
     if denominator != "all":
         counts = counts.filter(F.col("value").isNotNull())
-    # the total comes from the counts, so the rows are read once
-    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
+    # The total is a query of its own over the counts, which are computed once.
+    total = counts.agg(F.sum("n")).scalar()
     return counts.withColumn("share", F.col("n") / total).filter(F.col("value").isNotNull())
 
 
@@ -44,11 +44,10 @@ def crosstab_long(df: DataFrame, row: str | Column, col: str | Column) -> DataFr
     """
     pairs = df.select(_c(row).cast("string").alias("row_value"), _c(col).cast("string").alias("col_value"))
     counts = pairs.groupBy("row_value", "col_value").agg(F.count(F.lit(1)).alias("n"))
-    domain = F.collect_set("col_value").over(Window.partitionBy(F.lit(0)))
+    domain = counts.agg(F.collect_set("col_value")).scalar()
     cells = F.collect_list(F.when(F.col("col_value").isNotNull(), F.struct("col_value", "n")))
-    rows = counts.withColumn("domain", domain).filter(F.col("row_value").isNotNull()).groupBy("row_value").agg(
-        F.any_value("domain").alias("domain"), F.map_from_entries(cells).alias("cells"))
-    long = rows.select("row_value", F.explode("domain").alias("col_value"), "cells")
+    rows = counts.filter(F.col("row_value").isNotNull()).groupBy("row_value").agg(F.map_from_entries(cells).alias("cells"))
+    long = rows.select("row_value", F.explode(domain).alias("col_value"), "cells")
     return long.select("row_value", "col_value", F.coalesce(F.col("cells")[F.col("col_value")], F.lit(0)).cast("long").alias("n"))
 
 

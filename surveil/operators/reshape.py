@@ -72,13 +72,18 @@ def standard_name(name: str) -> str:
     return re.sub(r"[ .]", "_", name.strip().lower())
 
 
-def standardize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column to its standard name; two columns that would get
-    the same name raise instead of silently merging."""
-    new = [standard_name(c) for c in df.columns]
+def standard_names(names: Sequence[str]) -> list[str]:
+    """The standard name of every column; two columns that would get the same
+    name raise instead of silently merging."""
     seen: dict[str, str] = {}
-    for old, n in zip(df.columns, new):
-        if n in seen:
-            raise ValueError(f"columns {seen[n]!r} and {old!r} both become {n!r}")
-        seen[n] = old
-    return df.select(*[F.col(f"`{o}`").alias(n) for o, n in zip(df.columns, new)])
+    for old in names:
+        new = standard_name(old)
+        if new in seen:
+            raise ValueError(f"columns {seen[new]!r} and {old!r} both become {new!r}")
+        seen[new] = old
+    return list(seen)
+
+
+def standardize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its standard name."""
+    return df.select(*[F.col(f"`{o}`").alias(n) for o, n in zip(df.columns, standard_names(df.columns), strict=True)])

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +28,7 @@ from surveil.models import pooled as PO
 from surveil.operators import evaluation as E
 from surveil.operators import features as FT
 from surveil.operators.labels import label_rules
+from surveil.operators.reshape import pivot_measures
 from surveil.plans.evaluation import RULES, feature_matrix
 from surveil.plans.panels import focus_panel
 from surveil.session import checkpointed, run_path, work_path
@@ -171,6 +174,12 @@ def _pipeline(spark: SparkSession, path: str, fit) -> PipelineModel:
 FITTERS = {"logistic": PO.fit_pooled_logistic, "forest": PO.fit_pooled_forest, "boosting": PO.fit_pooled_boosting}
 
 
+def side_by_side(*jobs: Callable[[], Any]) -> list[Any]:
+    """The results of some Spark jobs that run at the same time."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
 def pooled_model(rows: DataFrame, kind: str, features: Sequence[str] = tuple(FEATURES)) -> PipelineModel:
     """A pooled model ('logistic', 'forest' or 'boosting') fitted on the
     training rows of all units; saved once and reloaded."""
@@ -212,7 +221,7 @@ def pooled_model_metrics(spark: SparkSession, base: str) -> DataFrame:
     rows, per unit and for all units together (null unit)."""
     rows = model_rows(spark, base)
     truth = test_rows(rows).select(*KEY, F.col("exceso").alias("y"))
-    scored = [score_pooled(rows, kind, proba="score").withColumn("model", F.lit(kind)) for kind in FITTERS]
+    scored = side_by_side(*[lambda kind=kind: score_pooled(rows, kind, proba="score").withColumn("model", F.lit(kind)) for kind in FITTERS])
     long = checkpointed(truth.join(scored[0].unionByName(scored[1]).unionByName(scored[2]), KEY))
     parts = []
     for preds in (long, long.withColumn("cod_mpio", F.lit(None).cast("string"))):
@@ -271,7 +280,10 @@ def feature_importance(spark: SparkSession, base: str, top_pooled: int = 15, top
     """Normalised importances: the top features of the pooled forest and
     boosting models, and each unit's top features by mean split gain."""
     rows = model_rows(spark, base)
-    per_unit = PU.gain_importance(boosting_models(spark, base, rows), top_unit).select(
+    # Each fit is a long row of small Spark jobs, so they run side by side.
+    boosted, *_ = side_by_side(lambda: boosting_models(spark, base, rows), lambda: pooled_model(rows, "forest"),
+                               lambda: pooled_model(rows, "boosting"))
+    per_unit = PU.gain_importance(boosted, top_unit).select(
         F.lit("boosting").alias("model"), "cod_mpio", "rank", "feature", "importance")
     pooled = []
     for kind in ("forest", "boosting"):
@@ -363,11 +375,9 @@ def label_sensitivity_sweep(spark: SparkSession, base: str,
     return PU.sweep_fit(ruled, FEATURES, ["percentile", "floor", "cod_mpio"])
 
 
-def trained_model_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Confusion cells, precision, recall, F1, accuracy and AUC per unit for
-    the persistence baseline and the per-unit logistic and boosting models,
-    on the test months of the prediction table."""
-    preds = score_models(spark, base)
+def model_predictions(preds: DataFrame) -> DataFrame:
+    """The prediction table as one row per unit-month and model: truth ``y``,
+    ``score`` and class ``pred``."""
     entries = F.array(
         F.struct(F.lit("baseline").alias("model"), F.col("pred_baseline").cast("double").alias("score"),
                  F.col("pred_baseline").alias("pred")),
@@ -375,10 +385,28 @@ def trained_model_metrics(spark: SparkSession, base: str) -> DataFrame:
                  F.col("pred_logistic").alias("pred")),
         F.struct(F.lit("boosting").alias("model"), F.col("proba_boosting").alias("score"),
                  F.col("pred_boosting").alias("pred")))
-    long = checkpointed(preds.select("cod_mpio", F.col("exceso").alias("y"), F.explode(entries).alias("p"))
-                        .select("cod_mpio", "p.model", "y", "p.score", "p.pred"))
+    long = preds.select("cod_mpio", F.col("exceso").alias("y"), F.explode(entries).alias("p"))
+    return long.select("cod_mpio", "p.model", "y", "p.score", "p.pred")
+
+
+def trained_model_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Confusion cells, precision, recall, F1, accuracy and AUC per unit for
+    the persistence baseline and the per-unit logistic and boosting models,
+    on the test months of the prediction table."""
+    long = checkpointed(model_predictions(score_models(spark, base)))
     metrics = E.with_metrics(E.confusion(long, ["cod_mpio", "model"]))
     auc = E.roc_auc(long, ["cod_mpio", "model"])
     return metrics.join(auc, ["cod_mpio", "model"], "left").select(
         "cod_mpio", "model", *[F.col(c).cast("long") for c in E.CELLS], "precision", "recall", "f1",
         "accuracy", "auc")
+
+
+def model_comparison_table(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall and F1 of the baseline and the per-unit models side
+    by side, to three decimals.  A unit without training rows has no models,
+    and nulls for them."""
+    long = model_predictions(score_models(spark, base)).filter(F.col("cod_mpio").isNotNull() & F.col("pred").isNotNull())
+    measures, kinds = ("precision", "recall", "f1"), ("baseline", "logistic", "boosting")
+    metrics = E.with_metrics(E.confusion(long, ["cod_mpio", "model"]))
+    wide = pivot_measures(metrics, "cod_mpio", "model", measures, kinds, digits=3)
+    return wide.select("cod_mpio", *[F.col(f"{k}_{m}").alias(f"{m}_{k}") for m in measures for k in kinds])

@@ -1016,3 +1016,64 @@ SELECT n.dp, n.dpnom, n.cod_mpio, n.nom_mpio,
        {", ".join(f"max(p.poblacion) FILTER (WHERE p.ano = {y})::BIGINT AS pob_{y}" for y in range(2007, 2025))}
 FROM n JOIN p USING (cod_mpio) GROUP BY n.dp, n.dpnom, n.cod_mpio, n.nom_mpio
 """
+
+
+# ---------------------------------------------------------------- case histories and early warning
+
+CASE_HISTORIES = f"""
+SELECT consecutive, count(*)::BIGINT AS n_forms, min(received_at) AS first_received, max(received_at) AS last_received,
+       bool_or(cod_eve = 220) AS severe,
+       coalesce(min(CASE WHEN cod_eve = 210 THEN place END) < max(CASE WHEN cod_eve = 220 THEN place END), FALSE) AS turned_severe,
+       arg_max(estado_final_de_caso, place) FILTER (estado_final_de_caso IS NOT NULL) AS estado,
+       arg_max(con_fin, place) FILTER (con_fin IN (1, 2)) AS con_fin,
+       count(DISTINCT {pad('cod_mun_n', 5)})::BIGINT AS n_units
+FROM (SELECT *, row_number() OVER (ORDER BY received_at, notice_id) AS place FROM notices)
+WHERE consecutive IS NOT NULL GROUP BY consecutive
+"""
+
+UNIT_YEAR_MATRIX = "SELECT cod_mpio, " + ", ".join(
+    f"sum(casos_total) FILTER (ano = {y})::BIGINT AS casos_{y}" for y in range(2007, 2025)) + f" FROM ({CASE_PANEL}) GROUP BY cod_mpio"
+
+UNIT_LEAD_LAG = f"""
+WITH p AS (SELECT cod_mpio, ano * 12 + mes AS m, casos_total AS n FROM ({CASE_PANEL})),
+pairs AS (
+  SELECT x.cod_mpio AS leader, y.cod_mpio AS follower, k::INTEGER AS lag, x.n AS a, y.n AS b
+  FROM range(1, 4) t(k), p x JOIN p y
+    ON left(x.cod_mpio, 2) = left(y.cod_mpio, 2) AND x.cod_mpio != y.cod_mpio
+  WHERE y.m = x.m + k),
+ranked AS (
+  SELECT leader, follower, lag,
+         rank() OVER (PARTITION BY leader, follower, lag ORDER BY a) + (count(*) OVER (PARTITION BY leader, follower, lag, a) - 1) / 2.0 AS ra,
+         rank() OVER (PARTITION BY leader, follower, lag ORDER BY b) + (count(*) OVER (PARTITION BY leader, follower, lag, b) - 1) / 2.0 AS rb
+  FROM pairs)
+SELECT leader, follower, lag, count(*)::BIGINT AS n,
+       CASE WHEN min(ra) < max(ra) AND min(rb) < max(rb) THEN corr(ra, rb) END AS rho
+FROM ranked GROUP BY ALL
+"""
+
+
+def outbreaks_seen_in_time(wait: int = 1, percentile: float = 75, floor: float = 2) -> str:
+    """Every unit-month as known when it closed, from the forms received by then."""
+    return f"""
+WITH forms AS (SELECT * FROM ({CLEAN_CASES})),
+now AS ({excess_label(CASE_PANEL, percentile, floor)}),
+cal AS (SELECT y::INTEGER AS closed, m::INTEGER AS mes,
+               make_timestamp(y::BIGINT, m::BIGINT, 1, 0, 0, 0) + INTERVAL {wait + 1} MONTH AS closing
+        FROM range(2007, 2025) t(y), range(1, 13) s(m)),
+stored AS (
+  SELECT closed, mes, unit_code, case_year, case_month, consecutive FROM forms JOIN cal ON received_at < closing
+  QUALIFY row_number() OVER (PARTITION BY closed, mes, consecutive
+    ORDER BY CASE cod_eve WHEN 210 THEN 0 WHEN 220 THEN 1 ELSE 2 END, src_year, src_row, notice_id) = 1),
+known AS (SELECT unit_code AS cod_mpio, closed, mes, case_year AS ano, count(consecutive) AS n
+          FROM stored WHERE case_month = mes GROUP BY ALL),
+filled AS (SELECT g.cod_mpio, g.mes, g.ano AS closed, e.ano, coalesce(k.n, 0) AS n
+           FROM now g JOIN (SELECT DISTINCT closed AS ano FROM cal) e ON e.ano <= g.ano
+           LEFT JOIN known k ON k.cod_mpio = g.cod_mpio AND k.mes = g.mes AND k.closed = g.ano AND k.ano = e.ano),
+back AS (SELECT cod_mpio, mes, closed AS ano, sum(n) FILTER (ano = closed)::BIGINT AS casos_then,
+                CASE WHEN count(*) FILTER (ano < closed) >= 2
+                     THEN greatest(quantile_cont(n, {percentile / 100}) FILTER (ano < closed), {float(floor)}) END AS umbral_then
+         FROM filled GROUP BY ALL)
+SELECT cod_mpio, ano, mes, casos_then, umbral_then, (casos_then > umbral_then)::INTEGER AS exceso_then,
+       casos_total AS casos_now, umbral_exceso AS umbral_now, exceso AS exceso_now
+FROM now JOIN back USING (cod_mpio, ano, mes)
+"""

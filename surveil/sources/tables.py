@@ -7,6 +7,7 @@ left to Catalyst, so readers never select or collect eagerly.
 
 from __future__ import annotations
 
+import logging
 import os
 import re
 from collections.abc import Sequence
@@ -14,9 +15,15 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from surveil.operators.cases import stack_yearly_files
+from surveil.operators.reshape import standard_names
 
+log = logging.getLogger(__name__)
+
+#: Column that holds the raw text of a line that could not be read.
+BROKEN = "broken_line"
 NOTICES = "notices"
 POPULATION_SERIES = "population_series"
 POPULATION_WIDE = "population_wide"
@@ -113,3 +120,48 @@ def read_csv_table(spark: SparkSession, path: str, schema: str, optional: bool =
         if optional and missing.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str] | None:
+    """The standard column names of a CSV file, in its order; null if the file
+    does not exist.  Two columns that get the same name raise."""
+    try:
+        first = spark.read.option("escape", '"').csv(path).first()
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return standard_names([c or "" for c in first or []])
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Stack CSV files whose columns are named untidily and ordered freely.
+
+    Columns are matched by standard name; one that a file lacks is null, and
+    one that ``schema`` lacks is left out.  Quoted texts may hold commas,
+    quotes and line breaks.  Empty fields are null.  A line with too few or too
+    many fields, or with a value of another type, gives a row that only has its
+    raw text in ``broken_line``.  ``file`` names each row's file.  Absent files
+    are skipped with a warning.  Files with one header are read together; a
+    file is read by one task, as its line breaks may lie inside texts.
+    """
+    wanted = T._parse_datatype_string(schema)
+    kinds: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        names = csv_header(spark, path)
+        if names is None:
+            log.warning("skipped %s: no such file", path)
+        elif names:
+            kinds.setdefault(tuple(names), []).append(path)
+    types = {f.name: f.dataType for f in wanted}
+    out = spark.createDataFrame([], T.StructType([*wanted, T.StructField("file", T.StringType()), T.StructField(BROKEN, T.StringType())]))
+    for names, files in kinds.items():
+        fields = [T.StructField(n, types.get(n, T.StringType())) for n in names] + [T.StructField(BROKEN, T.StringType())]
+        # Without column pruning every line is split whole, so each broken one is noticed.
+        read = spark.read.schema(T.StructType(fields)).options(
+            header=True, escape='"', multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=BROKEN, columnPruning=False).csv(files)
+        columns = [F.when(F.col(BROKEN).isNull(), F.nullif(f.name, F.lit("")) if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f.name)
+                   if f.name in names else F.lit(None).cast(f.dataType).alias(f.name) for f in wanted]
+        name = F.regexp_extract(F.col("_metadata.file_path"), r"(?:source_file=)?([^/]*)(?:/part-[^/]*)?$", 1)
+        out = out.union(read.select(*columns, F.url_decode(name).alias("file"), BROKEN))
+    return out
