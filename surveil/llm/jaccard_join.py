@@ -295,7 +295,7 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes, "node")
         wanted = staged(wanted.select(F.col("least").alias("wanted_id")).distinct(), "wanted_ids")
         sets = full_sets(docs.join(wanted, docs[id_col].eqNullSafe(wanted["wanted_id"]), "left_semi"), text_col, words)
-        found = linked_pairs(pairs, staged(sets, "close_sets"), percent)
+        found = linked_pairs(pairs, staged(sets.dropDuplicates(["node"]), "close_sets"), percent)
         links = found if links is None else reached.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
         reached = components(links)
 
@@ -310,8 +310,12 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                      percent: int = 80) -> DataFrame:
-    """The documents with one left of each group of near duplicates: that with
-    the smallest id."""
-    found = jaccard_classes(docs, id_col, text_col, words, percent)
-    stays = found.groupBy("component_id").agg(F.min(id_col).alias("stays")).select("stays")
-    return docs.join(stays, docs[id_col].eqNullSafe(stays["stays"]), "left_semi")
+    """The documents with one row left of each group of near duplicates: that
+    with the smallest id, and the first of the rows that repeat it.  Null ids
+    sort last."""
+    marked = staged(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    by_row = marked.select(F.struct(F.col("doc")[id_col].isNull().alias("absent"), F.col("doc")[id_col].alias("id"), "row").alias("key"),
+                           F.col("doc")[text_col].alias("text"))
+    found = jaccard_classes(by_row, "key", "text", words, percent)
+    stays = found.where("key = component_id").select("key.row")
+    return marked.join(stays, "row", "left_semi").select("doc.*")

@@ -15,6 +15,8 @@ _BLANK = " \t\x0b\x0c\r"
 #: Hashes in the sketch of a text, how many of them look for near copies, and
 #: the share of word triples that makes two texts near copies.
 SKETCH, PROBES, NEAR = 64, 8, 0.6
+#: Copies that one row of their first page's text is compared with.
+COPIES = 256
 
 
 def url_host(url: Column) -> Column:
@@ -38,13 +40,48 @@ def _common_share(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(F.array_intersect(least, a), b)) / F.size(least)
 
 
+def _same_content(a: Column, b: Column) -> Column:
+    """Whether the lines that two texts do not share also have most words in
+    common, or one text has no such lines."""
+    def lines(text: Column) -> Column:
+        return F.array_remove(F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(_BLANK))), "")
+
+    def words(own: Column) -> Column:
+        return F.array_distinct(F.split(F.array_join(own, " "), r"\s+"))
+
+    rest_a, rest_b = F.array_except(lines(a), lines(b)), F.array_except(lines(b), lines(a))
+    common = F.size(F.array_intersect(words(rest_a), words(rest_b)))
+    return (F.size(rest_a) == 0) | (F.size(rest_b) == 0) | (2 * common >= F.size(F.array_union(words(rest_a), words(rest_b))))
+
+
+def _true_copies(near: DataFrame, pages: DataFrame) -> DataFrame:
+    """Those ``(of, copy, first)`` whose texts differ in edits only.
+
+    Pages that share a long menu are near copies too, but what they do not
+    share has nothing in common.  ``pages`` holds ``(site, page, text)``.  The
+    text of a page with many copies is dealt out in several rows.
+    """
+    groups = near.groupBy("of", "first").agg(F.floor(F.count(F.lit(1)) / COPIES).alias("last"))
+    near = near.join(groups.select(F.col("of").alias("o"), F.col("first").alias("f"), "last"), F.col("of").eqNullSafe(F.col("o")) & (F.col("first") == F.col("f")))
+    near = near.select("of", "copy", "first", F.pmod("copy", F.col("last") + 1).alias("part"))
+    wanted = near.select("of", F.explode(F.array("copy", "first")).alias("wanted")).distinct()
+    found = pages.join(wanted, F.col("site").eqNullSafe(F.col("of")) & (F.col("page") == F.col("wanted")), "left_semi")
+    found = staged(found.groupBy("site", "page").agg(F.any_value("text").alias("text")), "near_copies")
+    heads = found.join(groups, F.col("site").eqNullSafe(F.col("of")) & (F.col("page") == F.col("first"))).select(
+        F.col("site").alias("o"), F.col("page").alias("f"), F.col("text").alias("a"), F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("p"))
+    both = near.join(heads, F.col("of").eqNullSafe(F.col("o")) & (F.col("first") == F.col("f")) & (F.col("part") == F.col("p"))).select("of", "copy", "a")
+    both = both.join(found, F.col("of").eqNullSafe(F.col("site")) & (F.col("copy") == F.col("page")))
+    return both.where(_same_content(F.col("a"), F.col("text"))).select("of", "copy").distinct()
+
+
 def different_pages(docs: DataFrame, site: Column, text_col: str = "text") -> DataFrame:
     """``(site, page, lines)``: the keys of the lines of each site's pages, with
     one page for each text and for each group of near copies.
 
     A page is left out if it shares more than ``NEAR`` of its word triples with
-    the first page of its site that has one of its ``PROBES`` least hashes.
-    The first page of a group therefore always counts.
+    the first page of its site that has one of its ``PROBES`` least hashes, and
+    the lines that differ are edits of each other.  The first page of a group
+    therefore always counts.
     """
     lines = F.array_distinct(F.transform(F.split(text_col, "\n"), lambda x: F.when(F.btrim(x, F.lit(_BLANK)) != "", _line_key(x))))
     pages = texts(docs, text_col).select(site.alias("site"), F.xxhash64(text_col).alias("page"), F.array_compact(F.coalesce(lines, F.array())).alias("lines"),
@@ -63,14 +100,16 @@ def different_pages(docs: DataFrame, site: Column, text_col: str = "text") -> Da
     for page, sketch in (("first", "a"), ("copy", "b")):
         own = pages.select("site", "page", F.col("sketch").alias(sketch))
         met = met.join(own, F.col("of").eqNullSafe(F.col("site")) & (F.col(page) == F.col("page"))).drop("site", "page")
-    copies = met.where(_common_share(F.col("a"), F.col("b")) > NEAR).select("of", "copy").distinct()
+    near = staged(met.where(_common_share(F.col("a"), F.col("b")) > NEAR).select("of", "copy", "first"), "near_pages")
+    copies = _true_copies(near, texts(docs, text_col).select(site.alias("site"), F.xxhash64(text_col).alias("page"), F.col(text_col).alias("text")))
     return pages.join(copies, F.col("site").eqNullSafe(F.col("of")) & (F.col("page") == F.col("copy")), "left_anti").select("site", "page", "lines")
 
 
-def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.002,
+def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.015,
                       least_pages: int = 5) -> DataFrame:
     """``(site, lines)``: per site, the keys of lines that more than ``ratio``
-    of its different pages carry, and ``least_pages`` at least.
+    of its different pages carry, and ``least_pages`` at least.  The ratio
+    decides on sites of more than ``least_pages`` / ``ratio`` pages (333).
 
     A page counts once for a line, however often it repeats it, and copies and
     near copies count as one page: a text is not furniture for being copied.
@@ -87,7 +126,7 @@ def boilerplate_lines(docs: DataFrame, site: Column, text_col: str = "text", rat
     return common.where(F.col("pages") > ratio * F.col("total")).groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
-def drop_site_boilerplate(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.002,
+def drop_site_boilerplate(docs: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.015,
                           least_pages: int = 5) -> DataFrame:
     """The documents without the boilerplate lines of their site.
 

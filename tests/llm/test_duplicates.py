@@ -93,6 +93,8 @@ def test_one_document_of_each_group_stays(spark):
     docs = frame(spark, ["a b c d e f g"] * 3 + [None, "", "z"])
     assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == [0, 3, 4, 5]
     assert keep_one_of_each(docs).columns == docs.columns
+    copies = frame(spark, ["a b c d e f g"] * 6 + ["h i j k l m n"] * 3, [None, None, None, 4, 4, 4, None, None, None])
+    assert sorted((r.text, r.doc_id) for r in keep_one_of_each(copies).collect()) == [("a b c d e f g", 4), ("h i j k l m n", None)]
 
 
 def test_near_duplicates_of_an_empty_table(spark):

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -132,6 +133,31 @@ def test_a_text_copied_all_over_a_site_keeps_its_lines(spark, edits):
     assert found == {i: t.removesuffix("\nnotice") for i, _, t in rows}
 
 
+def test_pages_that_are_mostly_menu_lose_the_menu(spark):
+    """Made-up pages: one menu, and one line of their own."""
+    menu = [f"menu entry {k} of the site" for k in range(8)]
+    docs = spark.createDataFrame([(i, "a", "\n".join([*menu, f"page {i} says w{i * 7919} v{i * 104729}"])) for i in range(300)],
+                                 "doc_id long, source string, text string")
+    found = drop_site_boilerplate(docs, F.col("source")).collect()
+    assert sum(r.dropped_lines for r in found) == 2400
+    assert {r.text for r in found} == {f"page {i} says w{i * 7919} v{i * 104729}" for i in range(300)}
+
+
+def test_boilerplate_equals_plain_counting(spark):
+    """Made-up pages with unlike texts, so that every page counts."""
+    rng = random.Random(9)
+    rows = [(i, rng.choice("ab"), "\n".join([*(f"line {min(int(rng.expovariate(0.03)), 200)}" for _ in range(3)), *(f"w{rng.random()}" for _ in range(9))]))
+            for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = {r.doc_id: r.text for r in drop_site_boilerplate(docs, F.col("source")).collect()}
+    for site in "ab":
+        own = {i: t.split("\n") for i, s, t in rows if s == site}
+        seen = Counter(line for lines in own.values() for line in set(lines))
+        common = {line for line, n in seen.items() if n >= 5 and n > 0.015 * len(own)}
+        assert common and any(5 <= n <= 0.015 * len(own) for n in seen.values())
+        assert all(found[i] == "\n".join(x for x in lines if x not in common) for i, lines in own.items())
+
+
 def test_a_licence_on_few_pages_of_a_site_is_dropped(spark):
     rng = random.Random(4)
     rows = [(i, "a", " ".join(f"w{rng.randrange(5000)}" for _ in range(30)) + "\nlicence" * (i % 50 == 0) + "\nquote" * (i % 100 == 1)) for i in range(400)]
