@@ -128,8 +128,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
                          seed: int = 7) -> LanguageModel:
     """Fit the model on about ``per_language`` texts of each language.
 
-    The sample is chosen by a hash of the text and is the only part of
-    ``labelled`` that reaches the driver.  Rows without label or text are
+    The sample is chosen by a hash of the text, holds every text once and is
+    the only part of ``labelled`` that reaches the driver.  Rows without label or text are
     passed over.  ``lost`` is the share of right answers that the rejection
     limit may turn away; an answer likelier than not is never turned away.  Without any labelled text the model knows no
     language and finds every text undetermined.
@@ -143,7 +143,8 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
     share = F.lit(0.0)
     for label, n in counts.items():
         share = F.when(F.col("label") == label, per_language / n).otherwise(share)
-    bags = _bags(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)))
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    bags = _bags(sample.dropDuplicates(["text", "label"]))
     rng = np.random.default_rng(seed)
     bags.sort(key=lambda x: (x[0], len(x[1]), x[1].tobytes(), x[2].tobytes()))
     order = rng.permutation(len(bags))
