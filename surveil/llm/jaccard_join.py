@@ -314,8 +314,8 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     with the smallest id, and the first of the rows that repeat it.  Null ids
     sort last."""
     marked = staged(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
-    by_row = marked.select(F.struct(F.col("doc")[id_col].isNull().alias("absent"), F.col("doc")[id_col].alias("id"), "row").alias("key"),
-                           F.col("doc")[text_col].alias("text"))
-    found = jaccard_classes(by_row, "key", "text", words, percent)
-    stays = found.where("key = component_id").select("key.row")
+    rows = marked.select("row", F.col("doc")[id_col].alias("id"), F.col("doc")[text_col].alias("text"))
+    found = jaccard_classes(rows, "row", "text", words, percent).join(rows.select("row", "id"), "row")
+    first = F.min(F.struct(F.col("id").isNull().alias("absent"), "id", "row")).alias("first")
+    stays = found.groupBy("component_id").agg(first).select("first.row")
     return marked.join(stays, "row", "left_semi").select("doc.*")
