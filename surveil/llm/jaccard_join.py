@@ -22,10 +22,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveil.llm.components import components
+from surveil.llm.components import components, joined_components
 from surveil.llm.staging import map_batches, staged, texts, type_of
 from surveil.llm.words import mix, shingle_sets, text_runs
 from surveil.session import ship_package
@@ -263,16 +263,14 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("least"), F.any_value("size").alias("size"), F.any_value("bitmap").alias("bitmap"))
     classes = staged(classes, "set_classes")
 
-    whole = Window.partitionBy("key")
-    listed = _index(docs, text_col, words, percent)
-    listed = listed.withColumn("shared", F.min("node").over(whole) != F.max("node").over(whole)).where("shared")
-    listed = listed.select("key", "node").dropDuplicates()
-    listed = listed.select("key", "node", F.count(F.lit(1)).over(whole).alias("entries"), F.bit_xor(F.xxhash64("node")).over(whole).alias("x"),
-                           F.bit_xor(F.xxhash64("node", F.lit(1))).over(whole).alias("y"))
-    listed = staged(listed, "all_lists")
+    listed = staged(_index(docs, text_col, words, percent), "index_entries")
+    shared = listed.groupBy("key").count().where("count > 1")
+    listed = staged(listed.join(shared.select("key"), "key", "left_semi").distinct(), "shared_lists")
     # Close sets agree on many blocks; of lists with the same members one is enough.
-    chosen = listed.groupBy("entries", "x", "y").agg(F.min("key").alias("key")).select("key")
-    listed = staged(listed.join(chosen, "key", "left_semi").select("key", "node", "entries"), "index_lists")
+    members = listed.groupBy("key").agg(
+        F.count(F.lit(1)).alias("entries"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))
+    chosen = members.where("entries > 1").groupBy("entries", "x", "y").agg(F.min("key").alias("key"))
+    listed = staged(listed.join(chosen.select("key", "entries"), "key"), "index_lists")
 
     # A long list is cut into blocks, and each task compares two of them.
     blocks = F.ceil(F.col("entries") / LIST_BLOCK)
@@ -281,10 +279,10 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     entries = entries.select("key", "node", (F.least("own", "with") * blocks + F.greatest("own", "with")).alias("part"))
     entries = entries.join(classes.select("node", "size", "bitmap"), "node")
 
-    links = None
+    reached = None
     for nearest in (True, True, False):
         labelled = entries.withColumn("label", F.col("node"))
-        if links is not None:
+        if reached is not None:
             labels = reached.select("node", F.col("component").alias("label"))
             labelled = entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
         pairs = _close_pairs(labelled, percent, nearest)
@@ -296,8 +294,7 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         wanted = staged(wanted.select(F.col("least").alias("wanted_id")).distinct(), "wanted_ids")
         sets = full_sets(docs.join(wanted, docs[id_col].eqNullSafe(wanted["wanted_id"]), "left_semi"), text_col, words)
         found = linked_pairs(pairs, staged(sets.dropDuplicates(["node"]), "close_sets"), percent)
-        links = found if links is None else reached.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
-        reached = components(links)
+        reached = components(found) if reached is None else joined_components(reached, found)
 
     answers = classes.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = answers.groupBy("component").agg(F.min("least").alias("component_id"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from surveil.llm.components import components
+from surveil.llm.components import components, joined_components
 from surveil.llm.jaccard_join import full_sets, linked_pairs, set_ids
 from surveil.llm.staging import map_batches, staged, texts, type_of
 from surveil.llm.words import mix, shingle_sets, text_runs
@@ -211,7 +211,7 @@ def minhash_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             "key", "node", F.coalesce("component", "node").alias("label"))
         pairs = close(_once(spread(labelled))) if spread else _once(_all_across(labelled, nodes, percent))
         found = confirmed(staged(pairs, "close_pairs"))
-        reached = components(reached.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found))
+        reached = joined_components(reached, found)
 
     answers = nodes.select("node", "first").join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = answers.groupBy("component").agg(F.min("first").alias("stays"))

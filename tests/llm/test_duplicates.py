@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from surveil.llm.components import components
+from surveil.llm.components import components, joined_components
 from surveil.llm.exact_dedup import exact_duplicates, split_buckets
 from surveil.llm.jaccard_join import jaccard_classes, keep_one_of_each
 from surveil.llm.minhash import minhash_classes
@@ -108,6 +108,17 @@ def test_components_of_long_chains(spark):
     assert len(rows) == 44
 
 
+def test_later_links_join_components(spark):
+    def links(*pairs):
+        return spark.createDataFrame(pairs, "a long, b long")
+
+    reached = components(links((5, 6), (6, 7), (10, 11), (20, 21)))
+    assert sorted(map(tuple, joined_components(reached, links((7, 5), (11, 10))).collect())) == sorted(map(tuple, reached.collect()))
+    rows = joined_components(reached, links((11, 6), (21, 1), (30, 31), (7, 10))).collect()
+    assert dict(map(tuple, rows)) == dict.fromkeys((5, 6, 7, 10, 11), 5) | dict.fromkeys((1, 20, 21), 1) | {30: 30, 31: 30}
+    assert len(rows) == 10
+
+
 @pytest.mark.parametrize("key_bits", [64, 2])
 def test_exact_groups_with_and_without_colliding_keys(spark, key_bits):
     texts = ["a b", "a\t\n b", " a b", "a b ", None, "", " ", "\r\n", "A b", "a b", "a b", "long " * 50000]
