@@ -263,7 +263,8 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("least"), F.any_value("size").alias("size"), F.any_value("bitmap").alias("bitmap"))
     classes = staged(classes, "set_classes")
 
-    listed = staged(_index(docs, text_col, words, percent), "index_entries")
+    # The entries are made twice, as they would take more room than the texts.
+    listed = _index(docs, text_col, words, percent)
     shared = listed.groupBy("key").count().where("count > 1")
     listed = staged(listed.join(shared.select("key"), "key", "left_semi").distinct(), "shared_lists")
     # Close sets agree on many blocks; of lists with the same members one is enough.
