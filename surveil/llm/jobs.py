@@ -18,7 +18,7 @@ from surveil.llm.language import identify_language, train_language_model
 from surveil.llm.line_dedup import drop_site_boilerplate
 from surveil.llm.minhash import minhash_classes
 from surveil.llm.packing import pack_batches
-from surveil.llm.page_text import extract_text, train_labeller
+from surveil.llm.page_text import extract_text, recurring_blocks, train_labeller
 from surveil.llm.pieces import decode_texts, encode_texts
 from surveil.llm.quality import score_quality
 from surveil.llm.resampling import importance_resample
@@ -83,7 +83,9 @@ def piece_digests(spark: SparkSession, folder: str, model_file: str | None = Non
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, folder, "pages")
-    found = extract_text(pages, train_labeller(pages), keep=["url"])
+    site = F.regexp_extract("url", "^[^/]*//([^/?#]*)", 1)
+    shared = recurring_blocks(pages, site)
+    found = extract_text(pages, train_labeller(pages, site=site, recurring=shared), keep=["url"], site=site, recurring=shared)
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

@@ -7,26 +7,28 @@ bidirectional LSTM reads the whole sequence and decides for every block
 whether it belongs to the article.
 
 No page comes with labels.  Training labels are read off markup that says what
-a part of the page is, and off the length of a block where none does.  Copies
-of the training pages with other names, moved parts or no names at all teach
-the labeller the rest.
+a part of the page is.  Where none does, long blocks that do not recur on other
+pages of the site count as the article.  Copies of the training pages with other
+names, moved parts or no names at all teach the labeller the rest: menus,
+notices and adverts recur on a site, and articles do not.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from surveil.llm import recurrent
-from surveil.llm.staging import texts
+from surveil.llm.staging import staged, texts
 from surveil.llm.words import text_runs, word_hashes
 from surveil.session import ship_package
 
@@ -37,6 +39,7 @@ AROUND = ("nav", "header", "footer", "aside", "form", "dialog", ".nav", ".menu",
           ".ad", ".ads", ".advert", ".advertisement", ".banner", ".promo", ".sponsored", ".notice", ".cookie", ".consent",
           ".comment", ".comments", ".reply", ".replies", ".related", ".share", ".social", ".breadcrumb", ".newsletter",
           ".subscribe", ".login", ".search", ".widget", ".popup")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base col embed hr img input link meta param source track wbr br".split())
@@ -50,18 +53,24 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][^\s/>]*)([^>]*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-PATH_BUCKETS, WORD_BUCKETS, PATH_WIDTH, WORD_WIDTH, MEASURES = 1024, 4096, 12, 8, 4
+PATH_BUCKETS, WORD_BUCKETS, PATH_WIDTH, WORD_WIDTH, MEASURES = 1024, 4096, 12, 8, 5
 #: Pages labelled at once, and most items of a padded batch.
 PAGES, ITEMS = 500, 40_000
+#: Different pages of a site that carry a block which recurs there.
+RECURS = 3
+#: Most blocks of a page, and characters of a block, that training reads.
+STRETCH, BLOCK_CHARS = 400, 20_000
 
 
 @dataclass
 class Block:
-    """A stretch of text, the names on its tag path, and how much is linked."""
+    """A stretch of text, the names on its tag path, how much is linked, and
+    whether other pages of the site carry it too."""
 
     text: str
     path: tuple[str, ...]
     linked: float
+    recurs: bool = False
 
 
 @dataclass
@@ -133,7 +142,55 @@ def marked_label(block: Block) -> int:
         return 0
     if any(name in ARTICLE for name in block.path):
         return 1
-    return int(block.text.count(" ") >= 9 and block.linked < 0.3)
+    heading = any(name in HEADINGS for name in block.path)
+    return int((heading or block.text.count(" ") >= 9) and block.linked < 0.3 and not block.recurs)
+
+
+def _block_hash(block: Block) -> int:
+    return int.from_bytes(hashlib.blake2b(block.text.encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def _page_key(site: Column, html_col: str) -> Column:
+    return F.xxhash64(F.coalesce(site.cast("string"), F.lit("")), F.col(html_col).cast("string"))
+
+
+def recurring_blocks(pages: DataFrame, site: Column, html_col: str = "html") -> DataFrame:
+    """``(page, recurring)``: hashes of the blocks that at least ``RECURS``
+    different pages of the same site carry, for each page that has any.
+
+    ``page`` is a hash of site and content, so copies of a page count once.
+    Pages without a site count as one site.
+    """
+    @F.arrow_udf("array<long>")
+    def hashes(column: pa.Array) -> pa.Array:
+        return pa.array([sorted({_block_hash(b) for b in page_blocks(p or "")}) for p in column.to_pylist()], pa.list_(pa.int64()))
+
+    ship_package(pages.sparkSession)
+    rows = texts(pages, html_col).select(F.xxhash64(site.cast("string")).alias("site"), _page_key(site, html_col).alias("page"),
+                                         hashes(F.col(html_col)).alias("blocks"))
+    rows = staged(rows.dropDuplicates(["page"]), "page_blocks").select("site", "page", F.explode("blocks").alias("block"))
+    common = rows.groupBy("site", "block").count().where(F.col("count") >= RECURS).drop("count")
+    return staged(rows.join(common, ["site", "block"]).groupBy("page").agg(F.collect_list("block").alias("recurring")), "recurring_blocks")
+
+
+def _with_recurring(pages: DataFrame, html_col: str, site: Column | None, recurring: DataFrame | None,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """The content of ``pages``, the columns to ``keep``, and the hashes of
+    each page's recurring blocks in ``_recurring``."""
+    columns = list(dict.fromkeys([*keep, html_col]))
+    if site is None or recurring is None:
+        return pages.select(*columns, F.array().cast("array<long>").alias("_recurring"))
+    known = recurring.select(F.col("page").alias("_page"), F.col("recurring").alias("_recurring"))
+    return pages.select(*columns, _page_key(site, html_col).alias("_key")).join(known, F.col("_key") == F.col("_page"), "left").drop("_key", "_page")
+
+
+def _read(page: str | None, recurring: list[int] | None) -> list[Block]:
+    blocks = page_blocks(page or "")
+    if recurring:
+        known = set(recurring)
+        for b in blocks:
+            b.recurs = _block_hash(b) in known
+    return blocks
 
 
 def _bag(table: np.ndarray, bucket: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +229,7 @@ class BlockLabeller:
         b, share_b = _bag(self.parameters["words"], word, word_row, len(blocks))
         size = np.array([len(x.text) for x in blocks])
         measures = np.stack([np.log1p(size) / 4 - 1, [x.linked for x in blocks], [x.text[-1] in ".!?:\"" for x in blocks],
-                             np.bincount(word_row, minlength=len(blocks)) > 9], axis=1).astype(np.float32)
+                             np.bincount(word_row, minlength=len(blocks)) > 9, [x.recurs for x in blocks]], axis=1).astype(np.float32)
         return np.concatenate((a, b, measures), axis=1), [("paths", path, path_row, share_a, 0), ("words", word, word_row, share_b, PATH_WIDTH)]
 
     def label(self, pages: list[list[Block]]) -> list[np.ndarray]:
@@ -202,8 +259,12 @@ class BlockLabeller:
 def _varied(blocks: list[Block], labels: list[int], rng: np.random.Generator) -> tuple[list[Block], list[int]]:
     """The page as another site might build it."""
     kind = rng.random()
-    if kind < 0.2:  # markup that says nothing
-        return [Block(b.text, tuple(n for n in b.path if n not in ARTICLE and n not in AROUND), b.linked) for b in blocks], labels
+    if rng.random() < 0.1:  # a page that its site carries in several versions
+        blocks = [replace(b, recurs=True) for b in blocks]
+    elif rng.random() < 0.2:  # a page that is alone on its site
+        blocks = [replace(b, recurs=False) for b in blocks]
+    if kind < 0.35:  # markup that says nothing
+        return [replace(b, path=tuple("div" if n in ARTICLE or n in AROUND else n for n in b.path if n[0] != ".")) for b in blocks], labels
     names: dict[str, str] = {}
 
     def renamed(path: tuple[str, ...]) -> tuple[str, ...]:
@@ -212,27 +273,50 @@ def _varied(blocks: list[Block], labels: list[int], rng: np.random.Generator) ->
                 names[n] = str(rng.choice(ARTICLE if n in ARTICLE else AROUND)) if n in ARTICLE or n in AROUND else n
         return tuple(names[n] for n in path)
 
-    out = [(Block(b.text, renamed(b.path), b.linked), y) for b, y in zip(blocks, labels, strict=True)]
+    out = [(replace(b, path=renamed(b.path)), y) for b, y in zip(blocks, labels, strict=True)]
     inside = [i for i, (_, y) in enumerate(out) if y]
-    if kind > 0.5 and inside:  # readers' comments, forms and adverts stand inside the article, and read like it
+    if kind > 0.6 and inside:  # readers' comments, forms and adverts stand inside the article, and read like it
         at, source = int(rng.choice(inside)), out[int(rng.choice(inside))][0]
         path = (*out[at][0].path, "div", str(rng.choice(AROUND)))
-        out[at + 1: at + 1] = [(Block(source.text, path, source.linked), 0)] * int(rng.integers(1, 4))
+        out[at + 1: at + 1] = [(replace(source, path=path), 0)] * int(rng.integers(1, 4))
     return [b for b, _ in out], [y for _, y in out]
 
 
+def _stretches(pages: DataFrame, html_col: str, sample: int, site: Column | None, recurring: DataFrame | None) -> list[list[Block]]:
+    """Blocks of ``sample`` different pages, from anywhere in a long page."""
+    @F.arrow_udf("array<struct<text string, path array<string>, linked double, recurs boolean>>")
+    def stretch(column: pa.Array, known: pa.Array) -> pa.Array:
+        out = []
+        for page, own in zip(column.to_pylist(), known.to_pylist(), strict=True):
+            blocks = _read(page, own)
+            first = zlib.crc32(page.encode()) % max(1, len(blocks) - STRETCH + 1)
+            out.append([{"text": b.text[:BLOCK_CHARS], "path": b.path, "linked": b.linked, "recurs": b.recurs}
+                        for b in blocks[first: first + STRETCH]])
+        return pa.array(out, pa.list_(pa.struct([("text", pa.string()), ("path", pa.list_(pa.string())), ("linked", pa.float64()), ("recurs", pa.bool_())])))
+
+    ship_package(pages.sparkSession)
+    some = texts(pages, html_col).where(F.length(html_col) > 0)
+    order = F.xxhash64(html_col)
+    # About twice the sample passes the hash, so no more than that leaves the tasks.
+    share = min(1.0, 2 * sample / max(1, some.agg(F.approx_count_distinct(order)).first()[0]))
+    chosen = _with_recurring(some.where(F.pmod(order, F.lit(1 << 30)) < int(share * (1 << 30))), html_col, site, recurring)
+    chosen = chosen.select(order.alias("order"), stretch(F.col(html_col), F.col("_recurring")).alias("blocks")).dropDuplicates(["order"])
+    rows = chosen.orderBy("order").limit(sample).collect()
+    return [[Block(b["text"], tuple(b["path"]), b["linked"], b["recurs"]) for b in r["blocks"]] for r in rows if r["blocks"]]
+
+
 def train_labeller(pages: DataFrame, html_col: str = "html", sample: int = 240, copies: int = 5, hidden: int = 12,
-                   seed: int = 11) -> BlockLabeller:
-    """Train on ``sample`` pages, chosen by a hash of their content, and on
-    ``copies`` variations of each.  Only these pages reach the driver."""
+                   seed: int = 11, site: Column | None = None, recurring: DataFrame | None = None) -> BlockLabeller:
+    """Train on ``sample`` different pages, chosen by a hash of their content,
+    and on ``copies`` variations of each.
+
+    Only these reach the driver: of each page up to ``STRETCH`` blocks in a
+    row, from anywhere in it, and up to ``BLOCK_CHARS`` characters of a block.
+    ``recurring`` comes from ``recurring_blocks`` with the same ``site``.
+    """
     rng = np.random.default_rng(seed)
     labeller = BlockLabeller(rng, hidden)
-    chosen = texts(pages, html_col).where(F.length(html_col).between(1, 100_000)).select(F.col(html_col).alias("page"))
-    # About twice the sample passes the hash, so no more than that leaves the tasks.
-    share = min(1.0, 2 * sample / max(1, chosen.count()))
-    chosen = chosen.where(F.pmod(F.xxhash64("page"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    chosen = chosen.orderBy(F.xxhash64("page"), "page").limit(sample).collect()
-    known = [(b, [marked_label(x) for x in b]) for r in chosen if (b := page_blocks(r["page"])[:400])]
+    known = [(b, [marked_label(x) for x in b]) for b in _stretches(pages, html_col, sample, site, recurring)]
     made = known + [_varied(b, y, rng) for b, y in known for _ in range(copies)]
     adam = recurrent.Adam(labeller.parameters, 0.01)
     for _ in range(4 if made else 0):
@@ -255,19 +339,22 @@ def train_labeller(pages: DataFrame, html_col: str = "html", sample: int = 240,
 
 
 def extract_text(pages: DataFrame, labeller: BlockLabeller, id_col: str = "page_id", html_col: str = "html",
-                 keep: Sequence[str] = ()) -> DataFrame:
+                 keep: Sequence[str] = (), site: Column | None = None, recurring: DataFrame | None = None) -> DataFrame:
     """``(id, text)`` and the columns to ``keep``: the article of every whole
     page, its blocks in order and one to a line; empty if there is none or the
-    page is null."""
-    def each(column: pa.Array) -> Iterator[str]:
+    page is null.  ``recurring`` comes from ``recurring_blocks`` with the same
+    ``site``; without it no block counts as recurring."""
+    def each(column: pa.Array, known: pa.Array) -> Iterator[str]:
         for at in range(0, len(column), PAGES):
-            read = [page_blocks(p or "") for p in column.slice(at, PAGES).to_pylist()]
+            rows = zip(column.slice(at, PAGES).to_pylist(), known.slice(at, PAGES).to_pylist(), strict=True)
+            read = [_read(page, own) for page, own in rows]
             for blocks, chance in zip(read, labeller.label(read), strict=True):
                 yield "\n".join(b.text for b, c in zip(blocks, chance, strict=True) if c >= 0.5)
 
     @F.arrow_udf("string")
-    def extracted(column: pa.Array) -> pa.Array:
-        return pa.array(each(column), pa.string())
+    def extracted(column: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array(each(column, known), pa.string())
 
     ship_package(pages.sparkSession)
-    return pages.select(id_col, *keep, extracted(F.col(html_col).cast("string")).alias("text"))
+    rows = _with_recurring(pages, html_col, site, recurring, [id_col, *keep])
+    return rows.select(id_col, *keep, extracted(F.col(html_col).cast("string"), F.col("_recurring")).alias("text"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from surveil.llm import recurrent
 from surveil.llm.language import identify_language, keep_known_languages, train_language_model
-from surveil.llm.page_text import extract_text, page_blocks, train_labeller
+from surveil.llm.page_text import STRETCH, extract_text, page_blocks, recurring_blocks, train_labeller
 from surveil.llm.quality import keep_good_texts, score_quality
 
 SOUNDS = {"xa": ["ka", "lo", "mi", "tu"], "yb": ["sch", "und", "ei", "ber"], "zé": ["é", "ou", "ê", "ch"]}
@@ -92,6 +92,50 @@ def test_article_of_unseen_pages(spark):
         assert len(want) == 4 and found[i] == "\n".join(want)
 
 
+def without_names(html):
+    for tag in ("nav", "aside", "article"):
+        html = html.replace(f"<{tag}>", "<div>").replace(f"</{tag}>", "</div>")
+    return html
+
+
+def test_article_without_telling_markup(spark):
+    """Pages whose markup names nothing: what recurs on a site is no article."""
+    rng = random.Random(12)
+    notice = {site: text_of(rng, "yb", 14) for site in ("a", "b")}
+    rows = []
+    for i in range(80):
+        site = "ab"[i % 2]
+        body = "".join(f"<p>{text_of(rng, 'xa', 15)}</p>" for _ in range(3))
+        rows.append((i, site, f"<nav><p><a href=x>Home</a></p></nav><aside><p>{notice[site]}</p></aside><article><h1>Story {i}</h1>{body}</article>"))
+    plain = [(100 + i, site, without_names(html)) for i, site, html in rows]
+    odd = [(200, None, None), (201, None, "<p>x"), (202, "a", "")]
+    pages = spark.createDataFrame(rows + plain + odd, "page_id long, host string, html string").withColumn("_page", F.lit(1)).withColumn("recurring", F.lit(2))
+    site = F.col("host")
+    shared = recurring_blocks(pages, site)
+    labeller = train_labeller(pages.where("page_id < 100"), site=site, recurring=shared)
+    found = {r.page_id: r.text for r in extract_text(pages, labeller, site=site, recurring=shared).collect()}
+    assert len(found) == 163 and found[200] == found[202] == ""
+    want = {i: "\n".join(b.text for b in page_blocks(html) if "article" in b.path) for i, _, html in rows}
+    assert all(found[i] == want[i] for i in want)
+    assert np.mean([found[100 + i] == want[i] for i in want]) > 0.95
+    assert recurring_blocks(pages.limit(0), site).count() == 0
+
+
+def test_recurring_blocks_equal_counting(spark):
+    """A block counts once for each different page of its site."""
+    rows = [("a", f"<p>menu<p>own {i}<p>menu") for i in range(3)] + [("a", "<p>copied")] * 5 + [("b", "<p>menu<p>b"), (None, "<p>menu")]
+    pages = spark.createDataFrame(rows, "host string, html string")
+    found = recurring_blocks(pages, F.col("host")).collect()
+    assert len(found) == 3 and len({tuple(r.recurring) for r in found}) == 1 and len(found[0].recurring) == 1
+
+
+def test_long_pages_are_learned_from(spark):
+    page = "<article>" + "".join(f"<p>word {i}" for i in range(3 * STRETCH)) + "x" * 200_000
+    pages = spark.createDataFrame([(1, page)], "page_id long, html string")
+    text = extract_text(pages, train_labeller(pages, copies=60)).first().text
+    assert text.count("\n") == 3 * STRETCH - 1
+
+
 def test_blocks_of_broken_markup():
     blocks = page_blocks("<div class='Ad-Box'>a&nbsp;<b>b<br>c</div>\n<p title='>'>d &lt;e&gt;<style>p{}</style><p>f\n g</i></body>h")
     assert [(b.text, b.path) for b in blocks] == [("a b c", ("div", ".ad", ".box")), ("d <e>", ("p",)), ("f g", ("p",)), ("h", ("p",))]
