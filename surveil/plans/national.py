@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveil.functions.measures import rate_per
+from surveil.models.pooled import side_by_side
 from surveil.operators import evaluation as E
 from surveil.operators import labels as L
 from surveil.operators import panel as P
@@ -59,8 +60,10 @@ def national_outbreak_models(spark: SparkSession, base: str) -> DataFrame:
     write the scores of the test year and each model's metrics."""
     rows = checkpointed(national_feature_matrix(spark, base))
     out = rows.filter("split = 'test'").select(*KEY, "exceso")
-    for kind in ("logistic", "forest", "boosting"):
-        out = out.join(score_pooled(rows, kind, FEATURES, f"proba_{kind}", f"pred_{kind}"), KEY)
+    # Each fit is a long row of small Spark jobs, so they run side by side.
+    for scored in side_by_side(*[lambda kind=kind: score_pooled(rows, kind, FEATURES, f"proba_{kind}", f"pred_{kind}")
+                                 for kind in ("logistic", "forest", "boosting")]):
+        out = out.join(scored, KEY)
     root = run_path(spark, "national_outbreak_models")
     scores = write_table(out, f"{root}/scores")
     write_table(model_metrics(scores), f"{root}/metrics")
