@@ -42,6 +42,18 @@ def test_every_reply_is_one_example_and_all_turns_come_back(spark):
     assert chat.expand_replies(turns.limit(0)).count() == 0
 
 
+def test_every_example_is_written_with_all_turns_before_it(spark):
+    turns = spark.createDataFrame([(1, i, "assistant" if i % 2 else "user", f"text {i}") for i in range(6)],
+                                  "conv_id long, turn long, role string, text string")
+    examples = chat.expand_replies(turns).orderBy("example").collect()
+    written = [f"{chat.START}{'assistant' if i % 2 else 'user'}\ntext {i}{chat.END}\n" for i in range(6)]
+    assert [r.reply for r in examples] == ["text 1", "text 3", "text 5", None]
+    for r, said in zip(examples, (1, 3, 5, 6), strict=True):
+        assert r.context == "".join(written[:said]) + (f"{chat.START}assistant\n" if r.reply else "")
+    read = chat.read_back(chat.expand_replies(turns)).first()
+    assert read.formatted_chars == sum(len(r.context) + len(r.reply or "") for r in examples)
+
+
 def test_escapes_are_reversible():
     rng = random.Random(2)
     for _ in range(3000):
