@@ -180,7 +180,8 @@ def _with_recurring(pages: DataFrame, html_col: str, site: Column | None, recurr
     columns = list(dict.fromkeys([*keep, html_col]))
     if site is None or recurring is None:
         return pages.select(*columns, F.array().cast("array<long>").alias("_recurring"))
-    known = recurring.select(F.col("page").alias("_page"), F.col("recurring").alias("_recurring"))
+    # The table grows with the pages, so it is never sent whole to every task.
+    known = recurring.select(F.col("page").alias("_page"), F.col("recurring").alias("_recurring")).hint("merge")
     return pages.select(*columns, _page_key(site, html_col).alias("_key")).join(known, F.col("_key") == F.col("_page"), "left").drop("_key", "_page")
 
 

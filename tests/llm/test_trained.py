@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from surveil.llm import recurrent
 from surveil.llm.language import identify_language, keep_known_languages, train_language_model
-from surveil.llm.page_text import STRETCH, extract_text, page_blocks, recurring_blocks, train_labeller
+from surveil.llm.page_text import STRETCH, _with_recurring, extract_text, page_blocks, recurring_blocks, train_labeller
 from surveil.llm.quality import keep_good_texts, score_quality
 
 SOUNDS = {"xa": ["ka", "lo", "mi", "tu"], "yb": ["sch", "und", "ei", "ber"], "zé": ["é", "ou", "ê", "ch"]}
@@ -129,6 +129,14 @@ def test_recurring_blocks_equal_counting(spark):
     assert len(found) == 3 and len({tuple(r.recurring) for r in found}) == 1 and len(found[0].recurring) == 1
 
 
+def test_recurring_blocks_are_never_sent_whole_to_every_task(spark):
+    pages = spark.createDataFrame([(1, "a", "<p>x</p>")], "page_id long, host string, html string")
+    known = spark.createDataFrame([(5, [7])], "page long, recurring array<long>")
+    joined = _with_recurring(pages, "html", F.col("host"), known)
+    assert [r["_recurring"] for r in joined.collect()] == [None]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_long_pages_are_learned_from(spark):
     page = "<article>" + "".join(f"<p>word {i}" for i in range(3 * STRETCH)) + "x" * 200_000
     pages = spark.createDataFrame([(1, page)], "page_id long, html string")
