@@ -156,6 +156,18 @@ def _index(docs: DataFrame, text_col: str, words: int, percent: int) -> DataFram
     return docs.select(F.col(text_col).alias("text")).mapInArrow(run, "key long, node long")
 
 
+def shared_entries(listed: DataFrame) -> DataFrame:
+    """The entries of index keys that occur more than once.
+
+    All entries take more room than the texts, so they are shuffled once: both
+    sides of the join read the same columns, and Spark keeps an inner join
+    above the shuffle.
+    """
+    listed = listed.where("key is not null").repartition("key")
+    shared = listed.groupBy("key").agg(F.count("node").alias("entries")).where("entries > 1")
+    return listed.join(shared.select("key"), "key").distinct()
+
+
 def full_sets(docs: DataFrame, text_col: str, words: int) -> DataFrame:
     """All shingles of every document's set."""
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -263,10 +275,7 @@ def jaccard_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("least"), F.any_value("size").alias("size"), F.any_value("bitmap").alias("bitmap"))
     classes = staged(classes, "set_classes")
 
-    # The entries are made twice, as they would take more room than the texts.
-    listed = _index(docs, text_col, words, percent)
-    shared = listed.groupBy("key").count().where("count > 1")
-    listed = staged(listed.join(shared.select("key"), "key", "left_semi").distinct(), "shared_lists")
+    listed = staged(shared_entries(_index(docs, text_col, words, percent)), "shared_lists")
     # Close sets agree on many blocks; of lists with the same members one is enough.
     members = listed.groupBy("key").agg(
         F.count(F.lit(1)).alias("entries"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"))

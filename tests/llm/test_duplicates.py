@@ -10,7 +10,7 @@ import pytest
 
 from surveil.llm.components import components, joined_components
 from surveil.llm.exact_dedup import exact_duplicates, split_buckets
-from surveil.llm.jaccard_join import jaccard_classes, keep_one_of_each
+from surveil.llm.jaccard_join import jaccard_classes, keep_one_of_each, shared_entries
 from surveil.llm.minhash import minhash_classes
 
 SCHEMA = "doc_id long, text string, source string, component_id long, key long"
@@ -143,3 +143,11 @@ def test_directory_splits_only_overfull_buckets():
     assert bits == 3
     filled = np.bincount(directory, weights=[sizes.get(i, 0) for i in range(8)])
     assert sorted(filled) == [1, 2, 3, 9]
+
+
+def test_index_entries_are_shuffled_once(spark):
+    rows = [(1, 10), (1, 11), (1, 11), (2, 10), (None, 10), (None, 11)]
+    found = shared_entries(spark.createDataFrame(rows, "key long, node long"))
+    assert sorted(map(tuple, found.collect())) == [(1, 10), (1, 11)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
