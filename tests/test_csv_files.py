@@ -44,3 +44,26 @@ def test_columns_that_get_one_name_are_refused(spark, tmp_path):
 def test_no_files_and_empty_files_give_no_rows(spark, tmp_path):
     assert tables.read_csv_files(spark, [], SCHEMA).count() == 0
     assert tables.read_csv_files(spark, [write(tmp_path, "none.csv", ""), write(tmp_path, "head.csv", "city\n")], SCHEMA).count() == 0
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_many_tasks_share_a_file(spark, tmp_path, end):
+    # Made-up texts with line breaks, some longer than several blocks of the file.
+    texts = [("x" * (i % 7) + f'{end}"", ,""{end}') * (60 if i % 50 == 9 else i % 3) for i in range(200)]
+    path = write(tmp_path, "large.csv", f"case_id,note{end}" + "".join(f'{i},"{t}"{end}' for i, t in enumerate(texts)))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        lines = tables.read_csv_files(spark, [path], "case_id long, note string")
+        assert lines.rdd.getNumPartitions() > 10
+        found = {r.case_id: (r.note, r.broken_line) for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert found == {i: (t.replace('""', '"') or None, None) for i, t in enumerate(texts)}
+
+
+def test_a_text_without_an_end_is_one_broken_line(spark, tmp_path):
+    # A made-up delivery whose last text was cut off.
+    path = write(tmp_path, "cut.csv", 'case_id,age\n1,2\n2,"3\n3,4\n')
+    found = [(r.case_id, r.broken_line) for r in tables.read_csv_files(spark, [path], "case_id long, age double").collect()]
+    assert sorted(found, key=str) == [(1, None), (None, '2,"3\n3,4')]
