case_csv_load: read all CSV headers in one job

Symptom: loading 36 CSV files of case forms began with 108 small jobs, three for each file, and the task that writes the table spent nearly half its time on file names.
Evidence: the plan had 112 text scans and 36 CSV scans; stack samples of the writing tasks stood in the regular expression that takes a row's file name from its path, which tried every position of the whole path for every row.
Fix: one job reads the first line of every file, one row each, and gives both the column names and the line end; the file name is searched in the last two parts of the path only.
Effect: at 1 GB of input CPU 1930 -> 1121 s, shuffle 2.30 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.10 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9081 -> 5154 s, shuffle 14.05 -> 14.05 GB, spill 0.00 -> 0.00 GB, read 73.71 -> 73.67 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2080 -> 1256 s, shuffle 2.30 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 44 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -7,10 +7,12 @@ left to Catalyst, so readers never select or collect eagerly.
 
 from __future__ import annotations
 
+import csv
 import logging
 import os
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -123,23 +125,30 @@ def read_csv_table(spark: SparkSession, path: str, schema: str, optional: bool =
         raise
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str] | None:
-    """The standard column names of a CSV file, in its order; null if the file
-    does not exist.  Two columns that get the same name raise."""
-    try:
-        first = spark.read.option("escape", '"').csv(path).first()
-    except AnalysisException as missing:
-        if missing.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return standard_names([c or "" for c in first or []])
+def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[str, tuple[str, ...]]]:
+    """For each CSV file what ends its lines, and its standard column names in
+    their order.
 
-
-def line_end(spark: SparkSession, path: str) -> str:
-    """What ends the lines of a text file: a line feed, perhaps after a carriage
-    return, or a carriage return alone."""
-    first = spark.read.text(path, lineSep="\n").first()
-    return "\r" if first and "\r" in first.value.rstrip("\r") else "\n"
+    Lines end in a line feed, perhaps after a carriage return, or in a carriage
+    return alone.  The header is the first line that is not blank; a file
+    without one is left out, and so is an absent file, with a warning.  Two
+    columns that get the same name raise.  One job reads the start of all files.
+    """
+    header = F.regexp_extract("value", r"[^\r]*[^\x00-\x20][^\r]*", 0)
+    end = F.when(F.contains(F.rtrim("value", F.lit("\r")), F.lit("\r")), "\r").otherwise("\n")
+    starts = []
+    for path in dict.fromkeys(paths):
+        try:
+            lines = spark.read.text(path, lineSep="\n")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.warning("skipped %s: no such file", path)
+            continue
+        # Reading stops at the first line found.
+        starts.append(lines.select(F.lit(path).alias("path"), end.alias("end"), header.alias("header")).filter("header != ''").coalesce(1).limit(1))
+    found = reduce(DataFrame.union, starts).collect() if starts else []
+    return {r.path: (r.end, tuple(standard_names(next(csv.reader([r.header]))))) for r in found}
 
 
 def read_csv_files(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
@@ -155,12 +164,10 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], schema: str) -> Da
     """
     wanted = T._parse_datatype_string(schema)
     kinds: dict[tuple[str, tuple[str, ...]], list[str]] = {}
+    headers = csv_headers(spark, paths)
     for path in paths:
-        names = csv_header(spark, path)
-        if names is None:
-            log.warning("skipped %s: no such file", path)
-        elif names:
-            kinds.setdefault((line_end(spark, path), tuple(names)), []).append(path)
+        if path in headers:
+            kinds.setdefault(headers[path], []).append(path)
     types = {f.name: f.dataType for f in wanted}
     out = spark.createDataFrame([], T.StructType([*wanted, T.StructField("file", T.StringType()), T.StructField(BROKEN, T.StringType())]))
     for (end, names), files in kinds.items():
@@ -171,6 +178,7 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], schema: str) -> Da
         at = {n: F.col(f"c{i}") for i, n in enumerate(names)}
         columns = [F.when(F.col(BROKEN).isNull(), F.nullif(at[f.name], F.lit("")) if isinstance(f.dataType, T.StringType) else at[f.name]).alias(f.name)
                    if f.name in at else F.lit(None).cast(f.dataType).alias(f.name) for f in wanted]
-        name = F.regexp_extract("file", r"(?:source_file=)?([^/]*)(?:/part-[^/]*)?$", 1)
+        # Only the last two parts of a path are searched: the search runs for every row.
+        name = F.regexp_extract(F.substring_index("file", "/", -2), r"(?:source_file=)?([^/]*)(?:/part-[^/]*)?$", 1)
         out = out.union(rows.select(*columns, F.url_decode(name).alias("file"), BROKEN))
     return out

@@ -67,3 +67,35 @@ def test_a_text_without_an_end_is_one_broken_line(spark, tmp_path):
     path = write(tmp_path, "cut.csv", 'case_id,age\n1,2\n2,"3\n3,4\n')
     found = [(r.case_id, r.broken_line) for r in tables.read_csv_files(spark, [path], "case_id long, age double").collect()]
     assert sorted(found, key=str) == [(1, None), (None, '2,"3\n3,4')]
+
+
+def test_the_starts_of_all_files_are_read_in_one_job(spark, tmp_path):
+    context = spark.sparkContext
+
+    def jobs(count):
+        paths = [write(tmp_path, f"{count}-{i}.csv", f"case_id,extra {i}\n{i},x\n") for i in range(count)]
+        context.setJobGroup(f"headers-{count}", "")
+        try:
+            found = tables.csv_headers(spark, paths)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert found == {p: ("\n", ("case_id", f"extra_{i}")) for i, p in enumerate(paths)}
+        return len(context.statusTracker().getJobIdsForGroup(f"headers-{count}"))
+
+    assert jobs(6) == jobs(2) == 1
+
+
+def test_headers_after_blank_lines_and_with_any_line_end(spark, tmp_path):
+    texts = {"feed": '\n \n"a ""b""",,C.d\n1,2,3\n', "both": "a,b\r\n1,2\r\n", "return": "a,b\r1,2\r", "blank": "\n\n", "none": ""}
+    paths = {name: write(tmp_path, name, text) for name, text in texts.items()}
+    found = tables.csv_headers(spark, [*paths.values(), str(tmp_path / "absent")])
+    assert found == {paths["feed"]: ("\n", ('a_"b"', "", "c_d")), paths["both"]: ("\n", ("a", "b")), paths["return"]: ("\r", ("a", "b"))}
+
+
+def test_rows_are_named_after_their_file_or_the_folder_of_its_parts(spark, tmp_path):
+    paths = []
+    for folder, name in (("source_file=Año 1.xls", "part-0.txt"), ("two.csv", "part-1"), ("landing", "source_file=three.csv"), ("landing", "part.csv")):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        paths.append(write(tmp_path / folder, name, f"case_id\n{len(paths)}\n"))
+    lines = tables.read_csv_files(spark, paths, "case_id long")
+    assert {r.case_id: r.file for r in lines.collect()} == {0: "Año 1.xls", 1: "two.csv", 2: "three.csv", 3: "part.csv"}
