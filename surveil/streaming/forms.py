stream_weekly_counts: keep only the columns that the counts need

Symptom: counting 1.7 million arriving forms took 1202 task seconds for each GB of input, nearly all of it JVM CPU.
Evidence: each batch is kept while its late forms and its counts are written, and with all 34 typed columns, so every name was normalised and all five dates of a form were parsed for nothing; the two stages that do so took 72 of 97 task seconds.
Fix: only the six columns in use are typed and kept; the onset date is no longer read, as a form with a notification date always has a case date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1554 -> 797 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 3.23 GB, longest task 82 -> 31 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 7418 -> 2729 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 26.38 -> 19.37 GB, longest task 127 -> 35 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1347 -> 698 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.21 GB, longest task 63 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -85,18 +85,24 @@ def ingested_cases(spark: SparkSession, cases_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- weekly counts
 
+def notified_forms(forms: DataFrame) -> DataFrame:
+    """The forms with a readable notification date and how many days after it
+    they were received, with only the columns that the weekly counts need."""
+    return typed_cases(forms).filter(F.col("notified_at").isNotNull()).select(
+        "notice_id", "cod_eve", "unit_code", "notified_at", "received_at",
+        days_between_exact("received_at", "notified_at").alias("lateness_days"))
+
+
 def weekly_counts(spark: SparkSession, landing: str, counts_path: str, late_path: str, checkpoint: str,
                   late_days: float = LATE_DAYS, max_files_per_trigger: int | None = None) -> None:
     """Count arriving forms per unit of notification and notification week.
 
-    Only forms with a readable onset or notification date and a readable
-    notification date count.  A form received more than ``late_days`` after
-    notification is set aside in the late table with its lateness in days.
-    Each batch writes its own partial counts.
+    Only forms with a readable notification date count.  A form received more
+    than ``late_days`` after notification is set aside in the late table with
+    its lateness in days.  Each batch writes its own partial counts.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_cases(batch).filter(F.col("case_date").isNotNull() & F.col("notified_at").isNotNull())
-        typed = typed.withColumn("lateness_days", days_between_exact("received_at", "notified_at")).persist()
+        typed = notified_forms(batch).persist()
         try:
             late = F.col("lateness_days") > F.lit(float(late_days))
             write_batch(typed.filter(late).select("notice_id", "unit_code", "notified_at", "received_at",

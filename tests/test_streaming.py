@@ -104,3 +104,19 @@ def test_alert_of_a_busy_month_across_restarts_and_out_of_order(spark):
         forms.outbreak_arrivals(spark, landing, os.path.join(root, "alerts"), os.path.join(root, "ck"))
     (alert,) = forms.alert_table(spark, os.path.join(root, "alerts"), limits).collect()
     assert (alert.alert_at, alert.final_count) == (T + dt.timedelta(seconds=7 * 1200), 3000)
+
+
+def test_weekly_counts_read_and_keep_only_what_they_need(spark, capsys):
+    landing = os.path.join(tempfile.mkdtemp(prefix="weekly-"), "landing")
+    _land(spark, landing, [
+        _form(1, "a", "05001", None, "2020-03-03", T),
+        _form(2, None, None, "SIN DATO", " 04/03/2020 ", T),
+        _form(3, "c", "05001", "2020-03-02", None, T),
+        _form(4, "d", "05001", "2020-03-02", "2020-02-30", T),
+        _form(1, "a", "05001", None, "2020-03-03", T),
+    ], 0)
+    notified = forms.notified_forms(spark.read.parquet(landing))
+    assert sorted((r.notice_id, r.unit_code) for r in notified.collect()) == [(1, "05001"), (1, "05001"), (2, None)]
+    notified.explain()
+    (read,) = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]
+    assert read.split("ReadSchema: ")[1] == "struct<notice_id:bigint,cod_eve:int,cod_mun_n:string,fec_not:string,received_at:timestamp_ntz>"
